@@ -29,15 +29,26 @@ def read_kept(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("batch")
 
 
-def append_new(spark: SparkSession, path: str, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+def append_new(
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    batch_id: int,
+    keys: Sequence[str],
+    newer: str | None = None,
+) -> DataFrame:
     """Adds the rows of ``rows`` whose ``keys`` are not yet kept by any other batch.
 
-    ``rows`` must already be distinct on ``keys``. Returns the added rows, read back from the
-    written batch folder.
+    ``rows`` must already be distinct on ``keys``. With ``newer``, a row whose key is kept is still
+    added when its ``newer`` value is smaller than every kept one (an earlier arrival), and readers
+    take the minimum. Returns the added rows, read back from the written batch folder.
     """
-    earlier = spark.read.parquet(path).where(F.col("batch") != batch_id).select(*keys)
+    cols = [*keys, newer] if newer else list(keys)
+    earlier = spark.read.parquet(path).where(F.col("batch") != batch_id).select(*cols)
     # Null keys compare equal here, as they do in distinct().
     cond = [rows[k].eqNullSafe(earlier[k]) for k in keys]
+    if newer:
+        cond.append(earlier[newer] <= rows[newer])
     new = rows.join(earlier, cond, "left_anti")
     out = batch_path(path, batch_id)
     new.write.mode("overwrite").parquet(out)
