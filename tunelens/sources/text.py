@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegerType, StructType
+from pyspark.sql.types import FloatType, IntegerType, StringType, StructType
 
 from tunelens.functions.text import field, join_fields, null_text, parse_float, parse_int, split_all_fields
 
@@ -85,15 +85,15 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", single
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
-    """Writes CSV that reads back unchanged: every string quoted, so null and '' stay apart.
+    """Writes CSV that reads back unchanged with ``read_csv``.
 
-    Values keep commas, quotes, tabs, line breaks and blanks; the default mode fails if the
-    folder already exists.
+    Null is an unquoted empty field and the empty string a quoted one (``""``); values holding
+    commas, quotes or line breaks are quoted, quotes doubled; blanks are kept. The default mode
+    fails if the folder already exists.
     """
     (
         df.write.mode(mode)
         .option("header", header)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", '""')
@@ -104,17 +104,23 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     )
 
 
+# Stand-in a reader gives a quoted empty field, so that it stays apart from null (an unquoted empty
+# field); it is mapped back to the empty string right after parsing.
+_QUOTED_EMPTY = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True) -> DataFrame:
     """Reads CSV written by ``write_csv``; with a schema there is no inference pass.
 
     Values may span lines (quoted line breaks), quotes are escaped by doubling, an unquoted empty
-    field is null and a quoted empty field is the empty string.
+    field is null and a quoted empty field is the empty string. (A value made of one NUL
+    character alone would also read back as the empty string.)
     """
     reader = (
         spark.read.option("header", header)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -124,7 +130,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, h
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    strings = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(
+        *[
+            F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def select_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
