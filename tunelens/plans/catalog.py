@@ -119,10 +119,12 @@ class RecordJob:
     malformed: int
 
 
-def run_record_cleaning(lines: DataFrame, out_path: str, with_title: bool = False) -> RecordJob:
+def run_record_cleaning(
+    lines: DataFrame, out_path: str, with_title: bool = False, mode: str = "errorifexists"
+) -> RecordJob:
     """Writes distinct cleaned song records as comma-joined text lines; counts malformed lines."""
     records = C.clean_song_records(lines, with_title=with_title)
-    write_lines(C.record_lines(records), out_path, mode="overwrite")
+    write_lines(C.record_lines(records), out_path, mode=mode)
     malformed = C.song_line_status(lines, with_title).where(F.col("status").isin(*C.MALFORMED)).count()
     return RecordJob(out_path, malformed)
 
@@ -216,12 +218,16 @@ def title_genre_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def run_title_genres_export(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Declares the title and genre tables over raw text, joins them, and replaces ``out_path``.
+def run_title_genres_export(
+    spark: SparkSession, tables_dir: str, out_path: str, mode: str = "errorifexists"
+) -> None:
+    """Declares the title and genre tables over raw text, joins them, and writes ``out_path``.
 
     Lines are fields joined by commas, null written as ``\\N``, no quotes and no header.
+    ``mode="overwrite"`` replaces the folder instead of adding to it; by default an existing
+    folder is an error.
     """
-    delimited_lines(title_genres(spark, tables_dir)).write.mode("overwrite").text(out_path)
+    delimited_lines(title_genres(spark, tables_dir)).write.mode(mode).text(out_path)
 
 
 def title_genres_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,9 +251,14 @@ def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.title_genre_locations(pairs, genres, places)
 
 
-def run_catalog_build(spark: SparkSession, tables_dir: str, out_path: str) -> CatalogBuild:
-    """One run from raw catalog lines to the exported table; malformed lines are counted, not fatal."""
-    delimited_lines(catalog_rows(spark, tables_dir)).write.mode("overwrite").text(out_path)
+def run_catalog_build(
+    spark: SparkSession, tables_dir: str, out_path: str, mode: str = "errorifexists"
+) -> CatalogBuild:
+    """One run from raw catalog lines to the exported table; malformed lines are counted, not fatal.
+
+    ``mode="overwrite"`` replaces an earlier export; by default an existing folder is an error.
+    """
+    delimited_lines(catalog_rows(spark, tables_dir)).write.mode(mode).text(out_path)
     return CatalogBuild(
         out_path,
         C.malformed_pairs(read_table(spark, tables_dir, "pair_lines")).count(),

@@ -49,13 +49,13 @@ def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
 LISTENS_SQL = f"WITH {LISTENS_CTE} SELECT msno, bd, gender, song_id, target, genre_ids, language FROM listens"
 
 
-def write_listens(spark: SparkSession, tables_dir: str, out_path: str) -> None:
-    """Writes the listens table to ``out_path`` as parquet, replacing an earlier run.
+def write_listens(spark: SparkSession, tables_dir: str, out_path: str, mode: str = "errorifexists") -> None:
+    """Writes the listens table to ``out_path`` as parquet.
 
-    The write is a whole-folder overwrite of a deterministic result, so rerunning after a stop
-    gives the same table.
+    ``mode="overwrite"`` replaces an earlier run; the result is deterministic, so rerunning after a
+    stop gives the same table. By default an existing folder is an error and nothing is removed.
     """
-    listens(spark, tables_dir).write.mode("overwrite").parquet(out_path)
+    listens(spark, tables_dir).write.mode(mode).parquet(out_path)
 
 
 def titled_listens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,11 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def create_kept(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Creates an empty kept table under ``path`` (batch -1), so readers always find a schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch_path(path, -1))
+    """Creates an empty kept table under ``path`` (batch -1), so readers always find a schema.
+
+    An existing kept table is left as it is.
+    """
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(path, -1))
 
 
 def read_kept(spark: SparkSession, path: str) -> DataFrame:

@@ -62,8 +62,11 @@ def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     return df.select(join_fields(df.columns, sep).alias("value"))
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
-    """Replaces ``path`` with the rows as unquoted delimited lines (null as ``\\N``, no header)."""
+def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
+    """Writes the rows as unquoted delimited lines (null as ``\\N``, no header).
+
+    ``mode="overwrite"`` replaces the folder; by default an existing folder is an error.
+    """
     delimited_lines(df, sep).write.mode(mode).text(path)
 
 

@@ -15,8 +15,8 @@ one parquet snapshot per batch under the job folder:
 - ``closed/batch=N``:   hours closed by batch N (the output);
 - ``late/batch=N``:     rows of batch N dropped as too late.
 
-A batch only reads snapshots of earlier batches and overwrites its own folders, so replaying a
-batch after a restart gives the same folders again.
+A batch only reads snapshots of earlier batches and writes its own folders; replaying a batch
+after a restart replaces only the folders of that same batch, with the same content.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ LATE_SCHEMA = (
 def create_hourly_state(spark: SparkSession, root: str) -> None:
     """Creates the empty state and output tables of an hourly counting job under ``root``."""
     for name, schema in (("progress", PROGRESS_SCHEMA), ("open", COUNT_SCHEMA), ("closed", COUNT_SCHEMA), ("late", LATE_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(batch_path(f"{root}/{name}", -1))
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(f"{root}/{name}", -1))
 
 
 def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int:

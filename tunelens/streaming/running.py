@@ -3,8 +3,9 @@
 Plays arrive as a stream (in ``logged_at`` order); ``members``, ``songs`` and ``song_info`` are
 static tables joined to every micro-batch. Counts live in Spark's checkpointed state store, so a
 restart from the same checkpoint neither loses nor double counts a play. After each micro-batch the
-full current result is published to a parquet folder (``foreachBatch``, complete output mode), which
-is idempotent when a batch is replayed after a failure.
+full current result is published as a new snapshot folder ``<result>/batch=<id>`` (``foreachBatch``,
+complete output mode); readers take the newest snapshot. A batch replayed after a failure writes
+the same snapshot again into its own folder, and no other folder is touched.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tunelens.functions.cohorts import Cohort, gender_exact, gender_prefix
 from tunelens.functions.text import is_plain_title, title_words
 from tunelens.operators.listening import complete_labels, share_within
+from tunelens.sources.kept import batch_path
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def _start(
     name: str | None,
 ) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(paths.result)
+        finish(batch).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -145,5 +147,7 @@ def title_word_counts(
 
 
 def read_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The result published after the latest completed micro-batch."""
-    return spark.read.parquet(paths.result)
+    """The result published after the newest micro-batch."""
+    snapshots = spark.read.parquet(paths.result)
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == newest).drop("batch")
