@@ -36,6 +36,8 @@ CASES = [
     (P.diverse_listeners, P.DIVERSE_LISTENERS_SQL, True),
     (P.diverse_listeners_by_age_band, P.DIVERSE_LISTENERS_BY_AGE_BAND_SQL, True),
     (P.daily_active_listeners_by_gender, P.DAILY_ACTIVE_LISTENERS_BY_GENDER_SQL, False),
+    (P.source_tab_share_by_gender, P.SOURCE_TAB_SHARE_BY_GENDER_SQL, True),
+    (P.artist_popularity, P.ARTIST_POPULARITY_SQL, True),
 ]
 
 

@@ -364,3 +364,44 @@ DAILY_ACTIVE_LISTENERS_BY_GENDER_SQL = f"""WITH {LISTENS_CTE}
 SELECT CAST(played_at AT TIME ZONE 'UTC' AS DATE) AS day, {GENDER_PREFIX_SQL} AS cohort,
        count(DISTINCT msno) AS listeners
 FROM listens WHERE played_at IS NOT NULL AND {GENDER_PREFIX_SQL} IS NOT NULL GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- where plays start, who is played
+
+
+def source_tab_share_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app tab's share of the plays of male and of female listeners (gender by prefix).
+
+    The tab is a play attribute, so it is carried through the play pre-aggregation; a null tab is
+    a group of its own and counts in the total.
+    """
+    plays, members, songs = _base(spark, tables_dir)
+    cohort = gender_prefix()
+    totals = L.listen_totals(
+        plays,
+        members,
+        songs,
+        play_keys={"source_system_tab": F.col("source_system_tab")},
+        member_keys={"cohort": cohort.expr},
+        member_filter=cohort.expr.isNotNull(),
+    )
+    shares = L.share_within(totals, ["cohort"]).select("cohort", "source_system_tab", "plays", "share")
+    return sort_by_metric(shares, "plays", ["source_system_tab"], per=["cohort"])
+
+
+SOURCE_TAB_SHARE_BY_GENDER_SQL = f"""WITH {LISTENS_CTE.replace("p.played_at", "p.played_at, p.source_system_tab")},
+x AS (SELECT {GENDER_PREFIX_SQL} AS cohort, source_system_tab, count(*) AS plays FROM listens GROUP BY 1, 2)
+SELECT cohort, source_system_tab, plays, plays / sum(plays) OVER (PARTITION BY cohort) AS share
+FROM x WHERE cohort IS NOT NULL ORDER BY cohort, plays DESC, source_system_tab ASC NULLS LAST"""
+
+
+def artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per artist name, taken whole (a shared name such as 'Various Artists' is one group)."""
+    plays, members, songs = _base(spark, tables_dir)
+    totals = L.listen_totals(plays, members, songs, song_keys={"artist_name": F.col("artist_name")})
+    return sort_by_metric(totals, "plays", ["artist_name"])
+
+
+ARTIST_POPULARITY_SQL = """SELECT s.artist_name, count(*) AS plays
+FROM plays p JOIN members m ON p.msno = m.msno JOIN songs s ON p.song_id = s.song_id
+GROUP BY s.artist_name ORDER BY plays DESC, s.artist_name ASC NULLS LAST"""
