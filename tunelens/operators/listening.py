@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.cohorts import Cohort, known_age
@@ -194,9 +194,16 @@ def cohort_plays(plays: DataFrame, members: DataFrame, songs: DataFrame, cohort:
 
 
 def share_within(totals: DataFrame, per: Sequence[str], count: str = "plays") -> DataFrame:
-    """Adds ``share`` = count / total count of the rows with the same ``per`` values."""
-    total = F.sum(count).over(Window.partitionBy(*per))
-    return totals.withColumn("share", ratio(F.col(count), total))
+    """Adds ``share`` = count / total count of the rows with the same ``per`` values.
+
+    ``per`` are cohort columns, so there are at most as many totals as cohort label combinations;
+    that small table is broadcast back onto the rows. Unlike a window over ``per``, this never
+    gathers all the rows of one cohort into a single task.
+    """
+    sums = totals.groupBy(*per).agg(F.sum(count).alias("_total"))
+    cond = [totals[c].eqNullSafe(sums[c]) for c in per]
+    joined = totals.join(F.broadcast(sums), cond).select(totals["*"], sums["_total"])
+    return joined.withColumn("share", ratio(F.col(count), F.col("_total"))).drop("_total")
 
 
 def cohort_share(
@@ -210,7 +217,7 @@ def cohort_share(
 
     ``cohorts`` names one or more cohort columns (gender, age band, or both); rows outside any of
     them are left out. Null ``dim`` is a group and counts in the total, so shares sum to 1. The
-    share's denominator is a window over the already-aggregated rows of the cohort.
+    share's denominator is the cohort's total, computed from the already-aggregated rows.
     """
     keep = None
     for c in cohorts.values():
