@@ -15,9 +15,10 @@ join instead:
 
 Each count is a sum of integer weights, so the totals equal those over the row-level join exactly.
 Distinct-listener aggregates use ``listener_keys`` in the same spirit, with distinct sets instead of
-counts. No side is broadcast by hint: both dimensions grow with the data, and adaptive execution
+counts. No dimension is broadcast by hint: both grow with the data, and adaptive execution
 broadcasts them at run time only when their measured size is under the session threshold, and
-splits skewed join partitions otherwise.
+splits skewed join partitions otherwise. The only broadcast hints are on tables with at most one
+row per cohort label (cohort totals and label lists).
 """
 
 from __future__ import annotations
