@@ -6,10 +6,13 @@ fields; the rules below take the fields where the split puts them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.text import field, lower_text, split_fields, trim_control, unwrap
+from tunelens.operators.skew import hot_keys, split_join
 from tunelens.sources.schemas import SONG_AUDIO, SONG_GENRES, SONG_TITLES
 from tunelens.sources.text import delimited_table
 
@@ -169,16 +172,20 @@ def title_genres(titles: DataFrame, genres: DataFrame) -> DataFrame:
     return titles.join(genres, "songid").select("songtitle", "songgenre", "artistname")
 
 
-def title_genre_locations(titles: DataFrame, genres: DataFrame, places: DataFrame) -> DataFrame:
+def title_genre_locations(
+    titles: DataFrame, genres: DataFrame, places: DataFrame, hot_titles: Sequence[str] | None = None
+) -> DataFrame:
     """``(songtitle, songgenre, artistname, location)``: title genres with locations matched by title.
 
     ``places`` has ``title`` and ``location``. Titles match when equal after full Unicode lower-case
     mapping; the artist is not compared and nothing is trimmed, so every match multiplies. A
-    common title yields the product of its matches: adaptive execution splits such a hot key
-    over several tasks, but the output itself is that large.
+    common title yields the product of its matches; the lower-cased titles holding a large share
+    of the rows (found from a sample unless ``hot_titles`` is given) are spread over many tasks,
+    though the output itself stays that large.
     """
     keyed = title_genres(titles, genres).withColumn("_key", lower_text("songtitle"))
     located = places.where(F.col("title").isNotNull()).select(
         lower_text("title").alias("_key"), "location"
     )
-    return keyed.join(located, "_key").select("songtitle", "songgenre", "artistname", "location")
+    hot = hot_keys(keyed, "_key") if hot_titles is None else list(hot_titles)
+    return split_join(keyed, located, "_key", hot).select("songtitle", "songgenre", "artistname", "location")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.cohorts import Cohort, known_age
 from tunelens.functions.numeric import ratio
+from tunelens.operators.skew import split_join
 
 LISTENS_COLUMNS = ("msno", "bd", "gender", "song_id", "target", "genre_ids", "language")
 MEASURES = ("plays", "repeats", "age_sum", "age_rows")
@@ -38,21 +39,33 @@ Keys = Mapping[str, Column] | None
 
 
 def listens(
-    plays: DataFrame, members: DataFrame, songs: DataFrame, play_columns: Sequence[str] = ()
+    plays: DataFrame,
+    members: DataFrame,
+    songs: DataFrame,
+    play_columns: Sequence[str] = (),
+    hot_listeners: Sequence[str] = (),
+    hot_songs: Sequence[str] = (),
 ) -> DataFrame:
     """One row per (play, matching member row, matching song row).
 
     Columns: msno; bd and gender from members; song_id once; target from plays; genre_ids and
-    language from songs; then any extra ``play_columns`` (such as played_at).
+    language from songs; then any extra ``play_columns`` (such as played_at). Listeners and songs
+    named in ``hot_listeners`` / ``hot_songs`` (see ``skew.hot_keys``) are spread over many tasks.
     """
     p = plays.select("msno", "song_id", "target", *play_columns)
     m = members.select("msno", "bd", "gender")
     s = songs.select("song_id", "genre_ids", "language")
-    return p.join(m, "msno").join(s, "song_id").select(*LISTENS_COLUMNS, *play_columns)
+    with_members = split_join(p, m, "msno", hot_listeners)
+    return split_join(with_members, s, "song_id", hot_songs).select(*LISTENS_COLUMNS, *play_columns)
 
 
 def titled_listens(
-    plays: DataFrame, members: DataFrame, songs: DataFrame, song_info: DataFrame
+    plays: DataFrame,
+    members: DataFrame,
+    songs: DataFrame,
+    song_info: DataFrame,
+    hot_listeners: Sequence[str] = (),
+    hot_songs: Sequence[str] = (),
 ) -> DataFrame:
     """``(name, bd, gender)`` per (play, song_info row, songs row, members row) combination.
 
@@ -60,11 +73,10 @@ def titled_listens(
     but no songs row drops out, and a song listed twice doubles its plays.
     """
     p = plays.select("msno", "song_id")
-    return (
-        p.join(song_info.select("song_id", "name"), "song_id")
-        .join(songs.select("song_id"), "song_id")
-        .join(members.select("msno", "bd", "gender"), "msno")
-        .select("name", "bd", "gender")
+    titled = split_join(p, song_info.select("song_id", "name"), "song_id", hot_songs)
+    titled = split_join(titled, songs.select("song_id"), "song_id", hot_songs)
+    return split_join(titled, members.select("msno", "bd", "gender"), "msno", hot_listeners).select(
+        "name", "bd", "gender"
     )
 
 

@@ -17,6 +17,7 @@ from tunelens.functions.cohorts import age_band, gender_exact, gender_prefix
 from tunelens.functions.numeric import utc_day, utc_hour_start
 from tunelens.operators import listening as L
 from tunelens.operators.ranking import sort_by_metric, top_k
+from tunelens.operators.skew import hot_keys
 from tunelens.sources.tables import read_tables
 
 LISTENS_CTE = """listens AS (
@@ -42,8 +43,15 @@ def _base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 
 
 def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each play with its listener's age and gender and its song's genre and language."""
-    return L.listens(*_base(spark, tables_dir))
+    """Each play with its listener's age and gender and its song's genre and language.
+
+    Listeners and songs that hold a large share of the plays are found from a sample first and
+    spread over many tasks in the joins.
+    """
+    plays, members, songs = _base(spark, tables_dir)
+    return L.listens(
+        plays, members, songs, hot_listeners=hot_keys(plays, "msno"), hot_songs=hot_keys(plays, "song_id")
+    )
 
 
 LISTENS_SQL = f"WITH {LISTENS_CTE} SELECT msno, bd, gender, song_id, target, genre_ids, language FROM listens"
@@ -61,7 +69,9 @@ def write_listens(spark: SparkSession, tables_dir: str, out_path: str, mode: str
 def titled_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with its song title and its listener's age and gender."""
     plays, members, songs, song_info = read_tables(spark, tables_dir, "plays", "members", "songs", "song_info")
-    return L.titled_listens(plays, members, songs, song_info)
+    return L.titled_listens(
+        plays, members, songs, song_info, hot_listeners=hot_keys(plays, "msno"), hot_songs=hot_keys(plays, "song_id")
+    )
 
 
 TITLED_LISTENS_SQL = """
