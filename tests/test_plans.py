@@ -31,6 +31,15 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def static_plan(spark, df) -> str:
+    """The executed plan without adaptive execution, where exchange reuse is already applied."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=[r.__name__ for r in REPORTS])
 def test_no_cartesian_or_python_rows(spark, sf_dir, report):
     plan = executed_plan(report(spark, sf_dir))
@@ -44,7 +53,7 @@ def test_no_cartesian_or_python_rows(spark, sf_dir, report):
     ids=lambda r: r.__name__,
 )
 def test_share_reports_scan_plays_once_with_two_columns(spark, sf_dir, report):
-    plan = executed_plan(report(spark, sf_dir))
+    plan = static_plan(spark, report(spark, sf_dir))
     scans = re.findall(r"FileScan parquet [^\n]*plays\.parquet[^\n]*", plan)
     assert len(scans) == 1
     assert "ReadSchema: struct<msno:string,song_id:string>" in scans[0]
@@ -52,12 +61,7 @@ def test_share_reports_scan_plays_once_with_two_columns(spark, sf_dir, report):
 
 
 def test_plays_are_aggregated_before_the_first_shuffle(spark, sf_dir):
-    df = listening.genre_share_by_gender(spark, sf_dir)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = df._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    plan = static_plan(spark, listening.genre_share_by_gender(spark, sf_dir))
     lines = plan.splitlines()
     scan = next(i for i, line in enumerate(lines) if "plays.parquet" in line)
     above = "\n".join(lines[max(0, scan - 6) : scan])
