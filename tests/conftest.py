@@ -1,30 +1,14 @@
-"""Shared fixtures: one local Spark session, DuckDB over the same tables, and row comparison."""
+"""Shared fixtures: one local Spark session and the tables folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
-from decimal import Decimal
 
 import pytest
 
 os.environ.setdefault("TZ", "UTC")
 
-TABLE_NAMES = (
-    "plays",
-    "members",
-    "songs",
-    "song_info",
-    "song_lines",
-    "pair_lines",
-    "genre_lines",
-    "audio_lines",
-    "audio_features",
-)
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -73,53 +57,3 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to TEST_DATA_DIR")
     return path
-
-
-def duck_for(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def norm_rows(rows) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in rows]
-
-
-def spark_rows(df) -> list[tuple]:
-    return norm_rows([tuple(r) for r in df.collect()])
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return norm_rows(con.execute(sql).fetchall())
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False):
-    if ordered:
-        assert actual == expected
-        return
-    a, e = Counter(actual), Counter(expected)
-    missing = list((e - a).elements())[:5]
-    extra = list((a - e).elements())[:5]
-    assert not missing and not extra, f"missing {missing} extra {extra} ({len(actual)} vs {len(expected)} rows)"

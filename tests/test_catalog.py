@@ -6,7 +6,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.operators import catalog as C
 from tunelens.plans import catalog as P

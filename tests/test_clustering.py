@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.operators import clustering as K
 from tunelens.plans import clustering as P

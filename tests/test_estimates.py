@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck_for, duck_rows, spark_rows
+from support import duck_for, duck_rows, spark_rows
 
 from tunelens.plans import estimates as X
 from tunelens.plans import listening as P

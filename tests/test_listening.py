@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.plans import listening as P
 

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.plans import events as E
 from tunelens.plans import listening as P

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows, duck_for, duck_rows, spark_rows
+from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.plans import events as E
 from tunelens.plans import titles as T
