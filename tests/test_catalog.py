@@ -105,3 +105,22 @@ def test_title_match_ignores_case_not_blanks(spark):
     )
     got = sorted(spark_rows(C.title_genre_locations(titles, genres, places)))
     assert got == [("Home", 3, "A", "x"), ("Home", 3, "A", "y")]
+
+
+def test_record_copies_and_word_helpers(spark):
+    from tunelens.functions.text import require_nonempty, split_words
+
+    df = lines(spark, SONG, SONG, SONG.replace("200", "200.0"))
+    got = sorted((r.duration, r.copies) for r in C.clean_song_records(df, with_count=True).collect())
+    assert got == [("200", 2), ("200.0", 1)]
+    words = spark.createDataFrame([("Go  go",), ("a",)], "t string")
+    assert [r[0] for r in words.select(split_words("t")).collect()] == [["Go", "", "go"], ["a"]]
+    pieces = spark.createDataFrame([("", "x"), ("a", "b"), (None, "c")], "a string, b string")
+    assert [r[0] for r in pieces.select(require_nonempty(["a", "b"])).collect()] == [False, True, None]
+
+
+def test_explode_words(spark):
+    from tunelens.operators.titles import explode_words
+
+    df = spark.createDataFrame([("f", "Go  go")], "cohort string, name string")
+    assert [tuple(r) for r in explode_words(df).collect()] == [("f", "Go"), ("f", ""), ("f", "go")]

@@ -18,8 +18,10 @@ from tunelens.functions.text import (
     null_text,
     parse_float,
     parse_int,
+    require_nonempty,
     split_all_fields,
     split_fields,
+    split_words,
     title_words,
     trim_control,
     unwrap,
@@ -41,8 +43,10 @@ __all__ = [
     "parse_float",
     "parse_int",
     "ratio",
+    "require_nonempty",
     "split_all_fields",
     "split_fields",
+    "split_words",
     "title_words",
     "trim_control",
     "unwrap",

@@ -82,6 +82,20 @@ def is_plain_title(name: Column | str) -> Column:
     return _col(name).rlike(PLAIN_TITLE_PATTERN)
 
 
+def require_nonempty(cols: Sequence[Column | str]) -> Column:
+    """True when every one of ``cols`` is non-empty text (null counts as missing)."""
+    cond = None
+    for c in cols:
+        test = _col(c) != ""
+        cond = test if cond is None else cond & test
+    return cond if cond is not None else F.lit(True)
+
+
+def split_words(value: Column | str) -> Column:
+    """Splits at every single space, keeping empty pieces (two spaces give an empty word)."""
+    return F.split(_col(value), " ", -1)
+
+
 def title_words(name: Column | str) -> Column:
     """Raw words of a title: ends stripped, each line break a space, split at every single space.
 

@@ -109,12 +109,15 @@ def song_line_status(lines: DataFrame, with_title: bool = False) -> DataFrame:
     return split.withColumn("status", _song_status(F.col("fields"), F.size("fields"), with_title))
 
 
-def clean_song_records(lines: DataFrame, with_title: bool = False, on_malformed: str = "drop") -> DataFrame:
+def clean_song_records(
+    lines: DataFrame, with_title: bool = False, on_malformed: str = "drop", with_count: bool = False
+) -> DataFrame:
     """Cleaned song records, one row per distinct record, all values text.
 
     artistname is field 5 unwrapped (``b'...'``: first two and last characters dropped) and
     stripped of U+0000-U+0020; location is field 7 unwrapped, not stripped; the other fields are
-    copied, so '1.0' and '1.00' stay different. ``with_title`` adds field 16 unwrapped as title.
+    copied, so '1.0' and '1.00' stay different. ``with_title`` adds field 16 unwrapped as title;
+    ``with_count`` adds ``copies``, the number of lines that gave the record.
     """
     checked = song_line_status(lines, with_title)
     if on_malformed == "error":
@@ -135,7 +138,11 @@ def clean_song_records(lines: DataFrame, with_title: bool = False, on_malformed:
         cols.append(value.alias(name))
     if with_title:
         cols.append(unwrap(field(fields, TITLE_FIELD)).alias("title"))
-    return checked.where(F.col("status") == KEEP).select(*cols).distinct()
+    records = checked.where(F.col("status") == KEEP).select(*cols)
+    if with_count:
+        names = list(RECORD_FIELDS) + (["title"] if with_title else [])
+        return records.groupBy(*names).agg(F.count(F.lit(1)).alias("copies"))
+    return records.distinct()
 
 
 def malformed_song_lines(lines: DataFrame) -> DataFrame:

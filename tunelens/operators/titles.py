@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelens.functions.cohorts import Cohort
-from tunelens.functions.text import is_plain_title, title_words
+from tunelens.functions.text import is_plain_title, split_words, title_words
 from tunelens.operators.listening import cohort_keys, play_counts
 from tunelens.operators.ranking import top_k
 
@@ -43,6 +43,12 @@ def plain_title_weights(
     )
 
 
+def explode_words(df: DataFrame, col: str = "name", alias: str = "word") -> DataFrame:
+    """One row per single-space-separated piece of ``col`` (a flat map), other columns kept."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(split_words(col)).alias(alias))
+
+
 def word_weights(title_weights: DataFrame) -> DataFrame:
     """``(cohort, word, weight)``: one row per word occurrence piece of each weighted title."""
     return title_weights.select("cohort", F.explode(title_words("name")).alias("word"), "weight")
