@@ -15,7 +15,8 @@ def test_hot_keys_finds_the_heavy_key(spark):
     # Made-up plays: one song holds half of them.
     data = [("hot", i) for i in range(3000)] + [(f"s{i}", i) for i in range(3000)]
     df = spark.createDataFrame(data, "song_id string, n int")
-    assert skew.hot_keys(df, "song_id") == ["hot"]
+    assert skew.hot_keys(df, "song_id", fraction=0.5, min_rows=0) == ["hot"]
+    assert skew.hot_keys(df, "song_id", fraction=0.5) == []
 
 
 def test_split_join_matches_plain_join_both_ways(spark):
@@ -27,3 +28,35 @@ def test_split_join_matches_plain_join_both_ways(spark):
     assert rows(skew.split_join(large, other, "key", ["hot"])) == plain
     assert rows(skew.split_join(large, other, "key", ["hot"], buckets=7, max_broadcast_rows=0)) == plain
     assert rows(skew.split_join(large, other, "key", [])) == plain
+
+
+def test_listens_with_forced_hot_keys_match_sql(spark, sf_dir):
+    from support import assert_same_rows, duck_for, duck_rows, spark_rows
+
+    from tunelens.operators import listening as L
+    from tunelens.plans import listening as P
+    from tunelens.sources.tables import read_tables
+
+    plays, members, songs = read_tables(spark, sf_dir, "plays", "members", "songs")
+    hot_songs = skew.hot_keys(plays, "song_id", fraction=1.0, min_rows=0)
+    hot_listeners = skew.hot_keys(plays, "msno", share=0.01, fraction=1.0, min_rows=0)
+    assert hot_songs and hot_listeners
+    got = L.listens(plays, members, songs, hot_listeners=hot_listeners, hot_songs=hot_songs)
+    assert_same_rows(spark_rows(got), duck_rows(duck_for(sf_dir), P.LISTENS_SQL))
+
+
+def test_title_locations_with_forced_hot_titles_match_sql(spark, sf_dir, monkeypatch):
+    from support import assert_same_rows, duck_for, duck_rows, spark_rows
+
+    from tunelens.operators import catalog as C
+    from tunelens.plans import catalog as P
+
+    titles, genres, audio = P.title_table(spark, sf_dir), P.genre_table(spark, sf_dir), P.audio_table(spark, sf_dir)
+    keyed = C.title_genres(titles, genres).withColumn("_key", C.lower_text("songtitle"))
+    hot = skew.hot_keys(keyed, "_key", share=0.005, fraction=1.0, min_rows=0)
+    assert hot
+    expected = duck_rows(duck_for(sf_dir), P.TITLE_GENRE_LOCATIONS_SQL)
+    for limit in (0, 10**6):
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+        got = C.title_genre_locations(titles, genres, audio, hot_titles=hot)
+        assert_same_rows(spark_rows(got), expected)

@@ -18,14 +18,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the sampled rows.
 HOT_SHARE = 0.02
-# Fraction of rows sampled to find hot keys, and the smallest sample worth looking at.
+# Fraction of rows sampled to find hot keys.
 SAMPLE_FRACTION = 0.01
-MIN_SAMPLE_ROWS = 1000
+# Below this many rows (estimated from the sample) even a key holding every row fits one task.
+MIN_ROWS = 5_000_000
 # Largest number of other-side rows for the hot keys that is broadcast.
 MAX_BROADCAST_ROWS = 200_000
 # Tasks each hot key is spread over when it is salted.
@@ -33,23 +34,33 @@ SALT_BUCKETS = 64
 
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = HOT_SHARE, fraction: float = SAMPLE_FRACTION, seed: int = 11
+    df: DataFrame,
+    key: str,
+    share: float = HOT_SHARE,
+    fraction: float = SAMPLE_FRACTION,
+    min_rows: int = MIN_ROWS,
+    seed: int = 11,
 ) -> list:
     """Non-null keys holding at least ``share`` of the rows, estimated from a Bernoulli sample.
 
-    Small inputs are read whole instead of sampled. At most ``1 / share`` keys can qualify, so
-    the list that reaches the driver is bounded whatever the data size.
+    One job counts the sampled keys and, through an observation on the same pass, the sampled
+    rows. At most ``1 / share`` keys can qualify, so the list that reaches the driver is bounded
+    whatever the data size. When the input is estimated below ``min_rows`` rows, no key is too
+    large for one task and the list is empty.
     """
-    rows = df.select(key).where(F.col(key).isNotNull())
-    sample = rows.sample(fraction=fraction, seed=seed)
-    n = sample.count()
-    if n < MIN_SAMPLE_ROWS:
-        sample, n = rows, rows.count()
-    if n == 0:
-        return []
     limit = int(1 / share) + 1
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= share * n)
-    return [r[0] for r in counts.orderBy(F.desc("n")).limit(limit).collect()]
+    seen = Observation()
+    sample = (
+        df.select(key)
+        .where(F.col(key).isNotNull())
+        .sample(fraction=fraction, seed=seed)
+        .observe(seen, F.count(F.lit(1)).alias("rows"))
+    )
+    top = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(limit).collect()
+    n = seen.get["rows"]
+    if n == 0 or n / fraction < min_rows:
+        return []
+    return [r[0] for r in top if r["n"] >= share * n]
 
 
 def _salt(cols: Sequence[str], buckets: int) -> Column:
@@ -62,7 +73,7 @@ def split_join(
     key: str,
     hot: Sequence,
     buckets: int = SALT_BUCKETS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``large`` and ``other`` on ``key`` that spreads the ``hot`` keys.
 
@@ -73,7 +84,8 @@ def split_join(
     is_hot = F.col(key).isin(list(hot))
     cold = large.where(~is_hot).join(other.where(~is_hot), key)
     hot_other = other.where(is_hot)
-    if hot_other.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if hot_other.count() <= limit:
         spread = large.where(is_hot).join(F.broadcast(hot_other), key)
     else:
         salted = large.where(is_hot).withColumn("_salt", _salt(large.columns, buckets))
