@@ -124,3 +124,24 @@ def test_explode_words(spark):
 
     df = spark.createDataFrame([("f", "Go  go")], "cohort string, name string")
     assert [tuple(r) for r in explode_words(df).collect()] == [("f", "Go"), ("f", ""), ("f", "go")]
+
+
+def test_job_counts_come_from_the_same_pass(spark, sf_dir, tmp_path):
+    from tunelens.sources.tables import read_table
+
+    pair_lines = read_table(spark, sf_dir, "pair_lines")
+    song_lines = read_table(spark, sf_dir, "song_lines")
+    bad_pairs = C.malformed_pairs(pair_lines).count()
+    bad_songs = C.malformed_song_lines(song_lines).count()
+    assert P.run_pair_cleaning(pair_lines, str(tmp_path / "pairs")).malformed == bad_pairs
+    assert P.run_record_cleaning(song_lines, str(tmp_path / "records")).malformed == bad_songs
+    build = P.run_catalog_build(spark, sf_dir, str(tmp_path / "catalog"))
+    assert build.malformed_pairs == bad_pairs
+    with_title = C.song_line_status(song_lines, with_title=True).where("status IN ('missing field', 'short record')")
+    assert build.malformed_songs == with_title.count()
+
+    P.create_pair_table(spark, str(tmp_path / "kept"))
+    first = P.merge_pair_batch(spark, str(tmp_path / "kept"), pair_lines, 0)
+    again = P.merge_pair_batch(spark, str(tmp_path / "kept"), pair_lines, 1)
+    assert (first.lines, first.malformed) == (pair_lines.count(), bad_pairs)
+    assert first.added == C.distinct_pairs(pair_lines).count() and again.added == 0

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the sampled rows.
@@ -43,24 +43,24 @@ def hot_keys(
 ) -> list:
     """Non-null keys holding at least ``share`` of the rows, estimated from a Bernoulli sample.
 
-    One job counts the sampled keys and, through an observation on the same pass, the sampled
-    rows. At most ``1 / share`` keys can qualify, so the list that reaches the driver is bounded
-    whatever the data size. When the input is estimated below ``min_rows`` rows, no key is too
-    large for one task and the list is empty.
+    One job counts the sampled keys: the largest counts and their total come from the same
+    aggregation (its shuffle is reused), so the input is scanned once. At most ``1 / share`` keys
+    can qualify, so the list that reaches the driver is bounded whatever the data size. When the
+    input is estimated below ``min_rows`` rows, no key is too large for one task and the list is
+    empty.
     """
     limit = int(1 / share) + 1
-    seen = Observation()
-    sample = (
-        df.select(key)
-        .where(F.col(key).isNotNull())
-        .sample(fraction=fraction, seed=seed)
-        .observe(seen, F.count(F.lit(1)).alias("rows"))
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.desc("n")).limit(limit).withColumn("_total", F.lit(False))
+    total = counts.agg(F.sum("n").alias("n")).select(
+        F.lit(None).cast(df.schema[key].dataType).alias(key), "n", F.lit(True).alias("_total")
     )
-    top = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n")).limit(limit).collect()
-    n = seen.get["rows"]
+    rows = top.unionByName(total).collect()
+    n = next((r["n"] for r in rows if r["_total"]), None) or 0
     if n == 0 or n / fraction < min_rows:
         return []
-    return [r[0] for r in top if r["n"] >= share * n]
+    return [r[key] for r in rows if not r["_total"] and r["n"] >= share * n]
 
 
 def _salt(cols: Sequence[str], buckets: int) -> Column:

@@ -259,10 +259,11 @@ def run_catalog_build(
     ``mode="overwrite"`` replaces an earlier export; by default an existing folder is an error.
     """
     delimited_lines(catalog_rows(spark, tables_dir)).write.mode(mode).text(out_path)
+    song_status = C.song_line_status(read_table(spark, tables_dir, "song_lines"), with_title=True)
     return CatalogBuild(
         out_path,
         C.malformed_pairs(read_table(spark, tables_dir, "pair_lines")).count(),
-        C.malformed_song_lines(read_table(spark, tables_dir, "song_lines")).count(),
+        song_status.where(F.col("status").isin(*C.MALFORMED)).count(),
     )
 
 
