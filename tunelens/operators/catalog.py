@@ -174,6 +174,17 @@ def audio_table(lines: DataFrame) -> DataFrame:
     return delimited_table(lines, SONG_AUDIO)
 
 
+def common_titles(titles: DataFrame, col: str = "songtitle") -> list:
+    """Lower-cased titles that hold a large share of the rows of ``titles`` (see ``skew.hot_keys``)."""
+    return hot_keys(titles.select(lower_text(col).alias("_key")), "_key")
+
+
+def pair_titles(lines: DataFrame) -> DataFrame:
+    """The title field of every readable raw pair line, before deduplication (a cheap scan)."""
+    split = pair_fields(lines)
+    return split.where(F.col("n") >= 2).select(field(F.col("fields"), 1).alias("songtitle"))
+
+
 def title_genres(titles: DataFrame, genres: DataFrame) -> DataFrame:
     """``(songtitle, songgenre, artistname)``: titles joined to genres on equal, non-null songid."""
     return titles.join(genres, "songid").select("songtitle", "songgenre", "artistname")
@@ -187,12 +198,12 @@ def title_genre_locations(
     ``places`` has ``title`` and ``location``. Titles match when equal after full Unicode lower-case
     mapping; the artist is not compared and nothing is trimmed, so every match multiplies. A
     common title yields the product of its matches; the lower-cased titles holding a large share
-    of the rows (found from a sample unless ``hot_titles`` is given) are spread over many tasks,
-    though the output itself stays that large.
+    of the title rows (``hot_titles``, else found from a sample of ``titles``) are spread over
+    many tasks, though the output itself stays that large.
     """
     keyed = title_genres(titles, genres).withColumn("_key", lower_text("songtitle"))
     located = places.where(F.col("title").isNotNull()).select(
         lower_text("title").alias("_key"), "location"
     )
-    hot = hot_keys(keyed, "_key") if hot_titles is None else list(hot_titles)
+    hot = common_titles(titles) if hot_titles is None else list(hot_titles)
     return split_join(keyed, located, "_key", hot).select("songtitle", "songgenre", "artistname", "location")

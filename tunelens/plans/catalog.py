@@ -239,16 +239,19 @@ def title_genres_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass(frozen=True)
 class CatalogBuild:
     output: str
+    rows: str
     malformed_pairs: int
     malformed_songs: int
 
 
 def catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct title pairs x genre rows x cleaned records with a matching title (ignoring case)."""
-    pairs = C.distinct_pairs(read_table(spark, tables_dir, "pair_lines"))
+    lines = read_table(spark, tables_dir, "pair_lines")
+    pairs = C.distinct_pairs(lines)
     genres = genre_table(spark, tables_dir)
     places = C.clean_song_records(read_table(spark, tables_dir, "song_lines"), with_title=True)
-    return C.title_genre_locations(pairs, genres, places)
+    hot = C.common_titles(C.pair_titles(lines))
+    return C.title_genre_locations(pairs, genres, places, hot_titles=hot)
 
 
 def run_catalog_build(
@@ -256,12 +259,18 @@ def run_catalog_build(
 ) -> CatalogBuild:
     """One run from raw catalog lines to the exported table; malformed lines are counted, not fatal.
 
-    ``mode="overwrite"`` replaces an earlier export; by default an existing folder is an error.
+    The joined rows are computed once and kept as parquet in a new folder under the shared
+    storage (``rows`` of the result), which also cuts the lineage of the join; the text export is
+    written from them. ``mode="overwrite"`` replaces an earlier export; by default an existing
+    folder is an error.
     """
-    delimited_lines(catalog_rows(spark, tables_dir)).write.mode(mode).text(out_path)
+    rows_path = run_folder(spark, "catalog_rows")
+    catalog_rows(spark, tables_dir).write.parquet(rows_path)
+    delimited_lines(spark.read.parquet(rows_path)).write.mode(mode).text(out_path)
     song_status = C.song_line_status(read_table(spark, tables_dir, "song_lines"), with_title=True)
     return CatalogBuild(
         out_path,
+        rows_path,
         C.malformed_pairs(read_table(spark, tables_dir, "pair_lines")).count(),
         song_status.where(F.col("status").isin(*C.MALFORMED)).count(),
     )
@@ -269,8 +278,8 @@ def run_catalog_build(
 
 def catalog_build_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines to an export of (songtitle, songgenre, artistname, location); returns the rows."""
-    run_catalog_build(spark, tables_dir, run_folder(spark, "catalog_build"))
-    return catalog_rows(spark, tables_dir)
+    build = run_catalog_build(spark, tables_dir, run_folder(spark, "catalog_build"))
+    return spark.read.parquet(build.rows)
 
 
 def _declared_sql(table: str, fields: list[tuple[str, str]]) -> str:

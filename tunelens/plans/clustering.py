@@ -7,6 +7,8 @@ with a fixed seed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators import clustering as K
@@ -78,19 +80,23 @@ def cluster_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.label_agreement(_run(spark, tables_dir)[1])
 
 
-def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 9)) -> DataFrame:
+def kmeans_k_sweep(
+    spark: SparkSession, tables_dir: str, ks: range = range(2, 9), parallelism: int = 4
+) -> DataFrame:
     """Within-cluster cost and non-empty clusters for k = 2..8, to choose k.
 
-    The vectors are cached once for all fits and released afterwards.
+    The vectors are cached once for all fits and released afterwards; up to ``parallelism`` fits
+    run at the same time, each as its own distributed MLlib job.
     """
+
+    def fit(k: int) -> tuple[int, int, float]:
+        summary = K.fit_clusters(vectors, k=k, seed=SEED).model.summary
+        return k, sum(1 for s in summary.clusterSizes if s > 0), float(summary.trainingCost)
+
     vectors = _vectors(spark, tables_dir).persist()
     try:
-        rows = []
-        for k in ks:
-            clustering = K.fit_clusters(vectors, k=k, seed=SEED)
-            summary = clustering.model.summary
-            sizes = [s for s in summary.clusterSizes if s > 0]
-            rows.append((k, len(sizes), float(summary.trainingCost)))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(fit, ks))
     finally:
         vectors.unpersist()
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
