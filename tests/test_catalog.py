@@ -145,3 +145,29 @@ def test_job_counts_come_from_the_same_pass(spark, sf_dir, tmp_path):
     again = P.merge_pair_batch(spark, str(tmp_path / "kept"), pair_lines, 1)
     assert (first.lines, first.malformed) == (pair_lines.count(), bad_pairs)
     assert first.added == C.distinct_pairs(pair_lines).count() and again.added == 0
+
+
+def test_exports_read_back(spark, sf_dir, tmp_path):
+    from tunelens.sources.text import read_delimited
+
+    out = str(tmp_path / "export")
+    P.run_title_genres_export(spark, sf_dir, out)
+    schema = "songtitle string, songgenre int, artistname string"
+    from pyspark.sql.types import _parse_datatype_string
+
+    back = read_delimited(spark, out, _parse_datatype_string(schema))
+    assert_same_rows(spark_rows(back), spark_rows(P.title_genres(spark, sf_dir)))
+    with pytest.raises(Exception):
+        P.run_title_genres_export(spark, sf_dir, out)
+
+
+def test_pair_output_parts_are_in_byte_order(spark, sf_dir, tmp_path):
+    from tunelens.sources.tables import read_table
+
+    out = str(tmp_path / "pairs")
+    P.run_pair_cleaning(read_table(spark, sf_dir, "pair_lines"), out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    written = [line for f in parts for line in open(os.path.join(out, f), encoding="utf-8").read().split("\n") if line]
+    as_bytes = [w.encode("utf-8") for w in written]
+    assert as_bytes == sorted(as_bytes) and len(set(written)) == len(written)
+    assert len(written) == C.distinct_pairs(read_table(spark, sf_dir, "pair_lines")).count()
