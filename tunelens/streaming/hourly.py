@@ -4,16 +4,17 @@ Every micro-batch of plays is joined to the static members and songs and counted
 ``played_at`` and genre string. The watermark is the newest ``played_at`` seen in earlier batches
 minus the allowed lateness (two hours by default). A row older than the watermark is too late: it
 goes to the late-rows table instead of a count. An hour closes once its end is at or below the
-watermark; it is then written to the closed-hours output exactly once and leaves the open state.
-``close_remaining`` publishes the hours still open when the input has ended.
+watermark; it is then published exactly once and leaves the open state. ``close_remaining``
+publishes the hours still open when the input has ended.
 
-The state between batches is small (hours inside the lateness window, per genre) and is kept as
-one parquet snapshot per batch under the job folder:
+Spark's own watermarked window aggregation would keep the open hours in its state store, but it
+never emits the hours still open when the input ends and it drops late rows without exposing
+them; both are needed here. The state between batches is small (the hours inside the lateness
+window, per genre) and is kept as parquet snapshots under the job folder:
 
-- ``progress/batch=N``: newest play time after batch N;
-- ``open/batch=N``:     counts of hours still open after batch N;
-- ``closed/batch=N``:   hours closed by batch N (the output);
-- ``late/batch=N``:     rows of batch N dropped as too late.
+- ``progress/batch=N``:               newest play time after batch N;
+- ``hours/batch=N/state=open|closed``: hours still open after batch N, and hours batch N closed;
+- ``late/batch=N``:                    rows of batch N dropped as too late.
 
 A batch only reads snapshots of earlier batches and writes its own folders; replaying a batch
 after a restart replaces only the folders of that same batch, with the same content.
@@ -31,21 +32,36 @@ from tunelens.functions.numeric import utc_hour_start
 from tunelens.sources.kept import batch_path
 
 COUNT_SCHEMA = "hour_start timestamp, genre_ids string, plays bigint"
+HOURS_SCHEMA = f"{COUNT_SCHEMA}, state string"
 PROGRESS_SCHEMA = "max_played_at timestamp"
 LATE_SCHEMA = (
     "msno string, song_id string, genre_ids string, hour_start timestamp, played_at timestamp, logged_at timestamp"
 )
+OPEN, CLOSED = "open", "closed"
 
 
 def create_hourly_state(spark: SparkSession, root: str) -> None:
-    """Creates the empty state and output tables of an hourly counting job under ``root``."""
-    for name, schema in (("progress", PROGRESS_SCHEMA), ("open", COUNT_SCHEMA), ("closed", COUNT_SCHEMA), ("late", LATE_SCHEMA)):
+    """Creates the empty state and output tables of an hourly counting job under ``root``.
+
+    Existing state is left as it is, so a restarted job continues where it stopped.
+    """
+    for name, schema in (("progress", PROGRESS_SCHEMA), ("late", LATE_SCHEMA)):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(f"{root}/{name}", -1))
+    spark.createDataFrame([], HOURS_SCHEMA).write.mode("ignore").partitionBy("state").parquet(
+        batch_path(f"{root}/hours", -1)
+    )
+
 
+def _last_progress(spark: SparkSession, root: str, before: int) -> tuple[int, dt.datetime | None]:
+    """The newest batch before ``before`` and the newest play time it had seen (one small job)."""
+    progress = spark.read.schema(f"{PROGRESS_SCHEMA}, batch int").parquet(f"{root}/progress")
+    last = progress.where(F.col("batch") < before).orderBy(F.desc("batch")).limit(1).collect()
+    return (int(last[0]["batch"]), last[0]["max_played_at"]) if last else (-1, None)
 
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> int:
-    batches = spark.read.parquet(f"{root}/progress").where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    return -1 if batches is None else int(batches)
+
+def _open_hours(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    hours = spark.read.schema(HOURS_SCHEMA).parquet(batch_path(f"{root}/hours", batch_id))
+    return hours.where(F.col("state") == OPEN).drop("state")
 
 
 def count_hours(
@@ -61,7 +77,7 @@ def count_hours(
     spark = plays.sparkSession
     m = members.select("msno")
     s = songs.select("song_id", "genre_ids")
-    lateness_seconds = int(lateness.total_seconds())
+    allowed = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -71,8 +87,7 @@ def count_hours(
             batch.unpersist()
 
     def _process(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_before(spark, root, batch_id)
-        seen = spark.read.parquet(batch_path(f"{root}/progress", prev)).agg(F.max("max_played_at")).first()[0]
+        prev, seen = _last_progress(spark, root, batch_id)
         timed = batch.where(F.col("played_at").isNotNull())
         rows = (
             timed.select("msno", "song_id", "played_at", "logged_at")
@@ -80,30 +95,28 @@ def count_hours(
             .join(s, "song_id")
             .withColumn("hour_start", utc_hour_start("played_at"))
         )
-        if seen is not None:
-            watermark = F.lit(seen) - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
-            late = rows.where(F.col("played_at") < watermark)
-            rows = rows.where(F.col("played_at") >= watermark)
-        else:
-            late = rows.limit(0)
-        late.select("msno", "song_id", "genre_ids", "hour_start", "played_at", "logged_at").write.mode(
+        too_late = (F.col("played_at") < F.lit(seen) - allowed) if seen is not None else F.lit(False)
+        rows.where(too_late).select("msno", "song_id", "genre_ids", "hour_start", "played_at", "logged_at").write.mode(
             "overwrite"
         ).parquet(batch_path(f"{root}/late", batch_id))
 
         newest = timed.agg(F.max("played_at")).first()[0]
-        newest = max(x for x in (seen, newest) if x is not None) if (seen or newest) else None
-        fresh = rows.groupBy("hour_start", "genre_ids").agg(F.count(F.lit(1)).alias("plays"))
-        open_prev = spark.read.parquet(batch_path(f"{root}/open", prev))
-        current = open_prev.unionByName(fresh).groupBy("hour_start", "genre_ids").agg(F.sum("plays").alias("plays"))
+        if seen is not None and (newest is None or seen > newest):
+            newest = seen
+        fresh = rows.where(~too_late).groupBy("hour_start", "genre_ids").agg(F.count(F.lit(1)).alias("plays"))
+        current = (
+            _open_hours(spark, root, prev)
+            .unionByName(fresh)
+            .groupBy("hour_start", "genre_ids")
+            .agg(F.sum("plays").alias("plays"))
+        )
         if newest is not None:
-            closes = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (
-                F.lit(newest) - F.expr(f"INTERVAL {lateness_seconds} SECONDS")
-            )
+            closes = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (F.lit(newest) - allowed)
         else:
             closes = F.lit(False)
-        current = current.withColumn("_closed", closes)
-        current.where("_closed").drop("_closed").write.mode("overwrite").parquet(batch_path(f"{root}/closed", batch_id))
-        current.where("NOT _closed").drop("_closed").write.mode("overwrite").parquet(batch_path(f"{root}/open", batch_id))
+        current.withColumn("state", F.when(closes, F.lit(CLOSED)).otherwise(F.lit(OPEN))).write.mode(
+            "overwrite"
+        ).partitionBy("state").parquet(batch_path(f"{root}/hours", batch_id))
         spark.createDataFrame([(newest,)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
             batch_path(f"{root}/progress", batch_id)
         )
@@ -117,23 +130,26 @@ def count_hours(
 
 
 def close_remaining(spark: SparkSession, root: str) -> None:
-    """Publishes the hours still open once the input has ended (as the last closing batch)."""
-    last = _latest_before(spark, root, 1 << 62)
+    """Publishes the hours still open once the input has ended, as one more closing batch.
+
+    Call it only when no more plays will arrive for this job.
+    """
+    last, seen = _last_progress(spark, root, 1 << 30)
     if last < 0:
         return
     final = last + 1
-    spark.read.parquet(batch_path(f"{root}/open", last)).write.mode("overwrite").parquet(
-        batch_path(f"{root}/closed", final)
-    )
-    spark.createDataFrame([], COUNT_SCHEMA).write.mode("overwrite").parquet(batch_path(f"{root}/open", final))
-    spark.read.parquet(batch_path(f"{root}/progress", last)).write.mode("overwrite").parquet(
+    _open_hours(spark, root, last).withColumn("state", F.lit(CLOSED)).write.mode("overwrite").partitionBy(
+        "state"
+    ).parquet(batch_path(f"{root}/hours", final))
+    spark.createDataFrame([(seen,)], PROGRESS_SCHEMA).write.mode("overwrite").parquet(
         batch_path(f"{root}/progress", final)
     )
 
 
 def closed_hours(spark: SparkSession, root: str) -> DataFrame:
     """``(hour_start, genre_ids, plays)`` for every hour closed so far."""
-    return spark.read.parquet(f"{root}/closed").drop("batch")
+    hours = spark.read.schema(f"{HOURS_SCHEMA}, batch int").parquet(f"{root}/hours")
+    return hours.where(F.col("state") == CLOSED).select("hour_start", "genre_ids", "plays")
 
 
 def late_rows(spark: SparkSession, root: str) -> DataFrame:
