@@ -28,7 +28,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.functions.cohorts import Cohort, known_age
+from tunelens.functions.cohorts import Cohort, age_band, gender_prefix, known_age
 from tunelens.functions.numeric import ratio
 from tunelens.operators.skew import split_join
 
@@ -347,3 +347,51 @@ def daily_listeners(plays: DataFrame, members: DataFrame, songs: DataFrame, coho
         member_filter=keep,
     )
     return found.groupBy("day", "cohort").agg(F.count(F.lit(1)).alias("listeners"))
+
+
+# ---------------------------------------------------------------- one aggregate for many reports
+
+
+def listening_cube(plays: DataFrame, members: DataFrame, songs: DataFrame) -> DataFrame:
+    """Listens totals per gender cohort (prefix), age band, genre string and language.
+
+    Columns ``gender_cohort``, ``age_band``, ``genre_ids``, ``language`` (each null where the row
+    is in no cohort or has no value) and the measures ``plays``, ``age_sum``, ``age_rows``. Every
+    play count, share and mean age by those columns is a small aggregation of this table, so a
+    report that needs many of them joins the plays to the dimensions only once. Its size is
+    bounded by the number of genre and language combinations times twelve, not by the plays.
+    """
+    gender, band = gender_prefix(), age_band()
+    return listen_totals(
+        plays,
+        members,
+        songs,
+        member_keys={"gender_cohort": gender.expr, "age_band": band.expr},
+        song_keys={"genre_ids": F.col("genre_ids"), "language": F.col("language")},
+        measures=("plays", "age_sum", "age_rows"),
+    )
+
+
+def cube_totals(cube: DataFrame, by: Sequence[str], measures: Sequence[str] = ("plays",)) -> DataFrame:
+    """Sums of ``measures`` of a listening cube per ``by`` columns (nulls are groups)."""
+    return cube.groupBy(*by).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def cube_cohort_plays(cube: DataFrame, column: str, cohort: Cohort) -> DataFrame:
+    """``(cohort, plays)`` for every label of ``cohort`` from the cube column holding it."""
+    totals = cube_totals(cube.where(F.col(column).isNotNull()), [column]).withColumnRenamed(column, "cohort")
+    return complete_labels(totals, cohort, ["plays"])
+
+
+def cube_share(cube: DataFrame, column: str, dim: str) -> DataFrame:
+    """``(cohort, dim, plays, share)`` from the cube: each value's share of its cohort's plays."""
+    totals = cube_totals(cube.where(F.col(column).isNotNull()), [column, dim]).withColumnRenamed(column, "cohort")
+    return share_within(totals, ["cohort"]).select("cohort", dim, "plays", "share")
+
+
+def cube_mean_age(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mean age (bd > 0, weighted by plays) per ``by`` columns; groups without an age are left out."""
+    totals = cube_totals(cube, by, ("age_sum", "age_rows"))
+    if by:
+        totals = totals.where(F.col("age_rows") > 0)
+    return totals.select(*by, (F.col("age_sum").cast("double") / F.col("age_rows")).alias("mean_age"))

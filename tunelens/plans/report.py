@@ -2,8 +2,9 @@
 
 ``listening_report`` assembles every section of the analysis (popularity, cohort plays and shares,
 mean ages, listeners and genre diversity, top title words) into one long table of
-``(section, cohort, item, value)`` rows. All sections read the same scans; Spark plans them as one
-job and reuses identical exchanges between them. ``print_report`` shows it section by section.
+``(section, cohort, item, value)`` rows. Counts, shares and mean ages are small aggregations of one
+listening cube, so the plays meet the dimension tables once; Spark plans all sections as one job
+and reuses the cube's exchanges between them. ``print_report`` shows it section by section.
 """
 
 from __future__ import annotations
@@ -11,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelens.functions.cohorts import age_band, gender_prefix
+from tunelens.operators import listening as L
+from tunelens.operators.ranking import top_k
 from tunelens.plans import listening as P
 from tunelens.plans import titles as T
 from tunelens.sources.schemas import SONG_INFO
-from tunelens.sources.tables import read_table, run_folder
+from tunelens.sources.tables import read_table, read_tables, run_folder
 from tunelens.sources.text import read_csv, write_csv
 
 REPORT_SCHEMA = "section string, cohort string, item string, value double"
@@ -30,21 +34,28 @@ def _rows(section: str, df: DataFrame, item: str | None, value: str, cohort: str
 
 
 def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every section of the listening analysis as ``(section, cohort, item, value)`` rows."""
+    """Every section of the listening analysis as ``(section, cohort, item, value)`` rows.
+
+    Play counts, shares and mean ages all come from one listening cube (the plays are joined to
+    members and songs once); listener counts and title words have their own passes.
+    """
+    plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
+    cube = L.listening_cube(plays, members, songs)
+    gender, band = gender_prefix(), age_band()
+    languages = top_k(L.cube_totals(cube, ["language"]), "plays", ["language"], 20)
+    genres = top_k(L.cube_totals(cube, ["genre_ids"]), "plays", ["genre_ids"], 20)
     sections = [
-        _rows("top_languages", P.top_languages(spark, tables_dir), "language", "plays"),
-        _rows("top_genres", P.top_genres(spark, tables_dir), "genre_ids", "plays"),
-        _rows("plays_by_gender", P.plays_by_gender(spark, tables_dir), None, "plays", "cohort"),
-        _rows("plays_by_age_band", P.plays_by_age_band(spark, tables_dir), None, "plays", "cohort"),
-        _rows("genre_share_by_gender", P.genre_share_by_gender(spark, tables_dir), "genre_ids", "share", "cohort"),
-        _rows("language_share_by_gender", P.language_share_by_gender(spark, tables_dir), "language", "share", "cohort"),
-        _rows("genre_share_by_age_band", P.genre_share_by_age_band(spark, tables_dir), "genre_ids", "share", "cohort"),
-        _rows(
-            "language_share_by_age_band", P.language_share_by_age_band(spark, tables_dir), "language", "share", "cohort"
-        ),
-        _rows("mean_age", P.mean_age(spark, tables_dir), None, "mean_age"),
-        _rows("mean_age_by_language", P.mean_age_by_language(spark, tables_dir), "language", "mean_age"),
-        _rows("mean_age_by_genre", P.mean_age_by_genre(spark, tables_dir), "genre_ids", "mean_age"),
+        _rows("top_languages", languages, "language", "plays"),
+        _rows("top_genres", genres, "genre_ids", "plays"),
+        _rows("plays_by_gender", L.cube_cohort_plays(cube, "gender_cohort", gender), None, "plays", "cohort"),
+        _rows("plays_by_age_band", L.cube_cohort_plays(cube, "age_band", band), None, "plays", "cohort"),
+        _rows("genre_share_by_gender", L.cube_share(cube, "gender_cohort", "genre_ids"), "genre_ids", "share", "cohort"),
+        _rows("language_share_by_gender", L.cube_share(cube, "gender_cohort", "language"), "language", "share", "cohort"),
+        _rows("genre_share_by_age_band", L.cube_share(cube, "age_band", "genre_ids"), "genre_ids", "share", "cohort"),
+        _rows("language_share_by_age_band", L.cube_share(cube, "age_band", "language"), "language", "share", "cohort"),
+        _rows("mean_age", L.cube_mean_age(cube), None, "mean_age"),
+        _rows("mean_age_by_language", L.cube_mean_age(cube, ["language"]), "language", "mean_age"),
+        _rows("mean_age_by_genre", L.cube_mean_age(cube, ["genre_ids"]), "genre_ids", "mean_age"),
         _rows("listeners_by_gender", P.listeners_by_gender(spark, tables_dir), None, "listeners", "cohort"),
         _rows("diverse_listeners_over_2", P.diverse_listeners(spark, tables_dir), None, "over_2", "cohort"),
         _rows("diverse_listeners_over_3", P.diverse_listeners(spark, tables_dir), None, "over_3", "cohort"),
