@@ -36,20 +36,17 @@ def _start(
     paths: StreamPaths,
     finish: Callable[[DataFrame], DataFrame],
     trigger: dict | None,
-    name: str | None,
 ) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
 
-    writer = (
+    return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
 
 
 def _cohort_members(members: DataFrame, cohort: Cohort) -> DataFrame:
@@ -66,7 +63,7 @@ def language_popularity(
     """Keeps ``(language, plays)`` up to date: listens rows per song language, null a group."""
     rows = plays.select("msno", "song_id").join(members.select("msno"), "msno").join(_known_songs(songs, "language"), "song_id")
     counts = rows.groupBy("language").agg(F.count(F.lit(1)).alias("plays"))
-    return _start(counts, paths, lambda b: b, trigger, None)
+    return _start(counts, paths, lambda b: b, trigger)
 
 
 def genre_share_by_gender(
@@ -76,7 +73,7 @@ def genre_share_by_gender(
     rows = plays.select("msno", "song_id").join(_cohort_members(members, gender_prefix()), "msno")
     rows = rows.join(_known_songs(songs, "genre_ids"), "song_id")
     counts = rows.groupBy("cohort", "genre_ids").agg(F.count(F.lit(1)).alias("plays"))
-    return _start(counts, paths, lambda b: share_within(b, ["cohort"]), trigger, None)
+    return _start(counts, paths, lambda b: share_within(b, ["cohort"]), trigger)
 
 
 def listeners_by_gender(
@@ -96,7 +93,7 @@ def listeners_by_gender(
         counts = batch.groupBy("cohort").agg(F.count(F.lit(1)).alias("listeners"))
         return complete_labels(counts, cohort, ["listeners"])
 
-    return _start(seen, paths, finish, trigger, None)
+    return _start(seen, paths, finish, trigger)
 
 
 def diverse_listeners(
@@ -122,7 +119,7 @@ def diverse_listeners(
         counts = batch.groupBy("cohort").agg(*[F.count_if(n > t).alias(f"over_{t}") for t in thresholds])
         return complete_labels(counts, cohort, [f"over_{t}" for t in thresholds])
 
-    return _start(sets, paths, finish, trigger, None)
+    return _start(sets, paths, finish, trigger)
 
 
 def title_word_counts(
@@ -143,7 +140,7 @@ def title_word_counts(
     )
     words = rows.select("cohort", F.explode(title_words("name")).alias("word"))
     counts = words.groupBy("cohort", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    return _start(counts, paths, lambda b: b, trigger, None)
+    return _start(counts, paths, lambda b: b, trigger)
 
 
 def read_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
