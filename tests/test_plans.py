@@ -9,7 +9,7 @@ import pytest
 from tunelens.plans import catalog, clustering, estimates, listening, titles
 
 REPORTS = [
-    listening.listens,
+    listening.listens_rows,
     listening.genre_share_by_gender,
     listening.language_share_by_age_band,
     listening.genre_share_by_gender_and_age_band,

@@ -232,7 +232,7 @@ def run_title_genres_export(
 
 def title_genres_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole catalog export job; returns the exported rows."""
-    run_title_genres_export(spark, tables_dir, run_folder(spark, "title_genres_export"))
+    run_title_genres_export(spark, tables_dir, run_folder(spark, "title_genres_export"), mode="overwrite")
     return title_genres(spark, tables_dir)
 
 

@@ -18,7 +18,7 @@ from tunelens.functions.numeric import utc_day, utc_hour_start
 from tunelens.operators import listening as L
 from tunelens.operators.ranking import sort_by_metric, top_k
 from tunelens.operators.skew import hot_keys
-from tunelens.sources.tables import read_tables
+from tunelens.sources.tables import read_tables, run_folder
 
 LISTENS_CTE = """listens AS (
     SELECT p.msno, m.bd, m.gender, p.song_id, p.target, s.genre_ids, s.language, p.played_at
@@ -42,8 +42,8 @@ def _base(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, D
 # ---------------------------------------------------------------- row-level joins
 
 
-def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each play with its listener's age and gender and its song's genre and language.
+def listens_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each play with its listener's age and gender and its song's genre and language (lazy).
 
     Listeners and songs that hold a large share of the plays are found from a sample first and
     spread over many tasks in the joins.
@@ -54,6 +54,16 @@ def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listens table: written once as parquet in a new folder under the shared storage, then read.
+
+    Downstream work reads the written table instead of joining the plays again.
+    """
+    out = run_folder(spark, "listens")
+    write_listens(spark, tables_dir, out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
 LISTENS_SQL = f"WITH {LISTENS_CTE} SELECT msno, bd, gender, song_id, target, genre_ids, language FROM listens"
 
 
@@ -63,7 +73,7 @@ def write_listens(spark: SparkSession, tables_dir: str, out_path: str, mode: str
     ``mode="overwrite"`` replaces an earlier run; the result is deterministic, so rerunning after a
     stop gives the same table. By default an existing folder is an error and nothing is removed.
     """
-    listens(spark, tables_dir).write.mode(mode).parquet(out_path)
+    listens_rows(spark, tables_dir).write.mode(mode).parquet(out_path)
 
 
 def titled_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
