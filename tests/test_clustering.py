@@ -60,3 +60,12 @@ def test_k_sweep(spark, sf_dir):
     rows = spark_rows(P.kmeans_k_sweep(spark, sf_dir))
     assert [r[0] for r in rows] == list(range(2, 9))
     assert all(r[1] == r[0] and r[2] > 0 for r in rows)
+
+
+def test_k_sweep_cost_matches_brute_force(spark, sf_dir):
+    vectors, assignments = P._run(spark, sf_dir)
+    points = {r[0]: np.array(r[2]) for r in K.feature_arrays(vectors).collect()}
+    centres = {r[0]: np.array(r[2:]) for r in K.cluster_centroids(vectors, assignments).collect()}
+    cost = sum(float(((points[t] - centres[c]) ** 2).sum()) for t, _, c in assignments.collect())
+    sweep = {r[0]: r[2] for r in P.kmeans_k_sweep(spark, sf_dir, ks=range(4, 5)).collect()}
+    assert abs(sweep[4] - cost) <= 1e-6 * cost
