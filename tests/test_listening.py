@@ -7,7 +7,7 @@ from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.plans import listening as P
 
-# (report, reference SQL, whether the row order is part of the result)
+# (report, its statement in plain SQL, whether the row order is part of the result)
 CASES = [
     (P.listens, P.LISTENS_SQL, False),
     (P.titled_listens, P.TITLED_LISTENS_SQL, False),
