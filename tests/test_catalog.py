@@ -171,3 +171,19 @@ def test_pair_output_parts_are_in_byte_order(spark, sf_dir, tmp_path):
     as_bytes = [w.encode("utf-8") for w in written]
     assert as_bytes == sorted(as_bytes) and len(set(written)) == len(written)
     assert len(written) == C.distinct_pairs(read_table(spark, sf_dir, "pair_lines")).count()
+
+
+def test_kept_merge_is_the_same_with_and_without_broadcast(spark, tmp_path):
+    from tunelens.sources import kept
+
+    lines = spark.createDataFrame([("s1,a",), ("s2,b",), ("s1,a,1999",), ("s3,",), ("s4,",)], "value string")
+    more = spark.createDataFrame([("s2,b",), ("s5,e",), ("s4,",)], "value string")
+    results = []
+    for limit in (0, 10):
+        path = str(tmp_path / f"kept{limit}")
+        P.create_pair_table(spark, path)
+        first = kept.append_new(spark, path, C.distinct_pairs(lines), 0, ["songid", "songtitle"], max_broadcast_rows=limit)
+        second = kept.append_new(spark, path, C.distinct_pairs(more), 1, ["songid", "songtitle"], max_broadcast_rows=limit)
+        assert first.count() == 2 and second.count() == 1
+        results.append(sorted(tuple(r) for r in kept.read_kept(spark, path).collect()))
+    assert results[0] == results[1] == [("s1", "a"), ("s2", "b"), ("s5", "e")]

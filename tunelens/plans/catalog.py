@@ -85,11 +85,14 @@ def merge_pair_batch(spark: SparkSession, kept_path: str, lines: DataFrame, batc
     Re-running a batch id replaces that batch's own rows; pairs already kept by another batch are
     not added again, so a re-applied batch changes nothing. Malformed lines are counted.
     """
-    pairs = C.distinct_pairs(lines)
-    added = kept.append_new(spark, kept_path, pairs, batch_id, ["songid", "songtitle"])
+    pairs = C.distinct_pairs(lines).persist()
+    try:
+        added = kept.append_new(spark, kept_path, pairs, batch_id, ["songid", "songtitle"]).count()
+    finally:
+        pairs.unpersist()
     n = F.size(split_fields("value"))
     counts = lines.agg(F.count(F.lit(1)).alias("lines"), F.count_if(n < 2).alias("malformed")).first()
-    return BatchResult(batch_id, counts["lines"], counts["malformed"], added.count())
+    return BatchResult(batch_id, counts["lines"], counts["malformed"], added)
 
 
 def create_pair_table(spark: SparkSession, kept_path: str) -> None:

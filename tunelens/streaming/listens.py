@@ -59,8 +59,11 @@ def keep_distinct_events(
     spark = plays.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
-        kept.append_new(spark, events_path, firsts, batch_id, list(EVENT_KEY), newer="logged_at")
+        firsts = batch.groupBy(*EVENT_KEY).agg(F.min("logged_at").alias("logged_at")).persist()
+        try:
+            kept.append_new(spark, events_path, firsts, batch_id, list(EVENT_KEY), newer="logged_at")
+        finally:
+            firsts.unpersist()
 
     return (
         plays.writeStream.foreachBatch(merge)
