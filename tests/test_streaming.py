@@ -113,3 +113,14 @@ def test_distinct_events_stream_matches_batch(spark, sf_dir):
     keep_distinct_events(plays, f"{root}/events", f"{root}/checkpoint").awaitTermination()
     expected = duck_rows(duck_for(sf_dir), E.DISTINCT_PLAY_EVENTS_SQL)
     assert_same_rows(spark_rows(read_events(spark, f"{root}/events")), expected)
+
+
+def test_running_results_exist_before_any_play(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="empty-stream-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    members, songs = read_tables(spark, sf_dir, "members", "songs")
+    paths = running.StreamPaths(f"{root}/checkpoint", f"{root}/result")
+    plays = stream_table(spark, landing, "plays")
+    running.listeners_by_gender(plays, members, songs, paths).awaitTermination()
+    assert sorted(tuple(r) for r in running.read_result(spark, paths).collect()) == [("female", 0), ("male", 0)]

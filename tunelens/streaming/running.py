@@ -40,6 +40,10 @@ def _start(
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
 
+    # The result before any play has arrived, so readers always find a snapshot.
+    empty = counts.sparkSession.createDataFrame([], counts.schema)
+    finish(empty).write.mode("ignore").parquet(batch_path(paths.result, -1))
+
     return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
