@@ -42,6 +42,7 @@ def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
     cube = L.listening_cube(plays, members, songs)
     gender, band = gender_prefix(), age_band()
+    diverse = P.diverse_listeners(spark, tables_dir)
     languages = top_k(L.cube_totals(cube, ["language"]), "plays", ["language"], 20)
     genres = top_k(L.cube_totals(cube, ["genre_ids"]), "plays", ["genre_ids"], 20)
     sections = [
@@ -57,8 +58,8 @@ def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         _rows("mean_age_by_language", L.cube_mean_age(cube, ["language"]), "language", "mean_age"),
         _rows("mean_age_by_genre", L.cube_mean_age(cube, ["genre_ids"]), "genre_ids", "mean_age"),
         _rows("listeners_by_gender", P.listeners_by_gender(spark, tables_dir), None, "listeners", "cohort"),
-        _rows("diverse_listeners_over_2", P.diverse_listeners(spark, tables_dir), None, "over_2", "cohort"),
-        _rows("diverse_listeners_over_3", P.diverse_listeners(spark, tables_dir), None, "over_3", "cohort"),
+        _rows("diverse_listeners_over_2", diverse, None, "over_2", "cohort"),
+        _rows("diverse_listeners_over_3", diverse, None, "over_3", "cohort"),
         _rows("top_title_words", T.top_title_words(spark, tables_dir), "word", "occurrences", "cohort"),
     ]
     report = sections[0]
