@@ -60,3 +60,12 @@ def test_title_locations_with_forced_hot_titles_match_sql(spark, sf_dir, monkeyp
         monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
         got = C.title_genre_locations(titles, genres, audio, hot_titles=hot)
         assert_same_rows(spark_rows(got), expected)
+
+
+def test_hot_keys_for_several_columns(spark):
+    # Made-up plays: one song holds half of them, one listener a third.
+    data = [(f"u{i % 3 if i % 3 else 0}" if i % 3 == 0 else f"u{i}", "hot" if i % 2 == 0 else f"s{i}") for i in range(6000)]
+    df = spark.createDataFrame(data, "msno string, song_id string")
+    hot = skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5, min_rows=0)
+    assert hot == {"msno": ["u0"], "song_id": ["hot"]}
+    assert skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5) == {"msno": [], "song_id": []}

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the sampled rows.
@@ -63,6 +63,43 @@ def hot_keys(
     return [r[key] for r in rows if not r["_total"] and r["n"] >= share * n]
 
 
+def hot_keys_for(
+    df: DataFrame,
+    keys: Sequence[str],
+    share: float = HOT_SHARE,
+    fraction: float = SAMPLE_FRACTION,
+    min_rows: int = MIN_ROWS,
+    seed: int = 11,
+) -> dict[str, list]:
+    """``hot_keys`` for several string columns from one sample, one scan and one shuffle.
+
+    The sampled values of all columns are unpivoted into ``(column, value)`` pairs and counted
+    together; each column's largest counts (a per-column top-k window, limited before the
+    shuffle) and its total both read that one aggregation.
+    """
+    limit = int(1 / share) + 1
+    sample = df.select(*keys).sample(fraction=fraction, seed=seed)
+    pairs = sample.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("_key"), F.col(k).cast("string").alias("_value")) for k in keys])
+        ).alias("_pair")
+    ).select("_pair.*")
+    counts = pairs.where(F.col("_value").isNotNull()).groupBy("_key", "_value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn("_rank", F.row_number().over(Window.partitionBy("_key").orderBy(F.desc("n"))))
+    top = ranked.where(F.col("_rank") <= limit).select("_key", "_value", "n", F.lit(False).alias("_total"))
+    totals = counts.groupBy("_key").agg(F.sum("n").alias("n")).select(
+        "_key", F.lit(None).cast("string").alias("_value"), "n", F.lit(True).alias("_total")
+    )
+    collected = top.unionByName(totals).collect()
+    hot: dict[str, list] = {k: [] for k in keys}
+    n_of = {r["_key"]: r["n"] for r in collected if r["_total"]}
+    for r in collected:
+        n = n_of.get(r["_key"], 0)
+        if not r["_total"] and n and n / fraction >= min_rows and r["n"] >= share * n:
+            hot[r["_key"]].append(r["_value"])
+    return hot
+
+
 def _salt(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 

@@ -17,7 +17,7 @@ from tunelens.functions.cohorts import age_band, gender_exact, gender_prefix
 from tunelens.functions.numeric import utc_day, utc_hour_start
 from tunelens.operators import listening as L
 from tunelens.operators.ranking import sort_by_metric, top_k
-from tunelens.operators.skew import hot_keys
+from tunelens.operators.skew import hot_keys_for
 from tunelens.sources.tables import read_tables, run_folder
 
 LISTENS_CTE = """listens AS (
@@ -49,9 +49,8 @@ def listens_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread over many tasks in the joins.
     """
     plays, members, songs = _base(spark, tables_dir)
-    return L.listens(
-        plays, members, songs, hot_listeners=hot_keys(plays, "msno"), hot_songs=hot_keys(plays, "song_id")
-    )
+    hot = hot_keys_for(plays, ["msno", "song_id"])
+    return L.listens(plays, members, songs, hot_listeners=hot["msno"], hot_songs=hot["song_id"])
 
 
 def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,9 +78,8 @@ def write_listens(spark: SparkSession, tables_dir: str, out_path: str, mode: str
 def titled_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with its song title and its listener's age and gender."""
     plays, members, songs, song_info = read_tables(spark, tables_dir, "plays", "members", "songs", "song_info")
-    return L.titled_listens(
-        plays, members, songs, song_info, hot_listeners=hot_keys(plays, "msno"), hot_songs=hot_keys(plays, "song_id")
-    )
+    hot = hot_keys_for(plays, ["msno", "song_id"])
+    return L.titled_listens(plays, members, songs, song_info, hot_listeners=hot["msno"], hot_songs=hot["song_id"])
 
 
 TITLED_LISTENS_SQL = """
