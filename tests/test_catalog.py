@@ -1,4 +1,7 @@
-"""Catalog jobs against their SQL statements, plus hand-built edge cases."""
+"""Catalog jobs against their SQL statements, plus hand-built edge cases.
+
+The raw lines, ids, titles and artists built inside these tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Clustering reports: exact label index and vectors, k-means checked by its defining laws."""
+"""Clustering reports: exact label index and vectors, k-means checked by its defining laws.
+
+The small popularity column in the tie test is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""The whole listening report and the CSV round trip of song titles."""
+"""The whole listening report and the CSV round trip of song titles.
+
+Song ids and titles built inside these tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hot-key joins give the same rows as plain joins, whichever way the hot keys are spread."""
+"""Hot-key joins give the same rows as plain joins, whichever way the hot keys are spread.
+
+Keys and rows built inside these tests are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Round trips through the text sources and sinks, including path-exists and overwrite behaviour."""
+"""Round trips through the text sources and sinks, including path-exists and overwrite behaviour.
+
+The rows written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
