@@ -124,3 +124,20 @@ def test_running_results_exist_before_any_play(spark, sf_dir):
     plays = stream_table(spark, landing, "plays")
     running.listeners_by_gender(plays, members, songs, paths).awaitTermination()
     assert sorted(tuple(r) for r in running.read_result(spark, paths).collect()) == [("female", 0), ("male", 0)]
+
+
+def test_title_words_survive_restart_and_replay(spark, sf_dir):
+    files = land(spark, sf_dir, 4)
+    root = tempfile.mkdtemp(prefix="words-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    members, songs, song_info = read_tables(spark, sf_dir, "members", "songs", "song_info")
+    paths = running.StreamPaths(f"{root}/checkpoint", f"{root}/result")
+    plays = stream_table(spark, landing, "plays", max_files_per_trigger=1)
+    drop(files[:2], landing, 0)
+    running.title_word_counts(plays, members, songs, song_info, paths).awaitTermination()
+    forget_last_commit(paths.checkpoint)
+    drop(files[2:], landing, 2)
+    running.title_word_counts(plays, members, songs, song_info, paths).awaitTermination()
+    expected = duck_rows(duck_for(sf_dir), T.TITLE_WORD_COUNTS_SQL)
+    assert_same_rows(spark_rows(running.read_result(spark, paths)), expected)

@@ -5,7 +5,9 @@ static tables joined to every micro-batch. Counts live in Spark's checkpointed s
 restart from the same checkpoint neither loses nor double counts a play. After each micro-batch the
 full current result is published as a new snapshot folder ``<result>/batch=<id>`` (``foreachBatch``,
 complete output mode); readers take the newest snapshot. A batch replayed after a failure writes
-the same snapshot again into its own folder, and no other folder is touched.
+the same snapshot again into its own folder, and no other folder is touched. Title word counts
+keep their running totals in those snapshots instead of the state store, so that each batch can
+split every distinct title once (see ``title_word_counts``).
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.cohorts import Cohort, gender_exact, gender_prefix
-from tunelens.functions.text import is_plain_title, title_words
 from tunelens.operators.listening import complete_labels, share_within
+from tunelens.operators.titles import title_word_counts as batch_title_word_counts
 from tunelens.sources.kept import batch_path
 
 
@@ -126,6 +128,9 @@ def diverse_listeners(
     return _start(sets, paths, finish, trigger)
 
 
+WORD_COUNT_SCHEMA = "cohort string, word string, occurrences bigint"
+
+
 def title_word_counts(
     plays: DataFrame,
     members: DataFrame,
@@ -134,17 +139,31 @@ def title_word_counts(
     paths: StreamPaths,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keeps word frequencies in played plain titles, per exact gender, up to date."""
-    names = song_info.where(is_plain_title("name")).select("song_id", "name")
-    rows = (
-        plays.select("msno", "song_id")
-        .join(names, "song_id")
-        .join(songs.select("song_id"), "song_id")
-        .join(_cohort_members(members, gender_exact()), "msno")
+    """Keeps word frequencies in played plain titles, per exact gender, up to date.
+
+    Each micro-batch is counted with the batch word-count job, which splits every distinct title
+    of the batch once rather than once per play (a popular song with a long title is split once),
+    and the batch counts are added to the previous snapshot into the batch's own snapshot folder.
+    A replayed batch reads the same earlier snapshot and rewrites the same folder.
+    """
+    spark = plays.sparkSession
+    cohort = gender_exact()
+    spark.createDataFrame([], WORD_COUNT_SCHEMA).write.mode("ignore").parquet(batch_path(paths.result, -1))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        snapshots = spark.read.schema(f"{WORD_COUNT_SCHEMA}, batch int").parquet(paths.result)
+        prev = snapshots.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        previous = snapshots.where(F.col("batch") == (-1 if prev is None else prev)).drop("batch")
+        fresh = batch_title_word_counts(batch, members, songs, song_info, cohort)
+        current = previous.unionByName(fresh).groupBy("cohort", "word").agg(F.sum("occurrences").alias("occurrences"))
+        current.write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
+
+    return (
+        plays.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    words = rows.select("cohort", F.explode(title_words("name")).alias("word"))
-    counts = words.groupBy("cohort", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    return _start(counts, paths, lambda b: b, trigger)
 
 
 def read_result(spark: SparkSession, paths: StreamPaths) -> DataFrame:
