@@ -1,13 +1,17 @@
 """Running listening aggregates over a stream of plays.
 
 Plays arrive as a stream (in ``logged_at`` order); ``members``, ``songs`` and ``song_info`` are
-static tables joined to every micro-batch. Counts live in Spark's checkpointed state store, so a
-restart from the same checkpoint neither loses nor double counts a play. After each micro-batch the
-full current result is published as a new snapshot folder ``<result>/batch=<id>`` (``foreachBatch``,
-complete output mode); readers take the newest snapshot. A batch replayed after a failure writes
-the same snapshot again into its own folder, and no other folder is touched. Title word counts
-keep their running totals in those snapshots instead of the state store, so that each batch can
-split every distinct title once (see ``title_word_counts``).
+static tables joined to every micro-batch. After each micro-batch the full current result is
+published as a new snapshot folder ``<result>/batch=<id>``; readers take the newest snapshot, and
+a batch replayed after a failure rewrites only its own folder, with the same content.
+
+- Additive counts (plays per language, plays per cohort and genre, title words) are computed per
+  micro-batch with the batch jobs, which pre-aggregate the plays before joining the dimension
+  tables and run with adaptive execution, and are added to the previous snapshot.
+- Distinct sets (listeners per cohort, genres per listener) live in Spark's checkpointed state
+  store and are published from the complete output mode.
+
+Either way a restart from the same checkpoint neither loses nor double counts a play.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunelens.functions.cohorts import Cohort, gender_exact, gender_prefix
-from tunelens.operators.listening import complete_labels, share_within
+from tunelens.operators.listening import cohort_share, complete_labels, popularity, share_within
 from tunelens.operators.titles import title_word_counts as batch_title_word_counts
 from tunelens.sources.kept import batch_path
 
@@ -63,23 +67,70 @@ def _known_songs(songs: DataFrame, *cols: str) -> DataFrame:
     return songs.select("song_id", *cols)
 
 
+def _add_batches(
+    plays: DataFrame,
+    paths: StreamPaths,
+    schema: str,
+    keys: list[str],
+    batch_counts: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    trigger: dict | None,
+) -> StreamingQuery:
+    """Running totals of additive ``plays`` counts, kept as one snapshot folder per micro-batch.
+
+    Each batch is counted with a batch job (which pre-aggregates the plays before its joins and
+    gets adaptive execution), added to the previous snapshot, finished (for example, shares) and
+    written as the batch's own snapshot; a replayed batch rewrites the same folder.
+    """
+    spark = plays.sparkSession
+    empty = spark.createDataFrame([], schema)
+    finish(empty).write.mode("ignore").parquet(batch_path(paths.result, -1))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        snapshots = spark.read.parquet(paths.result)
+        prev = snapshots.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        previous = snapshots.where(F.col("batch") == prev).select(*keys, "plays")
+        current = previous.unionByName(batch_counts(batch).select(*keys, "plays"))
+        current = current.groupBy(*keys).agg(F.sum("plays").alias("plays"))
+        finish(current).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
+
+    return (
+        plays.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def language_popularity(
     plays: DataFrame, members: DataFrame, songs: DataFrame, paths: StreamPaths, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keeps ``(language, plays)`` up to date: listens rows per song language, null a group."""
-    rows = plays.select("msno", "song_id").join(members.select("msno"), "msno").join(_known_songs(songs, "language"), "song_id")
-    counts = rows.groupBy("language").agg(F.count(F.lit(1)).alias("plays"))
-    return _start(counts, paths, lambda b: b, trigger)
+    return _add_batches(
+        plays,
+        paths,
+        "language double, plays bigint",
+        ["language"],
+        lambda batch: popularity(batch, members, songs, "language"),
+        lambda counts: counts,
+        trigger,
+    )
 
 
 def genre_share_by_gender(
     plays: DataFrame, members: DataFrame, songs: DataFrame, paths: StreamPaths, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keeps each genre's share of male and female plays (gender by prefix) up to date."""
-    rows = plays.select("msno", "song_id").join(_cohort_members(members, gender_prefix()), "msno")
-    rows = rows.join(_known_songs(songs, "genre_ids"), "song_id")
-    counts = rows.groupBy("cohort", "genre_ids").agg(F.count(F.lit(1)).alias("plays"))
-    return _start(counts, paths, lambda b: share_within(b, ["cohort"]), trigger)
+    cohorts = {"cohort": gender_prefix()}
+    return _add_batches(
+        plays,
+        paths,
+        "cohort string, genre_ids string, plays bigint",
+        ["cohort", "genre_ids"],
+        lambda batch: cohort_share(batch, members, songs, cohorts, "genre_ids"),
+        lambda counts: share_within(counts, ["cohort"]),
+        trigger,
+    )
 
 
 def listeners_by_gender(
