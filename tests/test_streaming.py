@@ -141,3 +141,24 @@ def test_title_words_survive_restart_and_replay(spark, sf_dir):
     running.title_word_counts(plays, members, songs, song_info, paths).awaitTermination()
     expected = duck_rows(duck_for(sf_dir), T.TITLE_WORD_COUNTS_SQL)
     assert_same_rows(spark_rows(running.read_result(spark, paths)), expected)
+
+
+def test_listener_sets_survive_restart_and_replay(spark, sf_dir):
+    files = land(spark, sf_dir, 4)
+    root = tempfile.mkdtemp(prefix="sets-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    members, songs = read_tables(spark, sf_dir, "members", "songs")
+    plays = stream_table(spark, landing, "plays", max_files_per_trigger=1)
+    diverse = running.StreamPaths(f"{root}/checkpoint-d", f"{root}/diverse")
+    listeners = running.StreamPaths(f"{root}/checkpoint-l", f"{root}/listeners")
+    drop(files[:2], landing, 0)
+    running.diverse_listeners(plays, members, songs, diverse).awaitTermination()
+    running.listeners_by_gender(plays, members, songs, listeners).awaitTermination()
+    forget_last_commit(diverse.checkpoint)
+    drop(files[2:], landing, 2)
+    running.diverse_listeners(plays, members, songs, diverse).awaitTermination()
+    running.listeners_by_gender(plays, members, songs, listeners).awaitTermination()
+    con = duck_for(sf_dir)
+    assert_same_rows(spark_rows(running.read_result(spark, diverse)), duck_rows(con, P.DIVERSE_LISTENERS_SQL))
+    assert_same_rows(spark_rows(running.read_result(spark, listeners)), duck_rows(con, P.LISTENERS_BY_GENDER_SQL))

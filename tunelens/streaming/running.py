@@ -1,17 +1,19 @@
 """Running listening aggregates over a stream of plays.
 
 Plays arrive as a stream (in ``logged_at`` order); ``members``, ``songs`` and ``song_info`` are
-static tables joined to every micro-batch. After each micro-batch the full current result is
-published as a new snapshot folder ``<result>/batch=<id>``; readers take the newest snapshot, and
-a batch replayed after a failure rewrites only its own folder, with the same content.
-
-- Additive counts (plays per language, plays per cohort and genre, title words) are computed per
-  micro-batch with the batch jobs, which pre-aggregate the plays before joining the dimension
-  tables and run with adaptive execution, and are added to the previous snapshot.
-- Distinct sets (listeners per cohort, genres per listener) live in Spark's checkpointed state
-  store and are published from the complete output mode.
-
-Either way a restart from the same checkpoint neither loses nor double counts a play.
+static tables. Every micro-batch is handled in ``foreachBatch`` with the same batch jobs as the
+stand-alone reports, so the plays are pre-aggregated before the dimension joins and adaptive
+execution handles each batch:
+
+- additive counts (plays per language, plays per cohort and genre, title words) are added to the
+  previous snapshot;
+- distinct sets (listeners per cohort, genres per listener) grow in a kept table to which each
+  batch adds only the rows not yet present.
+
+After each batch the full current result is published as a new snapshot folder
+``<result>/batch=<id>``; readers take the newest one. Progress lives in the checkpoint, and a batch
+replayed after a failure rewrites only its own folders with the same content, so a restart neither
+loses nor double counts a play.
 """
 
 from __future__ import annotations
@@ -23,9 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.functions.cohorts import Cohort, gender_exact, gender_prefix
-from tunelens.operators.listening import cohort_share, complete_labels, popularity, share_within
+from tunelens.functions.cohorts import gender_exact, gender_prefix
+from tunelens.operators.listening import (
+    cohort_keys,
+    cohort_share,
+    complete_labels,
+    listener_keys,
+    popularity,
+    share_within,
+)
 from tunelens.operators.titles import title_word_counts as batch_title_word_counts
+from tunelens.sources import kept
 from tunelens.sources.kept import batch_path
 
 
@@ -36,35 +46,10 @@ class StreamPaths:
     checkpoint: str
     result: str
 
-
-def _start(
-    counts: DataFrame,
-    paths: StreamPaths,
-    finish: Callable[[DataFrame], DataFrame],
-    trigger: dict | None,
-) -> StreamingQuery:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
-
-    # The result before any play has arrived, so readers always find a snapshot.
-    empty = counts.sparkSession.createDataFrame([], counts.schema)
-    finish(empty).write.mode("ignore").parquet(batch_path(paths.result, -1))
-
-    return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def _cohort_members(members: DataFrame, cohort: Cohort) -> DataFrame:
-    return members.where(cohort.expr.isNotNull()).select("msno", cohort.expr.alias("cohort"))
-
-
-def _known_songs(songs: DataFrame, *cols: str) -> DataFrame:
-    return songs.select("song_id", *cols)
+    @property
+    def sets(self) -> str:
+        """Kept table of distinct rows for jobs that count members of growing sets."""
+        return f"{self.result.rstrip('/')}_sets"
 
 
 def _add_batches(
@@ -133,24 +118,63 @@ def genre_share_by_gender(
     )
 
 
+def _keep_sets(
+    plays: DataFrame,
+    paths: StreamPaths,
+    schema: str,
+    keys: list[str],
+    batch_sets: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
+    trigger: dict | None,
+) -> StreamingQuery:
+    """A growing set of distinct ``keys`` rows kept across batches, published through ``finish``.
+
+    Each batch finds its distinct rows with a batch job (adaptive execution, plays collapsed to
+    distinct pairs before the joins), adds the ones not yet kept to the kept table
+    (``paths.sets``), and publishes ``finish`` of the whole kept set as its snapshot.
+    """
+    spark = plays.sparkSession
+    empty = spark.createDataFrame([], schema)
+    kept.create_kept(spark, paths.sets, empty.schema)
+    finish(empty).write.mode("ignore").parquet(batch_path(paths.result, -1))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        found = batch_sets(batch).select(*keys).distinct()
+        kept.append_new(spark, paths.sets, found, batch_id, keys)
+        finish(kept.read_kept(spark, paths.sets)).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
+
+    return (
+        plays.writeStream.foreachBatch(merge)
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def listeners_by_gender(
     plays: DataFrame, members: DataFrame, songs: DataFrame, paths: StreamPaths, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keeps the exact number of distinct male and female listeners up to date.
 
-    The state holds the set of (cohort, listener) pairs seen so far, so a listener seen again in a
+    The kept set holds the (cohort, listener) pairs seen so far, so a listener seen again in a
     later batch is not counted twice.
     """
     cohort = gender_prefix()
-    rows = plays.select("msno", "song_id").join(_cohort_members(members, cohort), "msno")
-    rows = rows.join(songs.select("song_id"), "song_id")
-    seen = rows.groupBy("cohort", "msno").agg(F.count(F.lit(1)).alias("plays"))
+    keys, keep = cohort_keys(cohort)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy("cohort").agg(F.count(F.lit(1)).alias("listeners"))
+    def finish(pairs: DataFrame) -> DataFrame:
+        counts = pairs.groupBy("cohort").agg(F.count(F.lit(1)).alias("listeners"))
         return complete_labels(counts, cohort, ["listeners"])
 
-    return _start(seen, paths, finish, trigger)
+    return _keep_sets(
+        plays,
+        paths,
+        "cohort string, msno string",
+        ["cohort", "msno"],
+        lambda batch: listener_keys(batch, members, songs, member_keys=keys, member_filter=keep),
+        finish,
+        trigger,
+    )
 
 
 def diverse_listeners(
@@ -163,20 +187,27 @@ def diverse_listeners(
 ) -> StreamingQuery:
     """Keeps the counts of male and female listeners (exact gender) above each genre threshold.
 
-    Each listener's set of distinct non-null genre strings is kept in the state store and only
-    grows, so a listener crosses a threshold once and never goes back.
+    Each listener's set of genre strings is kept and only grows, so a listener crosses a
+    threshold once and never goes back; null genres are kept but not counted.
     """
     cohort = gender_exact()
-    rows = plays.select("msno", "song_id").join(_cohort_members(members, cohort), "msno")
-    rows = rows.join(_known_songs(songs, "genre_ids"), "song_id")
-    sets = rows.groupBy("cohort", "msno").agg(F.collect_set("genre_ids").alias("genres"))
+    keys, keep = cohort_keys(cohort)
+    genre = {"genre_ids": F.col("genre_ids")}
 
-    def finish(batch: DataFrame) -> DataFrame:
-        n = F.size("genres")
-        counts = batch.groupBy("cohort").agg(*[F.count_if(n > t).alias(f"over_{t}") for t in thresholds])
+    def finish(sets: DataFrame) -> DataFrame:
+        per_listener = sets.groupBy("cohort", "msno").agg(F.count("genre_ids").alias("n"))
+        counts = per_listener.groupBy("cohort").agg(*[F.count_if(F.col("n") > t).alias(f"over_{t}") for t in thresholds])
         return complete_labels(counts, cohort, [f"over_{t}" for t in thresholds])
 
-    return _start(sets, paths, finish, trigger)
+    return _keep_sets(
+        plays,
+        paths,
+        "cohort string, msno string, genre_ids string",
+        ["cohort", "msno", "genre_ids"],
+        lambda batch: listener_keys(batch, members, songs, member_keys=keys, member_filter=keep, song_keys=genre),
+        finish,
+        trigger,
+    )
 
 
 WORD_COUNT_SCHEMA = "cohort string, word string, occurrences bigint"
