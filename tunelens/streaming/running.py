@@ -139,8 +139,11 @@ def _keep_sets(
     finish(empty).write.mode("ignore").parquet(batch_path(paths.result, -1))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        found = batch_sets(batch).select(*keys).distinct()
-        kept.append_new(spark, paths.sets, found, batch_id, keys)
+        found = batch_sets(batch).select(*keys).distinct().persist()
+        try:
+            kept.append_new(spark, paths.sets, found, batch_id, keys)
+        finally:
+            found.unpersist()
         finish(kept.read_kept(spark, paths.sets)).write.mode("overwrite").parquet(batch_path(paths.result, batch_id))
 
     return (
