@@ -55,3 +55,12 @@ def test_select_fields_and_views(spark):
     got = spark.sql("SELECT songid, songtitle FROM picked_titles ORDER BY songid").collect()
     assert [tuple(r) for r in got] == [("S1", "Home"), ("S2", None)]
     assert T.delimited_table(lines, SONG_TITLES).schema == SONG_TITLES
+
+
+def test_runs_write_under_the_session_checkpoint_folder(spark):
+    from tunelens.sources.tables import run_folder, storage_root
+
+    root = storage_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/")
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(f"{root}/job/") and second.startswith(f"{root}/job/") and first != second
