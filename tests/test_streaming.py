@@ -162,3 +162,14 @@ def test_listener_sets_survive_restart_and_replay(spark, sf_dir):
     con = duck_for(sf_dir)
     assert_same_rows(spark_rows(running.read_result(spark, diverse)), duck_rows(con, P.DIVERSE_LISTENERS_SQL))
     assert_same_rows(spark_rows(running.read_result(spark, listeners)), duck_rows(con, P.LISTENERS_BY_GENDER_SQL))
+
+
+def test_listens_table_reads_empty_before_any_play(spark, sf_dir):
+    from tunelens.streaming.listens import append_listens, read_listens_table
+
+    root = tempfile.mkdtemp(prefix="empty-listens-")
+    os.makedirs(f"{root}/landing")
+    members, songs = read_tables(spark, sf_dir, "members", "songs")
+    plays = stream_table(spark, f"{root}/landing", "plays")
+    append_listens(plays, members, songs, f"{root}/listens", f"{root}/checkpoint").awaitTermination()
+    assert read_listens_table(spark, f"{root}/listens").count() == 0

@@ -37,9 +37,15 @@ def append_listens(
     )
 
 
+STREAMED_LISTENS_SCHEMA = (
+    "msno string, bd int, gender string, song_id string, target int, genre_ids string, language double, "
+    "played_at timestamp, logged_at timestamp"
+)
+
+
 def read_listens_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of a streamed listens table."""
-    return spark.read.parquet(table_path)
+    """The committed rows of a streamed listens table (empty, not an error, before the first batch)."""
+    return spark.read.schema(STREAMED_LISTENS_SCHEMA).parquet(table_path)
 
 
 def create_event_table(spark: SparkSession, path: str) -> None:
