@@ -72,3 +72,14 @@ def test_hot_keys_for_several_columns(spark):
     hot = skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5, min_rows=0)
     assert hot == {"msno": ["u0"], "song_id": ["hot"]}
     assert skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5) == {"msno": [], "song_id": []}
+
+
+def test_split_semi_join_matches_plain_semi_join(spark):
+    large = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [("k1", 1), ("k9", 2), (None, 3)], "key string, a int"
+    )
+    other = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), (None, "w")], "key string, b string")
+    plain = rows(large.join(other.select("key"), "key", "left_semi"))
+    assert rows(skew.split_semi_join(large, other, "key", ["hot"])) == plain
+    assert rows(skew.split_semi_join(large, other, "key", ["hot", "k9"])) == plain
+    assert rows(skew.split_semi_join(large, other, "key", [])) == plain

@@ -129,3 +129,19 @@ def split_join(
         copies = hot_other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
         spread = salted.join(copies, [key, "_salt"]).drop("_salt")
     return cold.unionByName(spread)
+
+
+def split_semi_join(large: DataFrame, other: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """Rows of ``large`` whose ``key`` occurs in ``other`` (a left semi-join) that spreads hot keys.
+
+    The hot keys present in ``other`` are at most ``len(hot)`` distinct values, so they are
+    broadcast and the hot rows of ``large`` are filtered where they are; other keys use the usual
+    shuffled semi-join.
+    """
+    keys = other.select(key)
+    if not hot:
+        return large.join(keys, key, "left_semi")
+    is_hot = F.col(key).isin(list(hot))
+    cold = large.where(~is_hot).join(keys.where(~is_hot), key, "left_semi")
+    present = keys.where(is_hot).distinct()
+    return cold.unionByName(large.where(is_hot).join(F.broadcast(present), key, "left_semi"))
