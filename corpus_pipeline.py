@@ -19,6 +19,8 @@ from tunelens.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, group_near_duplica
 
 #: Column that carries an operator's result within a stage.
 RESULT = "_result"
+#: Column that tells documents apart by id and text.
+MARK = "_mark"
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +29,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates, once."""
-    grouped = group_near_duplicates(docs, into=RESULT, shingle_words=SHINGLE_WORDS, max_distance=MAX_DISTANCE)
-    first = grouped.where(F.col("doc_id").eqNullSafe(F.col(f"{RESULT}.component_id")))
-    return first.withColumn(RESULT, F.col(f"{RESULT}.centre")).dropDuplicates([RESULT]).select(docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates, once.
+
+    The groups are found without carrying the texts along; only the final selection moves them.
+    """
+    marked = docs.withColumn(MARK, F.xxhash64("doc_id", "text"))
+    grouped = group_near_duplicates(
+        marked, into=RESULT, columns=["doc_id", MARK], shingle_words=SHINGLE_WORDS, max_distance=MAX_DISTANCE
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", MARK)).alias("first")
+    chosen = saved(grouped.groupBy(f"{RESULT}.centre").agg(first).select(f"first.{MARK}"), "chosen")
+    return marked.join(chosen, MARK, "left_semi").dropDuplicates([MARK]).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
