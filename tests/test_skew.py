@@ -18,8 +18,7 @@ def test_hot_keys_finds_the_heavy_key(spark):
     # Made-up plays: one song holds half of them.
     data = [("hot", i) for i in range(3000)] + [(f"s{i}", i) for i in range(3000)]
     df = spark.createDataFrame(data, "song_id string, n int")
-    assert skew.hot_keys(df, "song_id", fraction=0.5, min_rows=0) == ["hot"]
-    assert skew.hot_keys(df, "song_id", fraction=0.5) == []
+    assert skew.hot_keys(df, "song_id", fraction=0.5) == ["hot"]
 
 
 def test_split_join_matches_plain_join_both_ways(spark):
@@ -28,9 +27,9 @@ def test_split_join_matches_plain_join_both_ways(spark):
     )
     other = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), (None, "w")], "key string, b string")
     plain = rows(large.join(other, "key"))
-    assert rows(skew.split_join(large, other, "key", ["hot"])) == plain
-    assert rows(skew.split_join(large, other, "key", ["hot"], buckets=7, max_broadcast_rows=0)) == plain
-    assert rows(skew.split_join(large, other, "key", [])) == plain
+    assert rows(skew.split_join(large, other, "key", ["hot"], ["a"])) == plain
+    assert rows(skew.split_join(large, other, "key", ["hot"], ["a"], buckets=7)) == plain
+    assert rows(skew.split_join(large, other, "key", [], ["a"])) == plain
 
 
 def test_listens_with_forced_hot_keys_match_sql(spark, sf_dir):
@@ -41,14 +40,14 @@ def test_listens_with_forced_hot_keys_match_sql(spark, sf_dir):
     from tunelens.sources.tables import read_tables
 
     plays, members, songs = read_tables(spark, sf_dir, "plays", "members", "songs")
-    hot_songs = skew.hot_keys(plays, "song_id", fraction=1.0, min_rows=0)
-    hot_listeners = skew.hot_keys(plays, "msno", share=0.01, fraction=1.0, min_rows=0)
+    hot_songs = skew.hot_keys(plays, "song_id", fraction=1.0)
+    hot_listeners = skew.hot_keys(plays, "msno", share=0.01, fraction=1.0)
     assert hot_songs and hot_listeners
     got = L.listens(plays, members, songs, hot_listeners=hot_listeners, hot_songs=hot_songs)
     assert_same_rows(spark_rows(got), duck_rows(duck_for(sf_dir), P.LISTENS_SQL))
 
 
-def test_title_locations_with_forced_hot_titles_match_sql(spark, sf_dir, monkeypatch):
+def test_title_locations_with_forced_hot_titles_match_sql(spark, sf_dir):
     from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
     from tunelens.operators import catalog as C
@@ -56,30 +55,35 @@ def test_title_locations_with_forced_hot_titles_match_sql(spark, sf_dir, monkeyp
 
     titles, genres, audio = P.title_table(spark, sf_dir), P.genre_table(spark, sf_dir), P.audio_table(spark, sf_dir)
     keyed = C.title_genres(titles, genres).withColumn("_key", C.lower_text("songtitle"))
-    hot = skew.hot_keys(keyed, "_key", share=0.005, fraction=1.0, min_rows=0)
+    hot = skew.hot_keys(keyed, "_key", share=0.005, fraction=1.0)
     assert hot
     expected = duck_rows(duck_for(sf_dir), P.TITLE_GENRE_LOCATIONS_SQL)
-    for limit in (0, 10**6):
-        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
-        got = C.title_genre_locations(titles, genres, audio, hot_titles=hot)
-        assert_same_rows(spark_rows(got), expected)
+    got = C.title_genre_locations(titles, genres, audio, hot_titles=hot)
+    assert_same_rows(spark_rows(got), expected)
 
 
 def test_hot_keys_for_several_columns(spark):
     # Made-up plays: one song holds half of them, one listener a third.
     data = [(f"u{i % 3 if i % 3 else 0}" if i % 3 == 0 else f"u{i}", "hot" if i % 2 == 0 else f"s{i}") for i in range(6000)]
     df = spark.createDataFrame(data, "msno string, song_id string")
-    hot = skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5, min_rows=0)
+    hot = skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5)
     assert hot == {"msno": ["u0"], "song_id": ["hot"]}
-    assert skew.hot_keys_for(df, ["msno", "song_id"], fraction=0.5) == {"msno": [], "song_id": []}
 
 
-def test_split_semi_join_matches_plain_semi_join(spark):
-    large = spark.createDataFrame(
-        [("hot", i) for i in range(300)] + [("k1", 1), ("k9", 2), (None, 3)], "key string, a int"
-    )
-    other = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("k1", "z"), (None, "w")], "key string, b string")
-    plain = rows(large.join(other.select("key"), "key", "left_semi"))
-    assert rows(skew.split_semi_join(large, other, "key", ["hot"])) == plain
-    assert rows(skew.split_semi_join(large, other, "key", ["hot", "k9"])) == plain
-    assert rows(skew.split_semi_join(large, other, "key", [])) == plain
+def test_hot_keys_leave_one_scan_of_plays_and_spread_their_rows(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tunelens.operators import listening as L
+    from tunelens.sources.tables import read_tables
+
+    plays, members, songs, info = read_tables(spark, sf_dir, "plays", "members", "songs", "song_info")
+    hot = skew.hot_keys_for(plays, ["msno", "song_id"], fraction=1.0)
+    keys = {"hot_listeners": hot["msno"], "hot_songs": hot["song_id"]}
+    assert all(keys.values())
+    for joined in (L.listens(plays, members, songs, **keys), L.titled_listens(plays, members, songs, info, **keys)):
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("played_at") and len(plays.inputFiles()) == 1
+        scans = joined._jdf.queryExecution().executedPlan().toString().count("plays.parquet")
+        assert scans == 1
+    song = plays.where(F.col("song_id") == hot["song_id"][0]).select("*", *L._spread(plays, ["any"]))
+    assert song.select(F.pmod(L.SPREAD, F.lit(skew.SALT_BUCKETS))).distinct().count() > skew.SALT_BUCKETS // 2

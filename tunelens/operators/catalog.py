@@ -201,9 +201,9 @@ def title_genre_locations(
     of the title rows (``hot_titles``, else found from a sample of ``titles``) are spread over
     many tasks, though the output itself stays that large.
     """
-    keyed = title_genres(titles, genres).withColumn("_key", lower_text("songtitle"))
+    keyed = titles.join(genres, "songid").withColumn("_key", lower_text("songtitle"))
     located = places.where(F.col("title").isNotNull()).select(
         lower_text("title").alias("_key"), "location"
     )
     hot = common_titles(titles) if hot_titles is None else list(hot_titles)
-    return split_join(keyed, located, "_key", hot).select("songtitle", "songgenre", "artistname", "location")
+    return split_join(keyed, located, "_key", hot, ["songid", "songgenre", "artistname"]).select("songtitle", "songgenre", "artistname", "location")

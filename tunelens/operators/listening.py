@@ -38,6 +38,16 @@ MEASURES = ("plays", "repeats", "age_sum", "age_rows")
 Keys = Mapping[str, Column] | None
 
 
+#: Column that tells the plays of one hot listener or song apart.
+SPREAD = "_spread"
+
+
+def _spread(plays: DataFrame, *hot: Sequence[str]) -> list[Column]:
+    """The ``SPREAD`` column, computed at the scan, if any key is hot."""
+    times = [c for c in ("played_at", "logged_at") if c in plays.columns]
+    return [F.xxhash64("msno", "song_id", *times).alias(SPREAD)] if any(hot) else []
+
+
 def listens(
     plays: DataFrame,
     members: DataFrame,
@@ -52,11 +62,11 @@ def listens(
     language from songs; then any extra ``play_columns`` (such as played_at). Listeners and songs
     named in ``hot_listeners`` / ``hot_songs`` (see ``skew.hot_keys``) are spread over many tasks.
     """
-    p = plays.select("msno", "song_id", "target", *play_columns)
+    p = plays.select("msno", "song_id", "target", *play_columns, *_spread(plays, hot_listeners, hot_songs))
     m = members.select("msno", "bd", "gender")
     s = songs.select("song_id", "genre_ids", "language")
-    with_members = split_join(p, m, "msno", hot_listeners)
-    return split_join(with_members, s, "song_id", hot_songs).select(*LISTENS_COLUMNS, *play_columns)
+    with_members = split_join(p, m, "msno", hot_listeners, [SPREAD])
+    return split_join(with_members, s, "song_id", hot_songs, [SPREAD]).select(*LISTENS_COLUMNS, *play_columns)
 
 
 def titled_listens(
@@ -72,10 +82,10 @@ def titled_listens(
     ``songs`` adds no column but still filters and multiplies: a play of a song that has a title
     but no songs row drops out, and a song listed twice doubles its plays.
     """
-    p = plays.select("msno", "song_id")
-    titled = split_join(p, song_info.select("song_id", "name"), "song_id", hot_songs)
-    titled = split_join(titled, songs.select("song_id"), "song_id", hot_songs)
-    return split_join(titled, members.select("msno", "bd", "gender"), "msno", hot_listeners).select(
+    p = plays.select("msno", "song_id", *_spread(plays, hot_listeners, hot_songs))
+    titled = split_join(p, song_info.select("song_id", "name"), "song_id", hot_songs, [SPREAD])
+    titled = split_join(titled, songs.select("song_id"), "song_id", hot_songs, [SPREAD])
+    return split_join(titled, members.select("msno", "bd", "gender"), "msno", hot_listeners, [SPREAD]).select(
         "name", "bd", "gender"
     )
 

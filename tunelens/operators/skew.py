@@ -2,33 +2,24 @@
 
 A hash or sort-merge join sends every row of a key to one task, so a song that holds a third of
 all plays would make one task do a third of the work. ``hot_keys`` finds such keys from a small
-sample (there can be at most ``1 / share`` of them), and ``split_join`` joins the other keys as
-usual while it spreads the hot ones:
-
-- when the other side's rows for the hot keys are few (checked by counting them), those rows are
-  broadcast and the hot rows of the large side are joined where they are, with no shuffle;
-- otherwise the large side's hot rows get a salt (a hash of the row, modulo ``buckets``) and the
-  other side's hot rows are repeated once per salt value, so each hot key is split over
-  ``buckets`` tasks. This also splits a key that is hot on both sides (a product join).
-
-Adaptive execution's skew-join handling remains on top of this for keys below the threshold.
+sample (there can be at most ``1 / share`` of them). ``split_join`` is one equi-join on the key and a
+salt: ordinary keys have salt 0, the rows of a hot key are dealt over ``buckets`` salts, and the
+other side's rows for hot keys are repeated once per salt. Both inputs are read once, and the plan is
+the same at every size. Adaptive execution may still replace the join by a broadcast of a side that
+turns out small, and splits keys below the threshold if their partition grows too large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot when it holds at least this share of the sampled rows.
 HOT_SHARE = 0.02
 # Fraction of rows sampled to find hot keys.
 SAMPLE_FRACTION = 0.01
-# Below this many rows (estimated from the sample) even a key holding every row fits one task.
-MIN_ROWS = 5_000_000
-# Largest number of other-side rows for the hot keys that is broadcast.
-MAX_BROADCAST_ROWS = 200_000
 # Tasks each hot key is spread over when it is salted.
 SALT_BUCKETS = 64
 
@@ -38,16 +29,13 @@ def hot_keys(
     key: str,
     share: float = HOT_SHARE,
     fraction: float = SAMPLE_FRACTION,
-    min_rows: int = MIN_ROWS,
     seed: int = 11,
 ) -> list:
     """Non-null keys holding at least ``share`` of the rows, estimated from a Bernoulli sample.
 
     One job counts the sampled keys: the largest counts and their total come from the same
     aggregation (its shuffle is reused), so the input is scanned once. At most ``1 / share`` keys
-    can qualify, so the list that reaches the driver is bounded whatever the data size. When the
-    input is estimated below ``min_rows`` rows, no key is too large for one task and the list is
-    empty.
+    can qualify, so the list that reaches the driver is bounded whatever the data size.
     """
     limit = int(1 / share) + 1
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
@@ -58,9 +46,7 @@ def hot_keys(
     )
     rows = top.unionByName(total).collect()
     n = next((r["n"] for r in rows if r["_total"]), None) or 0
-    if n == 0 or n / fraction < min_rows:
-        return []
-    return [r[key] for r in rows if not r["_total"] and r["n"] >= share * n]
+    return [r[key] for r in rows if not r["_total"] and n and r["n"] >= share * n]
 
 
 def hot_keys_for(
@@ -68,7 +54,6 @@ def hot_keys_for(
     keys: Sequence[str],
     share: float = HOT_SHARE,
     fraction: float = SAMPLE_FRACTION,
-    min_rows: int = MIN_ROWS,
     seed: int = 11,
 ) -> dict[str, list]:
     """``hot_keys`` for several string columns from one sample, one scan and one shuffle.
@@ -95,53 +80,29 @@ def hot_keys_for(
     n_of = {r["_key"]: r["n"] for r in collected if r["_total"]}
     for r in collected:
         n = n_of.get(r["_key"], 0)
-        if not r["_total"] and n and n / fraction >= min_rows and r["n"] >= share * n:
+        if not r["_total"] and n and r["n"] >= share * n:
             hot[r["_key"]].append(r["_value"])
     return hot
 
 
-def _salt(cols: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
 def split_join(
     large: DataFrame,
     other: DataFrame,
     key: str,
     hot: Sequence,
+    spread_by: Sequence[str],
     buckets: int = SALT_BUCKETS,
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Inner equi-join of ``large`` and ``other`` on ``key`` that spreads the ``hot`` keys.
 
-    Output columns are those of ``large.join(other, key)``; rows are the same multiset.
+    The salt is a hash of the columns ``spread_by`` of ``large``, so a repeated task deals its rows the
+    same way; they should differ between the rows of a key. Output columns are those of
+    ``large.join(other, key)``; rows are the same multiset.
     """
     if not hot:
         return large.join(other, key)
     is_hot = F.col(key).isin(list(hot))
-    cold = large.where(~is_hot).join(other.where(~is_hot), key)
-    hot_other = other.where(is_hot)
-    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if hot_other.count() <= limit:
-        spread = large.where(is_hot).join(F.broadcast(hot_other), key)
-    else:
-        salted = large.where(is_hot).withColumn("_salt", _salt(large.columns, buckets))
-        copies = hot_other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        spread = salted.join(copies, [key, "_salt"]).drop("_salt")
-    return cold.unionByName(spread)
-
-
-def split_semi_join(large: DataFrame, other: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """Rows of ``large`` whose ``key`` occurs in ``other`` (a left semi-join) that spreads hot keys.
-
-    The hot keys present in ``other`` are at most ``len(hot)`` distinct values, so they are
-    broadcast and the hot rows of ``large`` are filtered where they are; other keys use the usual
-    shuffled semi-join.
-    """
-    keys = other.select(key)
-    if not hot:
-        return large.join(keys, key, "left_semi")
-    is_hot = F.col(key).isin(list(hot))
-    cold = large.where(~is_hot).join(keys.where(~is_hot), key, "left_semi")
-    present = keys.where(is_hot).distinct()
-    return cold.unionByName(large.where(is_hot).join(F.broadcast(present), key, "left_semi"))
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int")).otherwise(0)
+    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    copies = other.withColumn("_salt", F.explode(salts))
+    return large.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")

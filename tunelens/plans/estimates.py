@@ -2,8 +2,8 @@
 
 Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): each task keeps a
 fixed-size sketch per group and only sketches are shuffled, so memory does not grow with the
-number of listeners or songs. Listeners and songs that hold a large share of the plays are
-spread over many tasks in the joins that feed the sketches (``tunelens.operators.skew``).
+number of listeners or songs. Plays collapse to distinct listener-song pairs before any join, so a
+listener or song with a large share of the plays is no burden there.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tunelens.functions.cohorts import gender_prefix
 from tunelens.operators import listening as L
 from tunelens.operators.ranking import sort_by_metric
-from tunelens.operators.skew import hot_keys_for, split_join, split_semi_join
 from tunelens.sources.tables import read_tables
 
 # Relative standard deviation of the sketches; 0.01 keeps the error well inside 5%.
@@ -27,11 +26,10 @@ def approx_listeners_by_gender(spark: SparkSession, tables_dir: str) -> DataFram
     """Estimated distinct male and female listeners (gender by prefix); always both rows."""
     plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
     cohort = gender_prefix()
-    hot = hot_keys_for(plays, ["msno", "song_id"])
-    heard = split_semi_join(plays.select("msno", "song_id"), songs, "song_id", hot["song_id"])
+    heard = plays.select("msno", "song_id").distinct().join(songs.select("song_id"), "song_id", "left_semi")
     m = members.where(cohort.expr.isNotNull()).select("msno", cohort.expr.alias("cohort"))
     counts = (
-        split_join(heard, m, "msno", hot["msno"])
+        heard.join(m, "msno")
         .groupBy("cohort")
         .agg(F.approx_count_distinct("msno", SKETCH_RSD).alias("listeners"))
     )
@@ -41,10 +39,9 @@ def approx_listeners_by_gender(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_distinct_songs_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct songs played per song language (null a group of its own)."""
     plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
-    hot = hot_keys_for(plays, ["msno", "song_id"])
-    heard = split_semi_join(plays.select("msno", "song_id"), members, "msno", hot["msno"])
+    heard = plays.select("msno", "song_id").distinct().join(members.select("msno"), "msno", "left_semi")
     return (
-        split_join(heard, songs.select("song_id", "language"), "song_id", hot["song_id"])
+        heard.join(songs.select("song_id", "language"), "song_id")
         .groupBy("language")
         .agg(F.approx_count_distinct("song_id", SKETCH_RSD).alias("songs"))
     )

@@ -12,7 +12,7 @@ never emits the hours still open when the input ends and it drops late rows with
 them; both are needed here. The state between batches is small (the hours inside the lateness
 window, per genre) and is kept as parquet snapshots under the job folder:
 
-- ``progress/batch=N``:               newest play time after batch N;
+- ``progress/batch=N``:               newest play time after batch N, in microseconds since 1970;
 - ``hours/batch=N/state=open|closed``: hours still open after batch N, and hours batch N closed;
 - ``late/batch=N``:                    rows of batch N dropped as too late.
 
@@ -33,11 +33,12 @@ from tunelens.sources.kept import batch_path
 
 COUNT_SCHEMA = "hour_start timestamp, genre_ids string, plays bigint"
 HOURS_SCHEMA = f"{COUNT_SCHEMA}, state string"
-PROGRESS_SCHEMA = "max_played_at timestamp"
+PROGRESS_SCHEMA = "max_micros bigint"
 LATE_SCHEMA = (
     "msno string, song_id string, genre_ids string, hour_start timestamp, played_at timestamp, logged_at timestamp"
 )
 OPEN, CLOSED = "open", "closed"
+HOUR_MICROS = 3_600_000_000
 
 
 def create_hourly_state(spark: SparkSession, root: str) -> None:
@@ -52,11 +53,11 @@ def create_hourly_state(spark: SparkSession, root: str) -> None:
     )
 
 
-def _last_progress(spark: SparkSession, root: str, before: int) -> tuple[int, dt.datetime | None]:
+def _last_progress(spark: SparkSession, root: str, before: int) -> tuple[int, int | None]:
     """The newest batch before ``before`` and the newest play time it had seen (one small job)."""
     progress = spark.read.schema(f"{PROGRESS_SCHEMA}, batch int").parquet(f"{root}/progress")
     last = progress.where(F.col("batch") < before).orderBy(F.desc("batch")).limit(1).collect()
-    return (int(last[0]["batch"]), last[0]["max_played_at"]) if last else (-1, None)
+    return (int(last[0]["batch"]), last[0]["max_micros"]) if last else (-1, None)
 
 
 def _open_hours(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -77,30 +78,29 @@ def count_hours(
     spark = plays.sparkSession
     m = members.select("msno")
     s = songs.select("song_id", "genre_ids")
-    allowed = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    allowed = lateness // dt.timedelta(microseconds=1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
-        prev, seen = _last_progress(spark, root, batch_id)
         timed = batch.where(F.col("played_at").isNotNull())
         rows = (
             timed.select("msno", "song_id", "played_at", "logged_at")
             .join(m, "msno")
             .join(s, "song_id")
             .withColumn("hour_start", utc_hour_start("played_at"))
-        )
-        too_late = (F.col("played_at") < F.lit(seen) - allowed) if seen is not None else F.lit(False)
+        ).persist()
+        try:
+            count_batch(timed, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def count_batch(timed: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        prev, seen = _last_progress(spark, root, batch_id)
+        too_late = (F.unix_micros("played_at") < seen - allowed) if seen is not None else F.lit(False)
         rows.where(too_late).select("msno", "song_id", "genre_ids", "hour_start", "played_at", "logged_at").write.mode(
             "overwrite"
         ).parquet(batch_path(f"{root}/late", batch_id))
 
-        newest = timed.agg(F.max("played_at")).first()[0]
+        newest = timed.agg(F.max(F.unix_micros("played_at"))).first()[0]
         if seen is not None and (newest is None or seen > newest):
             newest = seen
         fresh = rows.where(~too_late).groupBy("hour_start", "genre_ids").agg(F.count(F.lit(1)).alias("plays"))
@@ -111,7 +111,7 @@ def count_hours(
             .agg(F.sum("plays").alias("plays"))
         )
         if newest is not None:
-            closes = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")) <= (F.lit(newest) - allowed)
+            closes = F.unix_micros("hour_start") + HOUR_MICROS <= newest - allowed
         else:
             closes = F.lit(False)
         current.withColumn("state", F.when(closes, F.lit(CLOSED)).otherwise(F.lit(OPEN))).write.mode(
