@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunelens.llm.corpus import ROW, corpus_table, row_of, saved, unpack, words
 
@@ -113,10 +114,10 @@ def mix_sources(
     ordered = walks.repartition("walk").sortWithinPartitions(
         "walk", F.desc(F.floor(F.log2(F.col("size") + 1))), "draw", "size"
     )
-    names = ("size long", "source_size long", "target double", "copies int")
-    schema = f"{ROW} {sized.schema[ROW].dataType.simpleString()}, {', '.join(names)}"
-    chosen = ordered.mapInArrow(_choose, schema)
-    return unpack(chosen, into, F.struct(*[n.split()[0] for n in names]))
+    schema = StructType([sized.schema[ROW]])
+    for name, kind in {"size": "long", "source_size": "long", "target": "double", "copies": "integer"}.items():
+        schema = schema.add(name, kind)
+    return unpack(ordered.mapInArrow(_choose, schema), into, F.struct(*schema.names[1:]))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

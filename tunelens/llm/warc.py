@@ -30,7 +30,7 @@ _SCHEMA = pa.schema(
         ("content", pa.string()),
     ]
 )
-_NOT_SHOWN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+_NOT_SHOWN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|title|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|aside|br|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
