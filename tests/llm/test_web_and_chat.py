@@ -112,6 +112,7 @@ def test_chat_windows_round_trip(spark, budget, history):
     table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     windows = format_conversations(table, budget, history)
     found = keyed(read_windows(windows), "conv_id")
+    assert found == keyed(read_windows(windows, in_order=True), "conv_id")
     assert {k: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for k, r in found.items()} == expected
     for w in windows.collect():
         turns = w.text.count("<|start|>")

@@ -152,9 +152,12 @@ def format_conversations(
     return ordered.mapInArrow(windows, WINDOWS)
 
 
-def read_windows(windows: DataFrame) -> DataFrame:
+def read_windows(windows: DataFrame, in_order: bool = False) -> DataFrame:
     """Reads conversations back from their windows and sums them up, one row each.
 
+    ``in_order`` says that ``windows`` comes straight from ``format_conversations``, where every
+    conversation lies whole and in order in one partition; it need not be shuffled again then.
+
     ``turns_sha256`` digests role, line feed, text, line feed of every turn; ``loss_chars`` and
     ``loss_sha256`` describe the unescaped text under the loss masks; ``formatted_chars`` counts the
     windows' characters.
@@ -185,6 +188,6 @@ def read_windows(windows: DataFrame) -> DataFrame:
         hashes = [(n, pa.string()) for n in ("turns_sha256", "loss_sha256")]
         yield from _batches(run(), pa.schema([("conv_id", pa.int64()), *numbers, *hashes]))
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
+    ordered = windows if in_order else windows.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     schema = "conv_id long, n_turns long, loss_chars long, formatted_chars long, turns_sha256 string, loss_sha256 string"
     return ordered.select("conv_id", "window", "text", "n_repeated", "loss").mapInArrow(digests, schema)
