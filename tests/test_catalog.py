@@ -182,11 +182,14 @@ def test_kept_merge_is_the_same_with_and_without_broadcast(spark, tmp_path):
     lines = spark.createDataFrame([("s1,a",), ("s2,b",), ("s1,a,1999",), ("s3,",), ("s4,",)], "value string")
     more = spark.createDataFrame([("s2,b",), ("s5,e",), ("s4,",)], "value string")
     results = []
-    for limit in (0, 10):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    for limit in ("-1", usual):
+        spark.conf.set(threshold, limit)
         path = str(tmp_path / f"kept{limit}")
         P.create_pair_table(spark, path)
-        first = kept.append_new(spark, path, C.distinct_pairs(lines), 0, ["songid", "songtitle"], max_broadcast_rows=limit)
-        second = kept.append_new(spark, path, C.distinct_pairs(more), 1, ["songid", "songtitle"], max_broadcast_rows=limit)
+        first = kept.append_new(spark, path, C.distinct_pairs(lines), 0, ["songid", "songtitle"])
+        second = kept.append_new(spark, path, C.distinct_pairs(more), 1, ["songid", "songtitle"])
         assert first.count() == 2 and second.count() == 1
         results.append(sorted(tuple(r) for r in kept.read_kept(spark, path).collect()))
     assert results[0] == results[1] == [("s1", "a"), ("s2", "b"), ("s5", "e")]

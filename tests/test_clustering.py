@@ -11,6 +11,7 @@ from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
 from tunelens.operators import clustering as K
 from tunelens.plans import clustering as P
+from tunelens.sources.tables import read_table
 
 
 @pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
@@ -72,3 +73,10 @@ def test_k_sweep_cost_matches_brute_force(spark, sf_dir):
     cost = sum(float(((points[t] - centres[c]) ** 2).sum()) for t, _, c in assignments.collect())
     sweep = {r[0]: r[2] for r in P.kmeans_k_sweep(spark, sf_dir, ks=range(4, 5)).collect()}
     assert abs(sweep[4] - cost) <= 1e-6 * cost
+
+
+def test_unfinished_clustering_is_an_error(spark, sf_dir):
+    tracks = read_table(spark, sf_dir, "audio_features")
+    vectors = K.assemble_features(K.complete_rows(tracks), K.index_label(tracks))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        K.fit_clusters(vectors, max_iter=2)

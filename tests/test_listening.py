@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
+from tunelens.plans import events
 from tunelens.plans import listening as P
 
 # (report, its statement in plain SQL, whether the row order is part of the result)
@@ -38,6 +39,9 @@ CASES = [
     (P.daily_active_listeners_by_gender, P.DAILY_ACTIVE_LISTENERS_BY_GENDER_SQL, False),
     (P.source_tab_share_by_gender, P.SOURCE_TAB_SHARE_BY_GENDER_SQL, True),
     (P.artist_popularity, P.ARTIST_POPULARITY_SQL, True),
+    (P.artist_reach_by_gender, P.ARTIST_REACH_BY_GENDER_SQL, False),
+    (P.listener_genre_affinity, P.LISTENER_GENRE_AFFINITY_SQL, False),
+    (events.listening_sessions, events.LISTENING_SESSIONS_SQL, False),
 ]
 
 

@@ -63,3 +63,12 @@ def test_report_sections_match_sql(spark, request, tables):
             c, item, v = shape(row)
             want.append((c, None if item is None else str(item), None if v is None else float(v)))
         assert_same_rows(norm_rows(got), norm_rows(want))
+
+
+def test_printed_report_shows_every_row(spark, capfd):
+    from tunelens.plans.report import print_report
+
+    rows = [("words", None, f"item{i:03}", float(i)) for i in range(150)]
+    print_report(spark.createDataFrame(rows, "section string, cohort string, item string, value double"))
+    printed = capfd.readouterr().out
+    assert all(f"item{i:03}" in printed for i in range(150))

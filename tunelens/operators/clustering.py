@@ -90,10 +90,13 @@ def fit_clusters(vectors: DataFrame, k: int = 4, seed: int = 42, max_iter: int =
     """Euclidean k-means run to a fixed point (tolerance 0), clusters numbered by sorted centres.
 
     A seed alone does not fix the numbering (it changes with partitioning), so ids 0..k-1 are given
-    to the centres in ascending lexicographic order of their coordinates.
+    to the centres in ascending lexicographic order of their coordinates. A fit that is still moving
+    after ``max_iter`` passes is an error.
     """
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="prediction")
     model = kmeans.fit(vectors)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means did not converge within {max_iter} passes")
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     ranked = sorted(range(len(centres)), key=lambda i: centres[i])
     order = [0] * len(centres)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The columns that identify a listening event; re-sent copies differ only in logged_at.
@@ -24,3 +24,37 @@ def distinct_play_events(plays: DataFrame) -> DataFrame:
     are the same event. Partial aggregation collapses repeats inside each task before the shuffle.
     """
     return plays.groupBy(*EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
+
+
+def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
+    """Sessions of each listener: ``(msno, session_start, session_end, plays, songs)``.
+
+    A gap of more than ``minutes`` ends a session. Sessions are first found within each day, so no task
+    has to order all events of a busy listener; the days' sessions, few per listener, are then joined up.
+    """
+    events = distinct_play_events(plays).where("played_at is not null")
+    pause = F.expr(f"interval {minutes} minutes")
+
+    def start(at: str, before: str, by: Window) -> Column:
+        last = F.lag(before).over(by)
+        return F.when(last.isNull() | (F.col(at) > last + pause), F.col(at))
+
+    day = Window.partitionBy("msno", F.floor(F.unix_micros("played_at") / 86_400_000_000)).orderBy("played_at")
+    parts = events.withColumn("begun", start("played_at", "played_at", day))
+    parts = parts.withColumn("part", F.last("begun", ignorenulls=True).over(day))
+    heard = parts.groupBy("msno", "part", "song_id").agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
+    whole = Window.partitionBy("msno").orderBy("part")
+    joined = heard.groupBy("msno", "part").agg(F.max("until").alias("until"))
+    joined = joined.withColumn("begun", start("part", "until", whole))
+    joined = joined.select(
+        F.col("msno").alias("listener"),
+        F.col("part").alias("begin"),
+        F.last("begun", ignorenulls=True).over(whole).alias("session_start"),
+    )
+    same = F.col("msno").eqNullSafe(F.col("listener")) & (F.col("part") == F.col("begin"))
+    songs = heard.join(joined, same).groupBy("msno", "session_start", "song_id")
+    return (
+        songs.agg(F.sum("n").alias("n"), F.max("until").alias("until"))
+        .groupBy("msno", "session_start")
+        .agg(F.max("until").alias("session_end"), F.sum("n").alias("plays"), F.count("song_id").alias("songs"))
+    )

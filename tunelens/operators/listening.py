@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.cohorts import Cohort, age_band, gender_prefix, known_age
@@ -405,3 +405,26 @@ def cube_mean_age(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if by:
         totals = totals.where(F.col("age_rows") > 0)
     return totals.select(*by, (F.col("age_sum").cast("double") / F.col("age_rows")).alias("mean_age"))
+
+
+def artist_reach(plays: DataFrame, members: DataFrame, songs: DataFrame, cohort: Cohort) -> DataFrame:
+    """``(artist_name, cohort, listeners, plays)`` for every artist and cohort that occur together."""
+    profiles = members.select("msno", cohort.expr.alias("cohort")).where("cohort is not null")
+    profiles = profiles.groupBy("msno", "cohort").agg(F.count(F.lit(1)).alias("profiles"))
+    heard = play_counts(plays).join(profiles, "msno").join(songs.select("song_id", "artist_name"), "song_id")
+    per_listener = heard.groupBy("artist_name", "cohort", "msno").agg(F.sum(F.col("plays") * F.col("profiles")).alias("plays"))
+    return per_listener.groupBy("artist_name", "cohort").agg(
+        F.count(F.lit(1)).alias("listeners"), F.sum("plays").alias("plays")
+    )
+
+
+def genre_affinity(plays: DataFrame, songs: DataFrame, min_plays: int) -> DataFrame:
+    """``(msno, genre_ids, plays, listener_plays, share)``; listeners with fewer plays are left out.
+
+    The window holds one row per genre of a listener, however many plays they have.
+    """
+    counts = plays.groupBy("msno", "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    heard = counts.join(songs.select("song_id", "genre_ids"), "song_id")
+    totals = heard.groupBy("msno", "genre_ids").agg(F.sum("plays").alias("plays"))
+    totals = totals.withColumn("listener_plays", F.sum("plays").over(Window.partitionBy("msno")))
+    return totals.where(F.col("listener_plays") >= min_plays).withColumn("share", ratio("plays", "listener_plays"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.operators.events import EVENT_KEY
 from tunelens.operators.events import distinct_play_events as _distinct_play_events
+from tunelens.operators.events import listening_sessions as _listening_sessions
 from tunelens.sources.tables import read_table
 
 
@@ -16,3 +17,17 @@ def distinct_play_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DISTINCT_PLAY_EVENTS_SQL = f"""SELECT {", ".join(EVENT_KEY)}, min(logged_at) AS logged_at
 FROM plays GROUP BY {", ".join(EVENT_KEY)}"""
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long and how varied people listen at a time; half an hour without a play ends a session."""
+    return _listening_sessions(read_table(spark, tables_dir, "plays"))
+
+
+LISTENING_SESSIONS_SQL = f"""WITH e AS (SELECT * FROM ({DISTINCT_PLAY_EVENTS_SQL}) WHERE played_at IS NOT NULL),
+g AS (SELECT *, lag(played_at) OVER (PARTITION BY msno ORDER BY played_at) AS before FROM e),
+s AS (SELECT *, sum(CASE WHEN played_at <= before + INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+             OVER (PARTITION BY msno ORDER BY played_at) AS session FROM g)
+SELECT msno, min(played_at) AS session_start, max(played_at) AS session_end, count(*) AS plays,
+       count(DISTINCT song_id) AS songs
+FROM s GROUP BY msno, session"""

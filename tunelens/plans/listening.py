@@ -423,3 +423,27 @@ def artist_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARTIST_POPULARITY_SQL = """SELECT s.artist_name, count(*) AS plays
 FROM plays p JOIN members m ON p.msno = m.msno JOIN songs s ON p.song_id = s.song_id
 GROUP BY s.artist_name ORDER BY plays DESC, s.artist_name ASC NULLS LAST"""
+
+
+def artist_reach_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct male and female listeners of each artist and their plays: broad or devoted audiences."""
+    plays, members, songs = _base(spark, tables_dir)
+    return L.artist_reach(plays, members, songs, gender_prefix())
+
+
+ARTIST_REACH_BY_GENDER_SQL = f"""SELECT s.artist_name, {GENDER_PREFIX_SQL} AS cohort,
+       count(DISTINCT p.msno) AS listeners, count(*) AS plays
+FROM plays p JOIN members m ON p.msno = m.msno JOIN songs s ON p.song_id = s.song_id
+WHERE {GENDER_PREFIX_SQL} IS NOT NULL GROUP BY 1, 2"""
+
+
+def listener_genre_affinity(spark: SparkSession, tables_dir: str, min_plays: int = 10) -> DataFrame:
+    """Each genre's share of a listener's own plays, for listeners with at least ``min_plays``."""
+    plays, songs = read_tables(spark, tables_dir, "plays", "songs")
+    return L.genre_affinity(plays, songs, min_plays)
+
+
+LISTENER_GENRE_AFFINITY_SQL = """WITH x AS (
+    SELECT p.msno, s.genre_ids, count(*) AS plays FROM plays p JOIN songs s ON p.song_id = s.song_id GROUP BY 1, 2
+), y AS (SELECT *, CAST(sum(plays) OVER (PARTITION BY msno) AS BIGINT) AS listener_plays FROM x)
+SELECT msno, genre_ids, plays, listener_plays, plays / listener_plays AS share FROM y WHERE listener_plays >= 10"""

@@ -68,14 +68,13 @@ def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
-def print_report(report: DataFrame, rows_per_section: int = 20) -> None:
-    """Prints each section of a report (a few rows each, so only small results reach the driver)."""
+def print_report(report: DataFrame, rows_per_section: int | None = None) -> None:
+    """Prints every section of a report whole, or only its first ``rows_per_section`` rows."""
     for (section,) in report.select("section").distinct().orderBy("section").collect():
         print(f"== {section}")
         part = report.where(F.col("section") == section).drop("section")
-        part.orderBy(F.asc_nulls_last("cohort"), F.desc("value"), F.asc_nulls_last("item")).show(
-            rows_per_section, truncate=False
-        )
+        shown = part.count() if rows_per_section is None else rows_per_section
+        part.orderBy(F.asc_nulls_last("cohort"), F.desc("value"), F.asc_nulls_last("item")).show(shown, truncate=False)
 
 
 def listening_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

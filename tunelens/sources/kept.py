@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-# Largest batch whose keys are broadcast to filter the kept table instead of shuffling it.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
 def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id}"
 
@@ -43,7 +39,6 @@ def append_new(
     batch_id: int,
     keys: Sequence[str],
     newer: str | None = None,
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Adds the rows of ``rows`` whose ``keys`` are not yet kept by any other batch.
 
@@ -51,18 +46,16 @@ def append_new(
     added when its ``newer`` value is smaller than every kept one (an earlier arrival), and readers
     take the minimum. Returns the added rows, read back from the written batch folder.
 
-    The kept table grows with every batch while a batch stays small. When a count shows the batch
-    has at most ``max_broadcast_rows`` rows, its keys are broadcast and the kept table is only
-    scanned and filtered against them; larger batches use a shuffled anti-join.
+    The kept table grows with every batch while a batch stays small, so it is first reduced to the
+    batch's keys. Where these turn out small, adaptive execution broadcasts them and the kept table is
+    only scanned.
     """
     cols = [*keys, newer] if newer else list(keys)
     earlier = spark.read.parquet(path).where(F.col("batch") != batch_id).select(*cols)
-    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if rows.count() <= limit:
-        batch_keys = rows.select(*keys)
-        # Null keys compare equal here, as they do in distinct().
-        match = [earlier[k].eqNullSafe(batch_keys[k]) for k in keys]
-        earlier = earlier.join(F.broadcast(batch_keys), match, "left_semi")
+    batch_keys = rows.select(*keys)
+    # Null keys compare equal here, as they do in distinct().
+    match = [earlier[k].eqNullSafe(batch_keys[k]) for k in keys]
+    earlier = earlier.join(batch_keys, match, "left_semi")
     cond = [rows[k].eqNullSafe(earlier[k]) for k in keys]
     if newer:
         cond.append(earlier[newer] <= rows[newer])

@@ -18,8 +18,8 @@ from tunelens.functions.text import field, join_fields, null_text, parse_float,
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder, in a ``value`` column."""
-    return spark.read.text(path)
+    """One row per line of a text file or folder, in a ``value`` column; only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def delimited_table(lines: DataFrame, schema: StructType, sep: str = ",") -> DataFrame:
@@ -67,7 +67,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", mode: str = "error
 
     ``mode="overwrite"`` replaces the folder; by default an existing folder is an error.
     """
-    delimited_lines(df, sep).write.mode(mode).text(path)
+    delimited_lines(df, sep).write.mode(mode).text(path, lineSep="\n")
 
 
 def sorted_lines(lines: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists", single
     """
     if single_file:
         lines = lines.coalesce(1)
-    lines.write.mode(mode).text(path)
+    lines.write.mode(mode).text(path, lineSep="\n")
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
