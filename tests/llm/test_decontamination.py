@@ -20,7 +20,7 @@ def benchmark_table(spark, items):
 
 @pytest.mark.parametrize("block", [50, 1_000_000])
 def test_planted_passages(spark, monkeypatch, block):
-    monkeypatch.setattr(decontamination, "BLOCK_SEEDS", block)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block)
     rng = random.Random(1)
     items = [" ".join(rng.choices(VOCABULARY, k=rng.randint(12, 40))) for _ in range(30)]
     texts, expected = list(ODD_TEXTS), {}

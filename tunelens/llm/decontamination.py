@@ -1,6 +1,6 @@
 """Benchmark passages inside training documents, found by spaced seeds.
 
-A seed hashes four words of a six- or seven-word window and ignores the words between them, so it
+A seed hashes four words of a five- or seven-word window and ignores the words between them, so it
 still matches when a word there was replaced. Seeds of all benchmark items are joined with the seeds
 of all documents. Each hit names an alignment of an item with a document; along it the item's words
 are compared with the document's one by one, and the overlap counts if enough of them agree.
@@ -21,9 +21,9 @@ MIN_OVERLAP = 0.8
 #: Word positions that each seed looks at; it ignores the words between them.
 MASKS = ((0, 1, 3, 4), (0, 1, 5, 6))
 SHORTEST = min(mask[-1] for mask in MASKS) + 1
-#: Seeds (about 50 bytes each in memory) sent to every executor at once. A larger benchmark is
-#: searched in blocks of this size, one pass over the documents each.
-BLOCK_SEEDS = 1_000_000
+#: Benchmark words whose seeds and passages are sent to every executor at once, at about 150 bytes a
+#: word. A larger benchmark is searched in blocks of about this size, one pass over the documents each.
+BLOCK_WORDS = 500_000
 
 
 def tokens(text: Column) -> Column:
@@ -63,15 +63,17 @@ def find_overlaps(
     key are searched like others and reported under that key. Repeated rows are reported once. Other
     columns are ignored. Either table may be empty.
     """
-    items = benchmark.select(F.col(item_key).alias("item"), tokens(F.col(item_text)).alias("words")).distinct()
-    wanted = saved(_seeds(items).select("seed", F.col("at").alias("item_at"), "item", F.col("words").alias("passage")), "seeds")
-    blocks = -(-wanted.count() // BLOCK_SEEDS) or 1
+    read = benchmark.select(F.col(item_key).alias("item"), tokens(F.col(item_text)).alias("passage")).distinct()
+    items = saved(read.withColumn("id", F.xxhash64("item", "passage")), "benchmark")
+    blocks = -(-(items.agg(F.sum(F.size("passage"))).first()[0] or 0) // BLOCK_WORDS) or 1
     texts = docs.select(F.col(key).alias(key), tokens(F.col(text)).alias("words"))
     shift = F.col("at") - F.col("item_at")
     found = []
     for block in range(blocks):
-        part = wanted.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block) if blocks > 1 else wanted
-        hits = _seeds(texts).join(F.broadcast(part), "seed")
+        part = items.where(F.pmod("id", F.lit(blocks)) == block) if blocks > 1 else items
+        wanted = _seeds(part.select("id", F.col("passage").alias("words")))
+        wanted = wanted.select("seed", F.col("at").alias("item_at"), "id")
+        hits = _seeds(texts).join(F.broadcast(wanted), "seed").join(F.broadcast(part), "id")
         overlap = _agreement(F.col("words"), F.col("passage"), shift)
         found.append(hits.select(key, "item", overlap.alias("overlap"), shift.alias("start_word")))
     best = F.max(F.struct("overlap", (-F.col("start_word")).alias("back"))).alias("best")
