@@ -11,6 +11,7 @@ from decimal import Decimal
 TABLE_NAMES = (
     "plays",
     "members",
+    "member_history",
     "songs",
     "song_info",
     "song_lines",

@@ -28,6 +28,7 @@ CASES = [
     (P.title_genres_export, P.TITLE_GENRES_SQL),
     (P.title_genre_locations, P.TITLE_GENRE_LOCATIONS_SQL),
     (P.catalog_build_from_raw, P.CATALOG_BUILD_FROM_RAW_SQL),
+    (P.song_master_catalog, P.SONG_MASTER_CATALOG_SQL),
 ]
 
 

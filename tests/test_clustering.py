@@ -36,7 +36,7 @@ def test_kmeans_is_a_converged_optimum(spark, request, tables):
     vectors, assignments = P._run(spark, tables_dir)
     points = {r[0]: np.array(r[2]) for r in K.feature_arrays(vectors).collect()}
     assigned = {r[0]: r[2] for r in assignments.collect()}
-    centres = sorted(tuple(r) for r in K.cluster_centroids(vectors, assignments).collect())
+    centres = sorted(tuple(r) for r in K.cluster_centroids(assignments).collect())
     assert [c[0] for c in centres] == list(range(len(centres))) and len(centres) == 4
     assert sum(c[1] for c in centres) == len(points)
     coords = [tuple(c[2:]) for c in centres]
@@ -69,8 +69,8 @@ def test_k_sweep(spark, sf_dir):
 def test_k_sweep_cost_matches_brute_force(spark, sf_dir):
     vectors, assignments = P._run(spark, sf_dir)
     points = {r[0]: np.array(r[2]) for r in K.feature_arrays(vectors).collect()}
-    centres = {r[0]: np.array(r[2:]) for r in K.cluster_centroids(vectors, assignments).collect()}
-    cost = sum(float(((points[t] - centres[c]) ** 2).sum()) for t, _, c in assignments.collect())
+    centres = {r[0]: np.array(r[2:]) for r in K.cluster_centroids(assignments).collect()}
+    cost = sum(float(((points[t] - centres[c]) ** 2).sum()) for t, _, c, _ in assignments.collect())
     sweep = {r[0]: r[2] for r in P.kmeans_k_sweep(spark, sf_dir, ks=range(4, 5)).collect()}
     assert abs(sweep[4] - cost) <= 1e-6 * cost
 

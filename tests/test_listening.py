@@ -11,6 +11,7 @@ from tunelens.plans import listening as P
 # (report, its statement in plain SQL, whether the row order is part of the result)
 CASES = [
     (P.listens, P.LISTENS_SQL, False),
+    (P.dated_profile_listens, P.DATED_PROFILE_LISTENS_SQL, False),
     (P.titled_listens, P.TITLED_LISTENS_SQL, False),
     (P.language_popularity, P.LANGUAGE_POPULARITY_SQL, True),
     (P.genre_popularity, P.GENRE_POPULARITY_SQL, True),

@@ -7,6 +7,7 @@ fields; the rules below take the fields where the split puts them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,3 +208,34 @@ def title_genre_locations(
     )
     hot = common_titles(titles) if hot_titles is None else list(hot_titles)
     return split_join(keyed, located, "_key", hot, ["songid", "songgenre", "artistname"]).select("songtitle", "songgenre", "artistname", "location")
+
+
+def song_master(titles: DataFrame, genres: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per song id of any feed: ``(songid, songtitle, songgenre, artistname, location, conflicting)``.
+
+    Each column is the id's most frequent value, ties to the smallest; nulls and empty texts don't count.
+    ``conflicting`` says that a column had several values to choose from. Equal values are counted
+    before the ids meet, so a song repeated very often is a few rows by then.
+    """
+    readable = song_line_status(lines).where(F.col("status") == KEEP)
+    places = readable.select(field(F.col("fields"), 1).alias("songid"), unwrap(field(F.col("fields"), 7)).alias("location"))
+    columns = {"songtitle": titles, "songgenre": genres, "artistname": genres, "location": places}
+    values = [
+        feed.select(
+            "songid",
+            F.lit(name).alias("name"),
+            (F.col(name) if name == "songgenre" else F.lit(None)).cast("int").alias("number"),
+            (F.lit(None) if name == "songgenre" else F.col(name)).cast("string").alias("text"),
+        )
+        for name, feed in columns.items()
+    ]
+    facts = reduce(DataFrame.union, values).where("songid <> ''")
+    counted = facts.groupBy("songid", "name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    usable = F.col("number").isNotNull() | (F.col("text") != "")
+    chosen, several = [], []
+    for name in columns:
+        option = (F.col("name") == name) & usable
+        best = F.min(F.when(option, F.struct((-F.col("n")).alias("rank"), "number", "text")))
+        chosen.append(best["number" if name == "songgenre" else "text"].alias(name))
+        several.append(F.count_if(option) > 1)
+    return counted.groupBy("songid").agg(*chosen, reduce(lambda a, b: a | b, several).alias("conflicting"))

@@ -86,17 +86,30 @@ class Clustering:
         return F.element_at(ids, F.col(prediction) + 1).cast("int")
 
 
+def _fit_filled(vectors: DataFrame, k: int, seed: int, max_iter: int, tries: int = 10) -> KMeansModel:
+    """A converged model without empty clusters, from the first seed that gives one.
+
+    Fewer distinct rows than ``k`` give as many clusters as distinct rows.
+    """
+    for attempt in range(tries):
+        kmeans = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0)
+        model = kmeans.fit(vectors)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means did not converge within {max_iter} passes")
+        filled = sum(size > 0 for size in model.summary.clusterSizes)
+        if filled == k or (attempt == 0 and filled == vectors.select("features").distinct().limit(k).count()):
+            return model
+    raise RuntimeError(f"k-means left a cluster empty with {tries} seeds")
+
+
 def fit_clusters(vectors: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> Clustering:
     """Euclidean k-means run to a fixed point (tolerance 0), clusters numbered by sorted centres.
 
     A seed alone does not fix the numbering (it changes with partitioning), so ids 0..k-1 are given
     to the centres in ascending lexicographic order of their coordinates. A fit that is still moving
-    after ``max_iter`` passes is an error.
+    after ``max_iter`` passes is an error. No cluster is empty.
     """
-    kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="prediction")
-    model = kmeans.fit(vectors)
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means did not converge within {max_iter} passes")
+    model = _fit_filled(vectors, k, seed, max_iter)
     centres = [tuple(float(x) for x in c) for c in model.clusterCenters()]
     ranked = sorted(range(len(centres)), key=lambda i: centres[i])
     order = [0] * len(centres)
@@ -106,19 +119,18 @@ def fit_clusters(vectors: DataFrame, k: int = 4, seed: int = 42, max_iter: int =
 
 
 def assign_clusters(clustering: Clustering, vectors: DataFrame) -> DataFrame:
-    """``(track_id, label, cluster)``: each row with the id of its nearest centre."""
+    """``(track_id, label, cluster, features)``: each row with the id of its nearest centre."""
     scored = clustering.model.transform(vectors)
-    return scored.select("track_id", "label", clustering.cluster_column().alias("cluster"))
+    return scored.select("track_id", "label", clustering.cluster_column().alias("cluster"), "features")
 
 
-def cluster_centroids(vectors: DataFrame, assignments: DataFrame) -> DataFrame:
+def cluster_centroids(assignments: DataFrame) -> DataFrame:
     """``(cluster, size, <six centre coordinates>)``: size and mean of each cluster's rows."""
     from pyspark.ml.functions import vector_to_array
 
-    values = vectors.select("track_id", vector_to_array("features").alias("x"))
-    joined = assignments.join(values, "track_id")
+    values = assignments.select("cluster", vector_to_array("features").alias("x"))
     means = [F.avg(F.col("x")[i]).alias(name) for i, name in enumerate(CENTRE_COLUMNS)]
-    return joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *means)
+    return values.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *means)
 
 
 def mismatches(df: DataFrame, left: str = "label", right: str = "cluster") -> DataFrame:

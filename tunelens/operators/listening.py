@@ -69,6 +69,38 @@ def listens(
     return split_join(with_members, s, "song_id", hot_songs, [SPREAD]).select(*LISTENS_COLUMNS, *play_columns)
 
 
+def profile_periods(history: DataFrame) -> DataFrame:
+    """``(msno, valid_from, valid_to, bd, gender)``: when each profile of a listener held.
+
+    Of several changes from the same moment the one with the largest ``change_id`` holds. The newest
+    profile has a null ``valid_to``.
+    """
+    last = F.max(F.struct("change_id", "bd", "gender")).alias("last")
+    changes = history.where("valid_from is not null").groupBy("msno", "valid_from").agg(last)
+    following = F.lead("valid_from").over(Window.partitionBy("msno").orderBy("valid_from"))
+    return changes.select("msno", "valid_from", following.alias("valid_to"), "last.bd", "last.gender")
+
+
+def dated_listens(
+    plays: DataFrame,
+    history: DataFrame,
+    songs: DataFrame,
+    hot_listeners: Sequence[str] = (),
+    hot_songs: Sequence[str] = (),
+) -> DataFrame:
+    """``listens`` with ``played_at``, each play under the one profile that held when it was played.
+
+    Plays before a listener's first profile, and plays without a time, drop out.
+    """
+    p = plays.select("msno", "song_id", "target", "played_at", *_spread(plays, hot_listeners, hot_songs))
+    held = (F.col("played_at") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("played_at") < F.col("valid_to"))
+    )
+    dated = split_join(p, profile_periods(history), "msno", hot_listeners, [SPREAD]).where(held)
+    s = songs.select("song_id", "genre_ids", "language")
+    return split_join(dated, s, "song_id", hot_songs, [SPREAD]).select(*LISTENS_COLUMNS, "played_at")
+
+
 def titled_listens(
     plays: DataFrame,
     members: DataFrame,

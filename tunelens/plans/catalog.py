@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tunelens.functions.text import split_fields
 from tunelens.operators import catalog as C
 from tunelens.sources import kept
-from tunelens.sources.schemas import SONG_TITLES
-from tunelens.sources.tables import read_table, run_folder
-from tunelens.sources.text import delimited_lines, write_lines
+from tunelens.sources.schemas import SONG_TITLES, TITLE_GENRES
+from tunelens.sources.tables import name_run, publish, read_table, run_folder
+from tunelens.sources.text import read_delimited, read_lines, write_delimited, write_lines
 
 # ---------------------------------------------------------------- pair cleaning
 
@@ -42,13 +42,18 @@ def run_pair_cleaning(lines: DataFrame, out_path: str, single_file: bool = False
 def read_pair_output(spark: SparkSession, path: str) -> DataFrame:
     """Pairs read back from written ``songid,songtitle`` lines (the id never holds a comma)."""
     parts = F.split(F.col("value"), ",", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("songid"), F.get(parts, 1).alias("songtitle"))
+    return read_lines(spark, path).select(F.get(parts, 0).alias("songid"), F.get(parts, 1).alias("songtitle"))
 
 
 def dedup_title_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole pair-cleaning job on ``pair_lines``: the distinct pairs, as written and read back."""
+    """Whole pair-cleaning job on ``pair_lines``: the distinct pairs, as written and read back.
+
+    The table ``dedup_title_pairs_summary`` says where they are and how many lines were malformed.
+    """
     out = run_folder(spark, "dedup_title_pairs")
-    run_pair_cleaning(read_table(spark, tables_dir, "pair_lines"), out)
+    job = run_pair_cleaning(read_table(spark, tables_dir, "pair_lines"), out)
+    summary = spark.createDataFrame([(job.output, job.malformed)], "output string, malformed long")
+    publish(summary, "dedup_title_pairs_summary")
     return read_pair_output(spark, out)
 
 
@@ -136,7 +141,7 @@ def read_record_output(spark: SparkSession, path: str, with_title: bool = False)
     """Cleaned records read back from written lines (no field of a record holds a comma)."""
     names = list(C.RECORD_FIELDS) + (["title"] if with_title else [])
     parts = F.split(F.col("value"), ",", -1)
-    return spark.read.text(path).select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+    return read_lines(spark, path).select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 
 def clean_song_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,13 +235,18 @@ def run_title_genres_export(
     ``mode="overwrite"`` replaces the folder instead of adding to it; by default an existing
     folder is an error.
     """
-    delimited_lines(title_genres(spark, tables_dir)).write.mode(mode).text(out_path)
+    write_delimited(title_genres(spark, tables_dir), out_path, mode=mode)
 
 
 def title_genres_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole catalog export job; returns the exported rows."""
-    run_title_genres_export(spark, tables_dir, run_folder(spark, "title_genres_export"), mode="overwrite")
-    return title_genres(spark, tables_dir)
+    """Whole catalog export job; returns the exported rows.
+
+    The view ``title_genres_export`` shows the lines of the latest export.
+    """
+    out = run_folder(spark, "title_genres_export")
+    run_title_genres_export(spark, tables_dir, out)
+    name_run(spark, "title_genres_export", out, "text")
+    return read_delimited(spark, out, TITLE_GENRES)
 
 
 @dataclass(frozen=True)
@@ -269,7 +279,7 @@ def run_catalog_build(
     """
     rows_path = run_folder(spark, "catalog_rows")
     catalog_rows(spark, tables_dir).write.parquet(rows_path)
-    delimited_lines(spark.read.parquet(rows_path)).write.mode(mode).text(out_path)
+    write_delimited(spark.read.parquet(rows_path), out_path, mode=mode)
     song_status = C.song_line_status(read_table(spark, tables_dir, "song_lines"), with_title=True)
     return CatalogBuild(
         out_path,
@@ -280,11 +290,27 @@ def run_catalog_build(
 
 
 def catalog_build_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines to an export of (songtitle, songgenre, artistname, location); returns the rows."""
+    """Raw lines to an export of (songtitle, songgenre, artistname, location); returns the rows.
+
+    The view ``catalog_build`` shows the lines of the latest export.
+    """
     build = run_catalog_build(spark, tables_dir, run_folder(spark, "catalog_build"))
+    name_run(spark, "catalog_build", build.output, "text")
     return spark.read.parquet(build.rows)
 
 
+def song_master_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``song_master_catalog``: one record per song from the title, genre and record feeds.
+
+    Joins on it multiply nothing. Song lines that cannot be read are counted by reason in the table
+    ``song_master_malformed``.
+    """
+    lines = read_table(spark, tables_dir, "song_lines")
+    publish(C.malformed_song_lines(lines).groupBy("reason").count(), "song_master_malformed")
+    master = C.song_master(title_table(spark, tables_dir), genre_table(spark, tables_dir), lines)
+    return publish(master, "song_master_catalog")
+
+
 def _declared_sql(table: str, fields: list[tuple[str, str]]) -> str:
     cols = []
     for i, (name, kind) in enumerate(fields, start=1):
@@ -321,3 +347,20 @@ p AS (SELECT DISTINCT f[1] AS songid, f[2] AS songtitle FROM pf WHERE len(f) >=
 r AS (SELECT DISTINCT {_RECORD_SELECT_SQL}, substring(f[17], 3, length(f[17]) - 3) AS title FROM st WHERE status = 'ok')
 SELECT p.songtitle, g.songgenre, g.artistname, r.location
 FROM p JOIN ({GENRE_TABLE_SQL}) g ON p.songid = g.songid JOIN r ON lower(p.songtitle) = lower(r.title)"""
+
+SONG_MASTER_CATALOG_SQL = f"""WITH {_song_status_sql(False)},
+facts AS (
+    SELECT songid, 'title' AS name, songtitle AS value, NULL AS number FROM ({TITLE_TABLE_SQL})
+    UNION ALL SELECT songid, 'genre', CAST(songgenre AS VARCHAR), songgenre FROM ({GENRE_TABLE_SQL})
+    UNION ALL SELECT songid, 'artist', artistname, NULL FROM ({GENRE_TABLE_SQL})
+    UNION ALL SELECT f[2], 'place', substring(f[8], 3, length(f[8]) - 3), NULL FROM st WHERE status = 'ok'
+), ranked AS (
+    SELECT songid, name, value, number, row_number() OVER (PARTITION BY songid, name ORDER BY count(*) DESC, number, value) AS rank
+    FROM facts WHERE value <> '' GROUP BY songid, name, value, number
+)
+SELECT i.songid, max(value) FILTER (name = 'title' AND rank = 1) AS songtitle,
+       max(number) FILTER (name = 'genre' AND rank = 1) AS songgenre,
+       max(value) FILTER (name = 'artist' AND rank = 1) AS artistname,
+       max(value) FILTER (name = 'place' AND rank = 1) AS location, coalesce(max(rank) > 1, false) AS conflicting
+FROM (SELECT DISTINCT songid FROM facts WHERE songid <> '') i LEFT JOIN ranked r ON i.songid = r.songid
+GROUP BY i.songid"""

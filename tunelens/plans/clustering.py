@@ -56,13 +56,12 @@ WHERE a.Duration IS NOT NULL AND a.KeySignature IS NOT NULL AND a.KeySignatureCo
 
 def audio_kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four audio clusters: each one's size and centre, ids by ascending centre."""
-    vectors, assignments = _run(spark, tables_dir)
-    return K.cluster_centroids(vectors, assignments)
+    return K.cluster_centroids(_run(spark, tables_dir)[1])
 
 
 def audio_cluster_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete track with its label and nearest of the four fitted clusters."""
-    return _run(spark, tables_dir)[1]
+    return _run(spark, tables_dir)[1].drop("features")
 
 
 def cluster_mismatch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def cluster_mismatch_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mismatched_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tracks whose label differs from their cluster id."""
-    return K.mismatches(_run(spark, tables_dir)[1])
+    return K.mismatches(_run(spark, tables_dir)[1].drop("features"))
 
 
 def cluster_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

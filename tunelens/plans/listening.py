@@ -18,7 +18,7 @@ from tunelens.functions.numeric import utc_day, utc_hour_start
 from tunelens.operators import listening as L
 from tunelens.operators.ranking import sort_by_metric, top_k
 from tunelens.operators.skew import hot_keys_for
-from tunelens.sources.tables import read_tables, run_folder
+from tunelens.sources.tables import publish, read_tables
 
 LISTENS_CTE = """listens AS (
     SELECT p.msno, m.bd, m.gender, p.song_id, p.target, s.genre_ids, s.language, p.played_at
@@ -54,13 +54,11 @@ def listens_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listens table: written once as parquet in a new folder under the shared storage, then read.
+    """The table ``listens``, written anew; each run replaces the one before.
 
     Downstream work reads the written table instead of joining the plays again.
     """
-    out = run_folder(spark, "listens")
-    write_listens(spark, tables_dir, out, mode="overwrite")
-    return spark.read.parquet(out)
+    return publish(listens_rows(spark, tables_dir), "listens")
 
 
 LISTENS_SQL = f"WITH {LISTENS_CTE} SELECT msno, bd, gender, song_id, target, genre_ids, language FROM listens"
@@ -75,6 +73,25 @@ def write_listens(spark: SparkSession, tables_dir: str, out_path: str, mode: str
     listens_rows(spark, tables_dir).write.mode(mode).parquet(out_path)
 
 
+def dated_profile_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``dated_profile_listens``: each play once per song row, under the profile of its time.
+
+    Cohort reports over it count a play once however often its listener's profile changed.
+    """
+    plays, history, songs = read_tables(spark, tables_dir, "plays", "member_history", "songs")
+    hot = hot_keys_for(plays, ["msno", "song_id"])
+    return publish(L.dated_listens(plays, history, songs, hot["msno"], hot["song_id"]), "dated_profile_listens")
+
+
+DATED_PROFILE_LISTENS_SQL = """WITH h AS (
+    SELECT * FROM member_history
+    QUALIFY row_number() OVER (PARTITION BY msno, valid_from ORDER BY change_id DESC) = 1
+)
+SELECT p.msno, h.bd, h.gender, p.song_id, p.target, s.genre_ids, s.language, p.played_at
+FROM plays p ASOF JOIN h ON p.msno = h.msno AND p.played_at >= h.valid_from
+JOIN songs s ON p.song_id = s.song_id"""
+
+
 def titled_listens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each play with its song title and its listener's age and gender."""
     plays, members, songs, song_info = read_tables(spark, tables_dir, "plays", "members", "songs", "song_info")

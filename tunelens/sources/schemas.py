@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -40,6 +41,14 @@ MEMBERS = _struct(
     ("expiration_date", IntegerType()),
 )
 
+MEMBER_HISTORY = _struct(
+    ("change_id", LongType()),
+    ("msno", StringType()),
+    ("valid_from", TimestampType()),
+    ("bd", IntegerType()),
+    ("gender", StringType()),
+)
+
 SONGS = _struct(
     ("song_id", StringType()),
     ("song_length", IntegerType()),
@@ -70,6 +79,8 @@ SONG_TITLES = _struct(("songid", StringType()), ("songtitle", StringType()))
 
 SONG_GENRES = _struct(("songid", StringType()), ("songgenre", IntegerType()), ("artistname", StringType()))
 
+TITLE_GENRES = _struct(("songtitle", StringType()), ("songgenre", IntegerType()), ("artistname", StringType()))
+
 SONG_AUDIO = _struct(
     ("artistname", StringType()),
     ("latitude", FloatType()),
@@ -87,6 +98,7 @@ SONG_AUDIO = _struct(
 TABLES = {
     "plays": PLAYS,
     "members": MEMBERS,
+    "member_history": MEMBER_HISTORY,
     "songs": SONGS,
     "song_info": SONG_INFO,
     "song_lines": LINES,

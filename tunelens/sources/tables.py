@@ -66,3 +66,29 @@ def storage_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared storage root."""
     return f"{storage_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared storage root and read back."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def name_run(spark: SparkSession, name: str, path: str, kind: str = "parquet") -> None:
+    """Makes the catalog view ``name`` show the files of a finished run, in place of an earlier run's."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {kind}.`{path}`")
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as the newest run of the table ``name``; returns the written rows.
+
+    ``name`` is a view in the session's catalog that the next run replaces in one step, so a reader sees
+    one whole run. The files of earlier runs stay until their owner removes them: a reader that began
+    before the switch can finish.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    name_run(spark, name, path)
+    return spark.read.schema(df.schema).parquet(path)
