@@ -26,7 +26,7 @@ def test_label_index_and_vectors_match_sql(spark, request, tables):
 
 def test_label_ties_sort_as_text(spark):
     df = spark.createDataFrame([(3.0,), (3.0,), (2.0,), (10.0,)], "Hotttness double")
-    got = dict((h, label) for h, _, label in spark_rows(K.label_index_table(df, K.index_label(df))))
+    got = dict((h, label) for h, _, label in spark_rows(K.index_label(df)))
     assert got == {3.0: 0.0, 10.0: 1.0, 2.0: 2.0}
 
 

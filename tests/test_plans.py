@@ -66,3 +66,21 @@ def test_plays_are_aggregated_before_the_first_shuffle(spark, sf_dir):
     scan = next(i for i, line in enumerate(lines) if "plays.parquet" in line)
     above = "\n".join(lines[max(0, scan - 6) : scan])
     assert "partial_count" in above
+
+
+def test_report_joins_the_dimensions_once_for_its_cube(spark, small_dir):
+    from tunelens.plans.report import listening_report
+
+    report = listening_report(spark, small_dir).where("section IN ('top_genres', 'mean_age', 'genre_share_by_gender')")
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "song_id" not in plan and "msno" not in plan
+
+
+def test_a_run_replaces_the_one_before(spark, small_dir, sf_dir):
+    from tunelens.plans import catalog, listening
+
+    for tables in (sf_dir, small_dir, small_dir):
+        rows = listening.listens(spark, tables).count()
+        assert spark.table("listens").count() == rows
+        exported = catalog.title_genres_export(spark, tables).count()
+        assert spark.table("title_genres_export").count() == exported

@@ -4,8 +4,7 @@ Features are the six audio measures, unscaled, so the widest ones (duration, tem
 Euclidean distances. The label is a frequency rank of the popularity value, not a bin; comparing
 it with a cluster id on the training rows is a rough signal of agreement, not an accuracy.
 
-Only fitted model state lives on the driver: the distinct labels of the indexer (as many as the
-label column has values, so bin a continuous column first) and k centroids.
+Only the k centroids of a fitted model live on the driver.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.functions.numeric import ratio
+from tunelens.sources.tables import stored
 
 LABEL_SOURCE = "Hotttness"
 AUDIO_FEATURES = (
@@ -31,22 +31,22 @@ AUDIO_FEATURES = (
 CENTRE_COLUMNS = tuple(name.lower() for name in AUDIO_FEATURES)
 
 
-def index_label(df: DataFrame, col: str = LABEL_SOURCE, handle_invalid: str = "skip") -> StringIndexerModel:
-    """Fits a frequency-rank indexer: the most frequent value is 0, ties by text ascending.
+def index_label(df: DataFrame, col: str = LABEL_SOURCE) -> DataFrame:
+    """``(hotttness, rows, label)``: each distinct value, how many rows carry it, and its frequency rank.
 
-    Values are indexed as text (a double becomes its shortest decimal form, so '10.0' sorts
-    before '2.0'). Rows with a null value get no label.
+    The most frequent value is 0, ties by text ascending (a double becomes its shortest decimal form, so
+    '10.0' sorts before '2.0'). Null gets no label. Values are sorted over many tasks; each task numbers
+    its own, and the tasks' counts say where its numbers begin, so any number of values will do.
     """
-    indexer = StringIndexer(
-        inputCol=col, outputCol="label", stringOrderType="frequencyDesc", handleInvalid=handle_invalid
-    )
-    return indexer.fit(df.where(F.col(col).isNotNull()))
-
-
-def label_index_table(df: DataFrame, model: StringIndexerModel, col: str = LABEL_SOURCE) -> DataFrame:
-    """``(hotttness, rows, label)``: each distinct value, how many rows carry it, and its label."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-    return model.transform(counts).select(F.col(col).alias(col.lower()), "rows", "label")
+    ordered = counts.orderBy(F.desc("rows"), F.col(col).cast("string"))
+    # The id holds the task's number above its 33 low bits and the row's place in the task below them.
+    placed = stored(ordered.withColumn("id", F.monotonically_increasing_id()), "labels")
+    task, place = F.shiftright("id", 33), F.col("id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = placed.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    begins = sizes.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("begin"))
+    numbered = placed.withColumn("task", task).join(F.broadcast(begins), "task")
+    return numbered.select(F.col(col).alias(col.lower()), "rows", (F.col("begin") + place).cast("double").alias("label"))
 
 
 def complete_rows(df: DataFrame, cols=(LABEL_SOURCE, *AUDIO_FEATURES)) -> DataFrame:
@@ -57,14 +57,16 @@ def complete_rows(df: DataFrame, cols=(LABEL_SOURCE, *AUDIO_FEATURES)) -> DataFr
     return df.where(cond)
 
 
-def assemble_features(df: DataFrame, model: StringIndexerModel, handle_invalid: str = "error") -> DataFrame:
+def assemble_features(df: DataFrame, labels: DataFrame, handle_invalid: str = "error") -> DataFrame:
     """``(track_id, label, features)`` with ``features`` an MLlib vector of the six measures, unscaled.
 
-    ``handle_invalid`` is the assembler's policy for null measures: "error" fails, "skip" drops
-    the row. Callers pass complete rows (``complete_rows``) for the tracks to cluster.
+    ``labels`` comes from ``index_label``. ``handle_invalid`` is the assembler's policy for null
+    measures: "error" fails, "skip" drops the row. Callers pass complete rows (``complete_rows``).
     """
     assembler = VectorAssembler(inputCols=list(AUDIO_FEATURES), outputCol="features", handleInvalid=handle_invalid)
-    return assembler.transform(model.transform(df)).select("track_id", "label", "features")
+    by_value = labels.select(F.col(LABEL_SOURCE.lower()).alias("_value"), "label")
+    labelled = df.join(by_value, F.col(LABEL_SOURCE) == F.col("_value"))
+    return assembler.transform(labelled).select("track_id", "label", "features")
 
 
 def feature_arrays(vectors: DataFrame) -> DataFrame:

@@ -20,8 +20,7 @@ SEED = 42
 
 def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     tracks = read_table(spark, tables_dir, "audio_features")
-    indexer = K.index_label(tracks)
-    return K.assemble_features(K.complete_rows(tracks), indexer)
+    return K.assemble_features(K.complete_rows(tracks), K.index_label(tracks))
 
 
 def _run(spark: SparkSession, tables_dir: str, k: int = K_DEFAULT) -> tuple[DataFrame, DataFrame]:
@@ -32,8 +31,7 @@ def _run(spark: SparkSession, tables_dir: str, k: int = K_DEFAULT) -> tuple[Data
 
 def hotness_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct popularity value with its row count and frequency-rank label."""
-    tracks = read_table(spark, tables_dir, "audio_features")
-    return K.label_index_table(tracks, K.index_label(tracks))
+    return K.index_label(read_table(spark, tables_dir, "audio_features"))
 
 
 HOTNESS_LABEL_INDEX_SQL = """SELECT Hotttness AS hotttness, count(*) AS rows,

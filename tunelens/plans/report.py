@@ -3,8 +3,8 @@
 ``listening_report`` assembles every section of the analysis (popularity, cohort plays and shares,
 mean ages, listeners and genre diversity, top title words) into one long table of
 ``(section, cohort, item, value)`` rows. Counts, shares and mean ages are small aggregations of one
-listening cube, so the plays meet the dimension tables once; Spark plans all sections as one job
-and reuses the cube's exchanges between them. ``print_report`` shows it section by section.
+listening cube that is written once, so the plays meet the dimension tables once.
+``print_report`` shows the report section by section.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tunelens.operators.ranking import top_k
 from tunelens.plans import listening as P
 from tunelens.plans import titles as T
 from tunelens.sources.schemas import SONG_INFO
-from tunelens.sources.tables import read_table, read_tables, run_folder
+from tunelens.sources.tables import read_table, read_tables, run_folder, stored
 from tunelens.sources.text import read_csv, write_csv
 
 REPORT_SCHEMA = "section string, cohort string, item string, value double"
@@ -40,7 +40,7 @@ def listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     members and songs once); listener counts and title words have their own passes.
     """
     plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
-    cube = L.listening_cube(plays, members, songs)
+    cube = stored(L.listening_cube(plays, members, songs), "listening_cube")
     gender, band = gender_prefix(), age_band()
     diverse = P.diverse_listeners(spark, tables_dir)
     languages = top_k(L.cube_totals(cube, ["language"]), "plays", ["language"], 20)

@@ -48,7 +48,7 @@ def storage_root(spark: SparkSession) -> str:
 
     It is the folder the session names in ``spark.checkpoint.dir``. A local session without that
     setting gets a fresh temporary folder, registered as its checkpoint folder; a cluster session
-    without it is an error, because a machine-local folder would not survive a lost executor.
+    without it uses a folder beside its tables in the warehouse, which all its machines share.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -57,7 +57,7 @@ def storage_root(spark: SparkSession) -> str:
         if current:
             return current.rstrip("/")
         if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tunelens jobs")
+            return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tunelens-runs"
         root = tempfile.mkdtemp(prefix="tunelens-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
