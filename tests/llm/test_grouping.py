@@ -146,6 +146,17 @@ def test_mix_meets_its_targets(spark):
         assert abs(taken[source] - target) <= 120
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_long_documents_of_a_small_source_do_not_spoil_its_target(spark, seed):
+    texts = ["a " * 3000, "b " * 2500] + ["c " * n for n in range(20, 120)] + ["d " * 700] * 20
+    docs = documents(spark, texts, ["small"] * 102 + ["other"] * 20)
+    rows = mix_sources(docs, seed=seed, weights=(1.0, 1.0), share=1.9).select("source", "mix.*").collect()
+    for source in ("small", "other"):
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 400
+    assert sum(r["size"] for r in rows) == sum(len(t.split()) for t in texts)
+
+
 @pytest.mark.parametrize("operator", [group_near_duplicates, assign_shards, mix_sources])
 def test_odd_tables(spark, operator):
     docs = documents(spark, ODD_TEXTS)

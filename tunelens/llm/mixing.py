@@ -28,7 +28,9 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_EPOCHS = 2.0
 #: Rows of one source that one task walks through in order.
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 5_000
+#: Share of a source's words up to which chance alone decides about a document.
+FREE_SHARE = 0.002
 
 
 def source_targets(
@@ -55,15 +57,20 @@ def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds ``copies`` to rows that come sorted by ``walk``; the error carries over within a walk."""
     walk, owed = None, 0.0
     for batch in batches:
-        walks, sizes, ratios, draws = (batch.column(c).to_numpy() for c in ("walk", "size", "ratio", "draw"))
+        columns = ("walk", "size", "ratio", "draw", "source_size")
+        walks, sizes, ratios, draws, totals = (batch.column(c).to_numpy() for c in columns)
+        # A long document of a small source is taken if at least about half of it is owed: an error there
+        # would be more than the shorter ones can make up for.
+        free = np.minimum(1.0, FREE_SHARE * totals / np.maximum(sizes, 1))
+        limits = np.where(sizes > 0, 0.5 + (draws - 0.5) * free, draws)
         whole = np.floor(ratios)
         extra = np.zeros(len(sizes), np.int32)
-        rows = zip(walks.tolist(), sizes.tolist(), (ratios - whole).tolist(), draws.tolist(), strict=True)
-        for i, (now, size, part, draw) in enumerate(rows):
+        rows = zip(walks.tolist(), sizes.tolist(), (ratios - whole).tolist(), limits.tolist(), strict=True)
+        for i, (now, size, part, limit) in enumerate(rows):
             if now != walk:
                 walk, owed = now, 0.0
             owed += part * size
-            if part and (owed > draw * size if size else draw < part):
+            if part and (owed > limit * size if size else limit < part):
                 extra[i] = 1
                 owed -= size
         copies = pa.array(whole.astype(np.int32) + extra)
