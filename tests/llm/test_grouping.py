@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -175,3 +176,16 @@ def test_close_pairs_is_complete_within_a_tree():
     pairs = [p for a, b in simhash.close_pairs(tree, tree, (top, top), 2) for p in zip(a.tolist(), b.tolist(), strict=True)]
     expected = [(i, j) for i in range(300) for j in range(i + 1, 300) if int(fps[i] ^ fps[j]).bit_count() <= 2]
     assert sorted(pairs) == expected
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_parts_that_do_not_hang_together_keep_all_their_links(monkeypatch, whole):
+    monkeypatch.setattr(simhash, "FRONTIER", simhash.FANOUT**2)  # close pairs come in many batches
+    fps, other = np.random.default_rng(14).integers(-(1 << 63), (1 << 63) - 1, (2, 160))
+    near = fps[:: simhash.FANOUT]
+    other[:: simhash.FANOUT] = near ^ 1  # one link below each node
+    row = {"fps": fps.tolist(), "whole": whole, "other_fps": other.tolist(), "other_whole": True}
+    links = [x for batch in simhash._link_across(2)([pa.RecordBatch.from_pylist([row])]) for x in batch.to_pylist()]
+    found = {frozenset(link.values()) for link in links}
+    assert found <= {frozenset((f, f ^ 1)) for f in near.tolist()}
+    assert len(found) == (1 if whole else len(near))

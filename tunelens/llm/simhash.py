@@ -210,11 +210,12 @@ def _link_across(max_distance: int):
                 x, y = np.array(row["fps"], np.int64), np.array(row["other_fps"], np.int64)
                 left, right = _Tree(np.zeros(len(x)), x), _Tree(np.zeros(len(y)), y)
                 both, labels, root = np.concatenate((x, y)), np.arange(len(x) + len(y)), np.zeros(1, np.int64)
+                one_is_enough = row["whole"] and row["other_whole"]
                 for a, b in close_pairs(left, right, (root, root), max_distance):
-                    if row["whole"] and row["other_whole"]:
+                    if one_is_enough:
                         a, b = a[:1], b[:1]
                     labels = _join(labels, a, b + len(x))
-                    if len(a) == 1:
+                    if one_is_enough:
                         break
                 yield _batch(LINK, **_spanning(labels, both))
 
