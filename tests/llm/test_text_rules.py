@@ -54,6 +54,16 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert kept == set(range(20))
 
 
+def test_quality_limits_follow_the_length_of_the_text(spark):
+    letters = "abcdefghijklmnopqrst"
+    good = [" ".join(f"the hill{a}{b} of stone{b} is in a town{a}{b}" for b in letters) for a in letters]
+    short = [" ".join(text.split()[:45]) for text in good[:5]]
+    junk = [" ".join(f"brel{b}{c}" for b in letters for c in letters[:n]) for n in (2, 4, 15)]  # made-up words only
+    docs = documents(spark, [*good, *short, *junk]).withColumn("lang", F.lit("en"))
+    kept = {r.doc_id for r in rate_quality(docs).where("quality.kept").collect()}
+    assert kept == set(range(25))
+
+
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")

@@ -1,15 +1,18 @@
 """Quality rules: count-based rules, then the distance of a text's histograms from its language's.
 
-A text is compared with the reference of its language twice: by the shares of character classes
-(capitals, digits, blanks, punctuation, symbols, all others) and by the shares of the language's
-most common words. References are averages over all documents of the corpus that pass the
+A text is compared with the reference of its language by the shares of character classes (capitals,
+digits, blanks, punctuation, symbols, all others), by the shares of the language's most common words,
+and by the share of all these words together. References are averages over all documents of the corpus that pass the
 count-based rules. The distance is the Jensen-Shannon distance, from 0 (same shares) to 1 (nothing
-in common). Short texts have noisy histograms, so each comparison has a minimum length below which
-it is skipped.
+in common). Short texts have noisy histograms: over ``k`` bins and ``n`` words, chance alone gives a
+squared distance of about chi-square(k - 1) / (8 n ln 2). The limits allow for that and so fall with
+the length of the text. Few bins have little noise, which is why the last comparison tells even short
+texts apart.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -40,11 +43,10 @@ class QualityRules:
     min_words: int = 20
     #: Largest share, in percent, of words that lie in 8-word windows found twice or more.
     max_repeated_percent: int = 30
-    #: Distances beyond these reject a text of at least so many words.
-    max_class_distance: float = 0.25
-    class_min_words: int = 60
-    max_word_distance: float = 0.3
-    word_min_words: int = 100
+    #: Distance from its language that a good text may have whatever its length.
+    own_distance: float = 0.15
+    #: Sampling noise allowed on top, in standard deviations above its mean.
+    noise_deviations: float = 4.0
 
 
 def _pairs(items: Column, apart: int) -> Column:
@@ -187,6 +189,18 @@ def language_references(measured: DataFrame, column: str, rules: QualityRules) -
     return good.groupBy(m["lang"].alias("reference_lang")).agg(*means)
 
 
+def _beyond(found: Column, bins: int, n_words: Column, rules: QualityRules) -> Column:
+    """Whether a distance over ``bins`` shares is more than good texts of ``n_words`` words have."""
+    free = bins - 1
+    noise = (free + rules.noise_deviations * math.sqrt(2 * free)) / (8 * math.log(2))
+    return F.coalesce(found * found > rules.own_distance**2 + noise / F.greatest(n_words, F.lit(1)), F.lit(False))
+
+
+def _common_or_not(shares: Column) -> Column:
+    """Shares of common words together and of all others, which come last in ``shares``."""
+    return let(F.element_at(shares, -1), lambda others: F.array(1 - others, others))
+
+
 def rate_quality(
     docs: DataFrame,
     text: str = "text",
@@ -208,10 +222,12 @@ def rate_quality(
     m = F.col("_m")
     by_class = distance(m["classes"], F.col("mean_classes"))
     by_word = distance(m["common"], F.col("mean_common"))
-    judged = joined.select(ROW, "_m", by_class.alias("_by_class"), by_word.alias("_by_word"))
-    unlike = ((F.col("_by_class") > rules.max_class_distance) & (m["n_words"] >= rules.class_min_words)) | (
-        (F.col("_by_word") > rules.max_word_distance) & (m["n_words"] >= rules.word_min_words)
+    by_share = distance(_common_or_not(m["common"]), _common_or_not(F.col("mean_common")))
+    judged = joined.select(
+        ROW, "_m", by_class.alias("_by_class"), by_word.alias("_by_word"), by_share.alias("_by_share")
     )
+    bins = {"_by_class": len(COUNTED_CLASSES) + 3, "_by_word": max(map(len, COMMON_WORDS.values())) + 1, "_by_share": 2}
+    unlike = reduce(lambda a, b: a | b, [_beyond(F.col(c), n, m["n_words"], rules) for c, n in bins.items()])
     failed = _base_failed(m, rules)
     counts = [m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     verdict = F.struct(
@@ -219,7 +235,7 @@ def rate_quality(
         F.col("_by_class").alias("class_distance"),
         F.col("_by_word").alias("word_distance"),
         failed.alias("base_failed"),
-        (~failed & ~F.coalesce(unlike, F.lit(False))).alias("kept"),
+        (~failed & ~unlike).alias("kept"),
     )
     return unpack(judged, into, verdict)
 
