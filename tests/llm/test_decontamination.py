@@ -33,13 +33,26 @@ def test_planted_passages(spark, monkeypatch, block):
         expected[len(texts), i] = (len(before), (len(words) - len(replaced)) / len(words))
         texts.append(" ".join(before + words + rng.choices(VOCABULARY, k=20)).upper().replace(" ", ", \n"))
     texts += [" ".join(rng.choices(VOCABULARY, k=300)) for _ in range(50)]
-    texts += [" ".join(item.split()[: len(item.split()) // 2]) for item in items]
+    for i, item in enumerate(items):
+        words = item.split()
+        half = len(words) // 2
+        if half >= 13:  # long enough to count by itself
+            expected[len(texts), i] = (0, half / len(words))
+        texts.append(" ".join(words[:half]))
     docs = documents(spark, texts)
     found = find_overlaps(docs.union(docs), benchmark_table(spark, [*items, None, "", "one two"])).collect()
     assert len(found) == len(expected)
     assert {(r.doc_id, r.item_id): (r.start_word, pytest.approx(r.overlap)) for r in found} == expected
 
 
+def test_parts_of_an_item_and_copies_with_a_word_more_or_less(spark):
+    words = random.Random(4).sample(VOCABULARY, 60)
+    texts = [words[:45], words[15:], [*words[:30], "more", *words[30:]], words[:29] + words[30:], words[20:32]]
+    found = find_overlaps(documents(spark, [" ".join(t) for t in texts]), benchmark_table(spark, [" ".join(words)]))
+    places = {r.doc_id: (r.start_word, round(r.overlap * 60)) for r in found.collect()}
+    assert places == {0: (0, 45), 1: (-15, 45), 2: (0, 30), 3: (-1, 30)}
+
+
 def test_repetitive_texts_match_the_exhaustive_comparison(spark):
     texts, items = random_texts(["a ", "b ", "c "], 40, 40, 2), random_texts(["a ", "b ", "c "], 20, 14, 3)
     found = {(r.doc_id, r.item_id): r.overlap for r in find_overlaps(documents(spark, texts), benchmark_table(spark, items)).collect()}

@@ -3,21 +3,25 @@
 A seed hashes four words of a five- or seven-word window and ignores the words between them, so it
 still matches when a word there was replaced. Seeds of all benchmark items are joined with the seeds
 of all documents. Each hit names an alignment of an item with a document; along it the item's words
-are compared with the document's one by one, and the overlap counts if enough of them agree.
+are compared with the document's one by one. The overlap counts if enough of them agree, over the whole
+item or within any window of it, so parts of an item and copies with words put in or left out count too.
 Words are compared in lower case and without punctuation.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.corpus import corpus_table, saved
+from tunelens.llm.corpus import corpus_table, let, saved
 
 #: Share of an item's words that must stand in the document, each at its place.
 MIN_OVERLAP = 0.8
+#: Words of the windows in which the same share is enough: 13 of 16 words.
+WINDOW = 16
 #: Word positions that each seed looks at; it ignores the words between them.
 MASKS = ((0, 1, 3, 4), (0, 1, 5, 6))
 SHORTEST = min(mask[-1] for mask in MASKS) + 1
@@ -41,10 +45,17 @@ def _seeds(texts: DataFrame) -> DataFrame:
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _agreement(document: Column, item: Column, shift: Column) -> Column:
-    """Share of the item's words found in the document at ``shift`` places further on."""
-    equal = F.filter(item, lambda w, i: F.coalesce(F.get(document, i + shift) == w, F.lit(False)))
-    return F.size(equal) / F.size(item)
+def _agreeing(document: Column, item: Column, shift: Column) -> Column:
+    """Places of the item's words that the document has ``shift`` places further on, in order."""
+    places = F.transform(item, lambda w, i: F.when(F.get(document, i + shift) == w, i))
+    return F.array_compact(places)
+
+
+def _dense(places: Column, enough: int) -> Column:
+    """Whether a window of ``WINDOW`` words holds ``enough`` of the ``places``."""
+    n = F.greatest(F.size(places) - enough + 1, F.lit(0))
+    spans = F.zip_with(F.slice(places, 1, n), F.slice(places, F.lit(enough), n), lambda first, last: last - first)
+    return F.exists(spans, lambda span: span < WINDOW)
 
 
 def find_overlaps(
@@ -58,7 +69,10 @@ def find_overlaps(
 ) -> DataFrame:
     """Documents that hold a benchmark item: ``key``, ``item_id``, ``start_word``, ``overlap``.
 
-    One row for each pair of document key and item, with the best alignment. Items with fewer than
+    An item is held if ``min_overlap`` of its words stand in the document, each at its place, or that
+    share of any ``WINDOW`` words in a row. One row for each pair of document key and item, with the best
+    alignment: ``overlap`` is the share of all the item's words that agree there, and ``start_word`` is
+    where the item's first word belongs, below 0 if the document begins later. Items with fewer than
     five words have no seed and are never found. Null and empty texts hold nothing; rows with a null
     key are searched like others and reported under that key. Repeated rows are reported once. Other
     columns are ignored. Either table may be empty.
@@ -68,17 +82,26 @@ def find_overlaps(
     blocks = -(-(items.agg(F.sum(F.size("passage"))).first()[0] or 0) // BLOCK_WORDS) or 1
     texts = docs.select(F.col(key).alias(key), tokens(F.col(text)).alias("words"))
     shift = F.col("at") - F.col("item_at")
+    enough = math.ceil(min_overlap * WINDOW)
     found = []
     for block in range(blocks):
         part = items.where(F.pmod("id", F.lit(blocks)) == block) if blocks > 1 else items
         wanted = _seeds(part.select("id", F.col("passage").alias("words")))
         wanted = wanted.select("seed", F.col("at").alias("item_at"), "id")
         hits = _seeds(texts).join(F.broadcast(wanted), "seed").join(F.broadcast(part), "id")
-        overlap = _agreement(F.col("words"), F.col("passage"), shift)
-        found.append(hits.select(key, "item", overlap.alias("overlap"), shift.alias("start_word")))
-    best = F.max(F.struct("overlap", (-F.col("start_word")).alias("back"))).alias("best")
+        places = _agreeing(F.col("words"), F.col("passage"), shift)
+        measured = let(
+            places,
+            lambda p: F.struct(
+                ((F.size(p) / F.size("passage") >= min_overlap) | _dense(p, enough)).alias("held"),
+                (F.size(p) / F.size("passage")).alias("overlap"),
+                (-shift).alias("back"),
+            ),
+        )
+        found.append(hits.select(key, "item", measured.alias("measured")))
+    best = F.max("measured").alias("best")
     # Filtering after the aggregation keeps the comparison out of the join, which then runs as generated code.
-    overlaps = reduce(DataFrame.union, found).groupBy(key, "item").agg(best).where(F.col("best.overlap") >= min_overlap)
+    overlaps = reduce(DataFrame.union, found).groupBy(key, "item").agg(best).where("best.held")
     return overlaps.select(key, F.col("item").alias("item_id"), (-F.col("best.back")).alias("start_word"), "best.overlap")
 
 
