@@ -43,10 +43,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    found = find_overlaps(docs, corpus_table(spark, sf_dir, "benchmark"))
-    found = saved(found.select(F.col("doc_id").alias(RESULT)).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(RESULT)), "left_anti")
+    """Drops documents that hold a passage of the benchmark, but no others with the same or no id."""
+    marked = docs.withColumn(MARK, F.xxhash64("doc_id", "text"))
+    found = find_overlaps(marked, corpus_table(spark, sf_dir, "benchmark"), key=MARK)
+    found = saved(found.select(MARK).distinct(), "contaminated")
+    return marked.join(found, MARK, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
