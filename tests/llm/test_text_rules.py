@@ -112,6 +112,15 @@ def test_personal_data_checksums_and_context(spark):
     assert "ssn" in kinds[2] and "ssn" not in kinds[3]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Published example account numbers with words, or another account, behind them.
+    accounts = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "NO93 8601 1117 947"]
+    texts = [f"IBAN {a} BIC GKCCBEBB" for a in accounts] + [" ".join(accounts)]
+    found = keyed(find_personal_data(documents(spark, texts)))
+    spans = [[texts[i][s.start : s.end] for s in found[i].personal_data if s.kind == "iban"] for i in range(5)]
+    assert spans == [*([a] for a in accounts), accounts]
+
+
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 TOKEN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 

@@ -53,6 +53,46 @@ def mod97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), step) == 1
 
 
+#: Length of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Accounts as long as their country has them, so that a word behind one is not taken in.
+
+    Countries that are not listed may have any length.
+    """
+
+    def account(length: int, countries: str) -> str:
+        fours, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{last}"
+
+    listed = "|".join(account(n, countries) for n, countries in IBAN_LENGTHS.items())
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    other = f"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{listed}|{other})(?![A-Za-z0-9])"
+
+
 def _small_parts(address: Column) -> Column:
     """Every dotted part is 255 at most, however many leading zeros it has."""
     part = F.transform(F.split(address, "\\."), lambda p: F.regexp_replace(p, "^0+(?=.)", ""))
@@ -107,7 +147,7 @@ KINDS = (
     Kind(
         "iban",
         "[A-Z]{2}[0-9]{2}",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         mod97,
         0.7,
         "bank|account|iban|konto|cuenta|compte",
