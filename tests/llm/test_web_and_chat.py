@@ -38,6 +38,12 @@ def test_main_text_of_unseen_pages(spark):
     assert extract_main_text(pages.where("page_id < 0")).count() == 0
 
 
+def test_pages_without_the_closing_tag_of_their_head(spark):
+    open_head = [PAGES[0].replace("</head>", ""), PAGES[0].replace("</head><body>", ""), PAGES[0].replace("</head>", "<noscript>")]
+    pages = spark.createDataFrame(list(enumerate(open_head)), "page_id long, html string")
+    assert [r.text for r in extract_main_text(pages).collect()] == ["\n\n".join(PLAIN)] * 3
+
+
 def response(number, body, content_type="text/html; charset=latin-1", more=""):
     headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{number}>", "WARC-Target-URI": f"http://x/{number}"}
     head = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\n{more}\r\n".encode()

@@ -33,6 +33,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset(
     "head title script style noscript template iframe object svg canvas audio video select textarea button".split()
 )
+#: Elements that can stand in a head; any other ends it, as its closing tag may be left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 #: Elements that an opening tag of the same group ends.
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 SCOPES = frozenset("ul ol dl table article section div body html main aside nav footer header form".split())
@@ -97,7 +99,14 @@ class Page(HTMLParser):
                 return 0
         return 0
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        """Closes a head that is the innermost open element, or one that is open ``anywhere``."""
+        if "head" in (self._tags if anywhere else self._tags[-1:]):
+            self._close_to(self._tags.index("head"))
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(anywhere=tag == "body")
         if tag == "br":
             self._text.append(" ")
         if tag in ("html", "br") or tag in VOID and tag in INLINE:
@@ -129,6 +138,8 @@ class Page(HTMLParser):
         return None
 
     def handle_data(self, data: str) -> None:
+        if self._tags[-1] == "head" and data.strip():
+            self._end_head()
         element = self.elements[self._open[-1]]
         if not element.hidden:
             self._text.append(data)
