@@ -10,7 +10,7 @@ import pytest
 
 from tunelens.llm.chat import escape, format_conversations, read_windows, unescape
 from tunelens.llm.page_text import extract_main_text
-from tunelens.llm.warc import derive_records, digest, write_warc
+from tunelens.llm.warc import derive_records, digest, parse_response, visible_text, write_warc
 
 from .support import keyed
 
@@ -89,6 +89,14 @@ def test_warc_derivatives(spark, tmp_path):
     assert derive_records(table.where("headers is null")).count() == 0
 
 
+def test_pages_with_an_open_head_and_bodies_of_several_members():
+    page = "<html><head><title>t</title><meta name=a><body><p>one</p><p>two</p>"
+    assert visible_text(page) == visible_text(page.replace("<body>", "")) == "one\ntwo"
+    packed = gzip.compress(b"<p>one</p>") + gzip.compress(b"<p>two</p>")
+    for behind in (b"", b"\0\0"):
+        assert parse_response(response(1, packed + behind, more="Content-Encoding: gzip\r\n")[1])[2] == b"<p>one</p><p>two</p>"
+
+
 PIECES = ["<|end|>", "<|start|>", "<\\|end|>", "</s>", "[INST]", "[/INST]", "<\\\\", "<|text|>", "a", "\n", "<", "\\", "|", "é", "\U0001f600", "<<SYS>>"]
 
 

@@ -30,7 +30,8 @@ _SCHEMA = pa.schema(
         ("content", pa.string()),
     ]
 )
-_NOT_SHOWN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|head|title|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: A head needs no pattern: what it holds is listed here or has no text, and its closing tag may be left out.
+_NOT_SHOWN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|aside|br|pre)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
@@ -57,12 +58,27 @@ def parse_response(content: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
         body = _unchunked(body)
     if known.get("content-encoding") in ("gzip", "x-gzip", "deflate"):
         try:
-            body = zlib.decompressobj(47).decompress(body)
+            body = _unpacked(body)
         except zlib.error:
             pass
     return status, headers, body
 
 
+def _unpacked(body: bytes) -> bytes:
+    """All members of a compressed body; what follows the last one and is not compressed is left out."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(47)
+        try:
+            parts.append(member.decompress(body))
+        except zlib.error:
+            if not parts:
+                raise
+            break
+        body = member.unused_data
+    return b"".join(parts)
+
+
 def _unchunked(body: bytes) -> bytes:
     parts, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:
