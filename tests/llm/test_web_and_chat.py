@@ -130,6 +130,6 @@ def test_chat_windows_round_trip(spark, budget, history):
     assert {k: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for k, r in found.items()} == expected
     for w in windows.collect():
         turns = w.text.count("<|start|>")
-        assert w.n_tokens <= budget or turns - w.n_repeated == 1
+        assert w.n_tokens <= budget or turns == 1
         assert w.n_repeated < turns
     assert format_conversations(table.where("conv_id < 0")).count() == 0

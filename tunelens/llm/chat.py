@@ -6,7 +6,7 @@ takes out again.
 
 Running sums of turn lengths decide where a window ends: always between turns, and before it would
 exceed the budget. Every window repeats the system turn and, for context, the latest turns that fit
-into the history budget. Repeated turns are not trained on again: the loss mask of a window covers
+into the history budget, as far as they leave room for the window's first new turn. Repeated turns are not trained on again: the loss mask of a window covers
 the texts of its new assistant turns only, so every answer is a target exactly once.
 """
 
@@ -52,23 +52,29 @@ class _Windows:
     def __init__(self, key, budget: int, history: int, count: Callable[[str], int]):
         self.key, self.budget, self.history, self.count = key, budget, history, count
         self.number, self.total, self.begun = 0, 0, 0
-        self.system, self.repeated, self.new = [], [], []
+        self.system, self.again, self.new = [], [], []
 
     def add(self, role: str, text: str) -> dict | None:
         """Takes the next turn; returns the window before it if the turn no longer fits."""
         head = f"{START}{escape(role)}{TEXT}"
         turn = (head, escape(text), role == "assistant")
         size = self.count(head + turn[1] + END)
-        context = sum(n for n, _ in self.system * bool(self.number) + self.repeated)
-        done = self.close() if self.new and context + self.total + size - self.begun > self.budget else None
+        done = None
+        if self.new and self._repeated() + self.total + size - self.begun > self.budget:
+            done = self.close()
+            while self.again and self._repeated() + size > self.budget:
+                del self.again[1 if self.system and len(self.again) > 1 else 0]  # the system turn goes last
         if not self.number and not self.new and role == "system":
             self.system = [(size, turn)]
         self.new.append((size, turn))
         self.total += size
         return done
 
+    def _repeated(self) -> int:
+        return sum(n for n, _ in self.again)
+
     def close(self) -> dict:
-        again = self.system * bool(self.number) + self.repeated
+        again = self.again
         parts, loss, at = [], [], 0
         for i, (_, (head, text, target)) in enumerate(again + self.new):
             at += len(head)
@@ -85,12 +91,12 @@ class _Windows:
             "loss": loss,
         }
         latest, room = [], self.history
-        for item in reversed(self.repeated + self.new):
+        for item in reversed(again + self.new):
             if item[0] > room or item in self.system:
                 break
             latest.insert(0, item)
             room -= item[0]
-        self.number, self.begun, self.repeated, self.new = self.number + 1, self.total, latest, []
+        self.number, self.begun, self.again, self.new = self.number + 1, self.total, self.system + latest, []
         return window
 
 
