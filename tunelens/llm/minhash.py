@@ -43,7 +43,15 @@ HOT_SHARE = 0.02
 
 _SEEDS = np.random.default_rng(2024).integers(0, 1 << 32, (2, BANDS * BAND_VALUES), np.uint64).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
-_FEATURES = "n long, digest string, shingles array<long>, signature array<int>"
+_FEATURES = "n long, digest string, signature array<int>"
+
+
+class _Hashes(dict):
+    """Hash of every word met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        found = self[word] = xxhash.xxh64_intdigest(word)
+        return found
 
 
 def _mixed(bits: np.ndarray) -> np.ndarray:
@@ -51,14 +59,10 @@ def _mixed(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> np.uint64(32))
 
 
-def shingle_set(text: str | None, known: dict[bytes, int] | None = None) -> np.ndarray:
+def shingle_set(text: str | None, known: _Hashes) -> np.ndarray:
     """Sorted distinct hashes of the word pairs of ``text``; a single word stands for itself."""
-    known = {} if known is None else known
     tokens = (text or "").encode("utf-8", "replace").lower().split()
-    for token in tokens:
-        if token not in known:
-            known[token] = xxhash.xxh64_intdigest(token)
-    hashes = np.fromiter((known[token] for token in tokens), np.uint64, len(tokens))
+    hashes = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
     if len(hashes) > 1:
         hashes = _mixed(hashes[:-1]) * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
     return np.unique(_mixed(hashes))
@@ -74,16 +78,24 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def _features(texts: pd.Series) -> pd.DataFrame:
-    known: dict[bytes, int] = {}
-    rows = []
+def _sets(texts: pd.Series) -> Iterator[np.ndarray]:
+    known = _Hashes()
     for text in texts:
-        found = shingle_set(text, known)
-        values = signature(found).view(np.int32) if len(found) else None
-        rows.append((len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), found.view(np.int64), values))
+        yield shingle_set(text, known)
         if len(known) > 1 << 20:
             known.clear()
-    return pd.DataFrame(rows, columns=["n", "digest", "shingles", "signature"])
+
+
+def _features(texts: pd.Series) -> pd.DataFrame:
+    rows = [
+        (len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signature(found).view(np.int32) if len(found) else None)
+        for found in _sets(texts)
+    ]
+    return pd.DataFrame(rows, columns=["n", "digest", "signature"])
+
+
+def _shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([found.view(np.int64) for found in _sets(texts)], dtype=object)
 
 
 def _near(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -211,11 +223,19 @@ def _crowded_links(members: DataFrame, sets: DataFrame, centres: DataFrame) -> D
     return found.where("a is not null").select("a", "b").union(across)
 
 
-def near_copy_links(sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all near copies among ``sets``: ``node, n, shingles, signature``."""
-    keyed = _buckets(sets)
+def near_copy_links(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect all near copies among the texts whose ``node`` is in ``distinct``.
+
+    ``texts`` holds ``(node, signature, content)``. Full sets are made only where sets share a bucket.
+    """
+    keyed = _buckets(texts.select("node", "signature").join(distinct, "node", "left_semi"))
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    members = saved(keyed.join(shared.where("first <> last").drop("last"), "bucket"), "minhash-buckets")
+    shared = saved(shared.where("first <> last").drop("last"), "minhash-shared")
+    members = saved(keyed.join(shared, "bucket"), "minhash-buckets")
+    nodes = saved(members.select("node").distinct(), "minhash-nodes")
+    shingles = F.pandas_udf(_shingles, "array<long>")
+    sets = texts.join(nodes, "node", "left_semi").withColumn("shingles", shingles("content"))
+    sets = saved(sets.select("node", F.size("shingles").alias("n"), "signature", "shingles"), "minhash-sets")
     first = saved(_first_links(members, sets), "minhash-links")
     return first.union(_crowded_links(members, sets, component_centres(first)))
 
@@ -236,16 +256,21 @@ def group_near_copies(
     named ``into`` is replaced. An empty table gives an empty result. ``columns`` names the input
     columns to return, all by default; ``key`` must be among them.
     """
-    features = F.pandas_udf(_features, _FEATURES)
-    marked = docs.select(row_of(docs, columns), features(F.col(f"`{text}`")).alias("found"))
-    marked = marked.select(ROW, "found.*", F.monotonically_increasing_id().alias("node"))
-    marked = saved(marked, "minhash")
+    content = F.col(f"`{text}`")
+    carried = columns is None or text in columns
+    marked = docs.select(
+        row_of(docs, columns),
+        *([] if carried else [content.alias("content")]),
+        F.pandas_udf(_features, _FEATURES)(content).alias("found"),
+        F.monotonically_increasing_id().alias("node"),
+    )
+    marked = saved(marked.select("*", "found.*").drop("found"), "minhash")
     classes = marked.where("n > 0").groupBy("digest").agg(
         F.min("node").alias("node"), F.min(F.col(ROW)[key]).alias("least"), F.count(F.lit(1)).alias("copies")
     )
-    classes = saved(classes, "minhash-sets")
-    sets = marked.select("node", "n", "shingles", "signature").join(classes.select("node"), "node", "left_semi")
-    centres = component_centres(near_copy_links(sets))
+    classes = saved(classes, "minhash-classes")
+    texts = marked.select("node", "signature", (F.col(ROW)[text] if carried else F.col("content")).alias("content"))
+    centres = component_centres(near_copy_links(classes.select("node"), texts))
     placed = classes.join(centres, "node", "left").select(
         "digest", "least", "copies", F.coalesce("centre", "node").alias("centre")
     )
