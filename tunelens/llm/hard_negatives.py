@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tunelens.llm.corpus import corpus_table, saved
 
 #: Rows with sorted lists of their own, on average.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 #: Anchors searched together in one block, on average.
 GROUP_ANCHORS = 1024
-#: Depth of the first look into the sorted lists; each further look doubles it.
+#: Depth of the first look into the sorted lists; each further look goes four times as deep.
 FIRST_DEPTH = 16
 
 POSITIVES = 5
@@ -39,29 +39,48 @@ SCALE = 256
 
 
 class SortedLists:
-    """The rows of a block with one list of row numbers per dimension, lowest value first."""
+    """The rows of a block with one list per dimension, sorted by that dimension.
+
+    ``values`` holds the lists, lowest value first. ``places`` says where each row stands in every
+    list, read from the top in its first half and from the bottom in the second.
+    """
 
     def __init__(self, vectors: np.ndarray):
+        n, self.width = vectors.shape
+        lists = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, lists, axis=0)
+        place = np.empty((self.width, n), np.min_scalar_type(n))
+        np.put_along_axis(place, lists.T, np.arange(n, dtype=place.dtype)[None], axis=1)
+        self.places = np.concatenate((n - 1 - place, place))
+        self.largest = int(np.abs(vectors).max(initial=0))
         self.vectors = vectors
-        self.lists = np.argsort(vectors, axis=0, kind="stable")
+        self.floats = vectors.astype(np.float32)
+
+    def scores(self, rows: np.ndarray | slice, anchor: np.ndarray) -> np.ndarray:
+        """Exact integer scores; floating point is used where it is exact, for its speed."""
+        bound = self.largest * int(np.abs(anchor).max(initial=0)) * self.width
+        if bound < 1 << 24:
+            return (self.floats[rows] @ anchor.astype(np.float32)).astype(np.int64)
+        return self.vectors[rows] @ anchor
 
     def read(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Steps of ``(new rows, their scores, threshold)``: no later row scores above the threshold."""
         n = len(self.vectors)
         used = np.flatnonzero(anchor)
+        if not len(used):
+            yield np.arange(n), np.zeros(n, np.int64), -math.inf
+            return
         rising = anchor[used] < 0
-        seen = np.zeros(n, bool)
-        start, depth = 0, FIRST_DEPTH
-        while start < n and len(used):
-            places = np.arange(start, min(depth, n))[:, None]
-            rows = self.lists[np.where(rising, places, n - 1 - places), used]
-            new = np.unique(rows[~seen[rows]])
-            seen[new] = True
-            last = self.vectors[rows[-1], used]
-            yield new, self.vectors[new] @ anchor, int(last @ anchor[used])
-            start, depth = depth, 2 * depth
-        rest = np.flatnonzero(~seen)
-        yield rest, self.vectors[rest] @ anchor, -math.inf
+        met = self.places[used + rising * self.width].min(axis=0)  # depth at which each row comes up
+        start, depth, every = 0, FIRST_DEPTH, None
+        while start < n:
+            depth = min(depth, n)
+            new = np.flatnonzero((met >= start) & (met < depth))
+            last = self.values[np.where(rising, depth - 1, n - depth), used]
+            if every is None and 8 * len(new) > n:  # from here on, one pass is cheaper than picking rows
+                every = self.scores(slice(None), anchor)
+            yield new, self.scores(new, anchor) if every is None else every[new], int(last @ anchor[used])
+            start, depth = depth, 4 * depth
 
 
 class _Wanted:
@@ -72,8 +91,11 @@ class _Wanted:
         self.rows = np.zeros((3, 0), np.int64)
 
     def offer(self, scores: np.ndarray, ids: np.ndarray, numbers: np.ndarray) -> None:
-        fit = (scores >= self.low) & (scores <= self.high)
-        if fit.any():
+        fit = np.flatnonzero((scores >= self.low) & (scores <= self.high))
+        if len(fit) > self.size:
+            own = scores[fit]
+            fit = fit[own >= np.partition(own, -self.size)[-self.size]]
+        if len(fit):
             rows = np.concatenate((self.rows, np.stack((-scores[fit], ids[fit], numbers[fit]))), axis=1)
             self.rows = rows[:, np.lexsort(rows[::-1])[: self.size]]
             if self.rows.shape[1] == self.size:
@@ -88,8 +110,9 @@ def _search(lists: SortedLists, anchor: np.ndarray, fits: np.ndarray, ids, numbe
     for new, scores, threshold in lists.read(anchor):
         own = fits[new]
         new, scores = new[own], scores[own]
+        own_ids, own_numbers = ids[new], numbers[new]
         for window in wanted:
-            window.offer(scores, ids[new], numbers[new])
+            window.offer(scores, own_ids, own_numbers)
         if all(window.settled(threshold) for window in wanted):
             return
 
