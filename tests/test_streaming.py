@@ -15,7 +15,7 @@ from tunelens.plans import listening as P
 from tunelens.plans import streams as S
 from tunelens.plans import titles as T
 from tunelens.sources.tables import read_table, read_tables, stream_table
-from tunelens.streaming import hourly, running
+from tunelens.streaming import histories, hourly, running
 from tunelens.streaming.listens import create_event_table, keep_distinct_events, read_events
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (S.streaming_title_word_counts, T.TITLE_WORD_COUNTS_SQL),
     (S.streaming_genre_share_by_gender, P.GENRE_SHARE_BY_GENDER_SQL),
     (S.windowed_hourly_plays_by_genre, P.HOURLY_PLAYS_BY_GENRE_SQL),
+    (S.streaming_listening_sessions, E.LISTENING_SESSIONS_SQL),
+    (S.repeat_listen_labels, S.REPEAT_LISTEN_LABELS_SQL),
 ]
 
 
@@ -173,3 +175,52 @@ def test_listens_table_reads_empty_before_any_play(spark, sf_dir):
     plays = stream_table(spark, f"{root}/landing", "plays")
     append_listens(plays, members, songs, f"{root}/listens", f"{root}/checkpoint").awaitTermination()
     assert read_listens_table(spark, f"{root}/listens").count() == 0
+
+
+def arrived(files: list[str]):
+    """DuckDB over the plays of these files only."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW plays AS SELECT * FROM read_parquet({files})")
+    return con
+
+
+HISTORIES = [
+    (histories.keep_sessions, histories.read_sessions, E.LISTENING_SESSIONS_SQL),
+    (histories.keep_repeat_labels, histories.read_repeat_labels, S.REPEAT_LISTEN_LABELS_SQL),
+]
+
+
+@pytest.mark.parametrize("keep,read,sql", HISTORIES, ids=["sessions", "repeats"])
+def test_histories_follow_late_plays_restarts_and_replays(spark, sf_dir, keep, read, sql):
+    files = land(spark, sf_dir, 5)
+    # The third part comes last, so its plays are late; the second comes twice.
+    order = [files[0], files[1], files[3], files[1], files[4], files[2]]
+    root = tempfile.mkdtemp(prefix="histories-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    paths = running.StreamPaths(f"{root}/checkpoint", f"{root}/result")
+    plays = stream_table(spark, landing, "plays", max_files_per_trigger=1)
+    for first, last, replay in ((0, 2, True), (2, 4, False), (4, 6, True)):
+        drop(order[first:last], landing, first)
+        keep(plays, paths).awaitTermination()
+        if replay:
+            forget_last_commit(paths.checkpoint)
+            keep(plays, paths).awaitTermination()
+        assert_same_rows(spark_rows(read(spark, paths)), duck_rows(arrived(order[:last]), sql))
+
+
+def test_sessions_of_plays_in_time_need_only_recent_state(spark, sf_dir):
+    files = land(spark, sf_dir, 6)
+    root = tempfile.mkdtemp(prefix="bounded-")
+    landing = f"{root}/landing"
+    os.makedirs(landing)
+    drop(files, landing, 0)
+    paths = running.StreamPaths(f"{root}/checkpoint", f"{root}/result")
+    query = histories.keep_sessions(stream_table(spark, landing, "plays", max_files_per_trigger=1), paths, late="5 days")
+    query.awaitTermination()
+    state = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert state[-1] < max(state)
+    assert_same_rows(spark_rows(histories.read_sessions(spark, paths)), duck_rows(duck_for(sf_dir), E.LISTENING_SESSIONS_SQL))

@@ -26,26 +26,29 @@ def distinct_play_events(plays: DataFrame) -> DataFrame:
     return plays.groupBy(*EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
 
 
-def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
-    """Sessions of each listener: ``(msno, session_start, session_end, plays, songs)``.
+def _starts(at: str, before: str, by: Window, minutes: int) -> Column:
+    """``at`` where it follows ``before`` of the preceding row by more than ``minutes``, else null."""
+    last = F.lag(before).over(by)
+    return F.when(last.isNull() | (F.col(at) > last + F.expr(f"interval {minutes} minutes")), F.col(at))
 
-    A gap of more than ``minutes`` ends a session. Sessions are first found within each day, so no task
-    has to order all events of a busy listener; the days' sessions, few per listener, are then joined up.
-    """
-    events = distinct_play_events(plays).where("played_at is not null")
-    pause = F.expr(f"interval {minutes} minutes")
 
-    def start(at: str, before: str, by: Window) -> Column:
-        last = F.lag(before).over(by)
-        return F.when(last.isNull() | (F.col(at) > last + pause), F.col(at))
+def day_sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """Songs of the sessions found within each UTC day: ``(msno, part, song_id, n, until)``.
 
+    ``part`` is the session's start on that day, ``n`` counts the song's events and ``until`` is its last.
+    ``events`` are distinct and have a ``played_at``.
+    """
     day = Window.partitionBy("msno", F.floor(F.unix_micros("played_at") / 86_400_000_000)).orderBy("played_at")
-    parts = events.withColumn("begun", start("played_at", "played_at", day))
+    parts = events.withColumn("begun", _starts("played_at", "played_at", day, minutes))
     parts = parts.withColumn("part", F.last("begun", ignorenulls=True).over(day))
-    heard = parts.groupBy("msno", "part", "song_id").agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
+    return parts.groupBy("msno", "part", "song_id").agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
+
+
+def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
+    """``(msno, session_start, session_end, plays, songs)`` from the rows of ``day_sessions``."""
     whole = Window.partitionBy("msno").orderBy("part")
     joined = heard.groupBy("msno", "part").agg(F.max("until").alias("until"))
-    joined = joined.withColumn("begun", start("part", "until", whole))
+    joined = joined.withColumn("begun", _starts("part", "until", whole, minutes))
     joined = joined.select(
         F.col("msno").alias("listener"),
         F.col("part").alias("begin"),
@@ -58,3 +61,13 @@ def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
         .groupBy("msno", "session_start")
         .agg(F.max("until").alias("session_end"), F.sum("n").alias("plays"), F.count("song_id").alias("songs"))
     )
+
+
+def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
+    """Sessions of each listener: ``(msno, session_start, session_end, plays, songs)``.
+
+    A gap of more than ``minutes`` ends a session. Sessions are first found within each day, so no task
+    has to order all events of a busy listener; the days' sessions, few per listener, are then joined up.
+    """
+    events = distinct_play_events(plays).where("played_at is not null")
+    return whole_sessions(day_sessions(events, minutes), minutes)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelens.plans.listening import LISTENS_CTE
 from tunelens.sources.tables import read_tables, run_folder, stream_table, table_stream_path
-from tunelens.streaming import hourly, running
+from tunelens.streaming import histories, hourly, running
 from tunelens.streaming.listens import append_listens, read_listens_table
 
 
@@ -76,3 +76,35 @@ def windowed_hourly_plays_by_genre(spark: SparkSession, tables_dir: str) -> Data
     query.awaitTermination()
     hourly.close_remaining(spark, root)
     return hourly.closed_hours(spark, root)
+
+
+def _run_histories(spark: SparkSession, tables_dir: str, job: str, keep, read) -> DataFrame:
+    root = run_folder(spark, job)
+    paths = running.StreamPaths(checkpoint=f"{root}/checkpoint", result=f"{root}/result")
+    keep(_plays_stream(spark, tables_dir), paths).awaitTermination()
+    return read(spark, paths)
+
+
+def streaming_listening_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listening sessions, kept up to date as plays stream in, late plays included."""
+    return _run_histories(
+        spark, tables_dir, "streaming_listening_sessions", histories.keep_sessions, histories.read_sessions
+    )
+
+
+def repeat_listen_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which listens were followed by the same song within 30 days, labelled as plays stream in."""
+    return _run_histories(
+        spark, tables_dir, "repeat_listen_labels", histories.keep_repeat_labels, histories.read_repeat_labels
+    )
+
+
+REPEAT_LISTEN_LABELS_SQL = """WITH listens AS (
+    SELECT DISTINCT msno, song_id, played_at FROM plays WHERE song_id IS NOT NULL AND played_at IS NOT NULL
+), following AS (
+    SELECT *, lead(played_at) OVER (PARTITION BY msno, song_id ORDER BY played_at) AS later FROM listens
+)
+SELECT msno, song_id, played_at, CASE WHEN later <= played_at + INTERVAL 720 HOUR THEN later END AS next_played_at,
+       CASE WHEN later <= played_at + INTERVAL 720 HOUR THEN true
+            WHEN played_at + INTERVAL 720 HOUR < (SELECT max(played_at) FROM plays) THEN false END AS repeated
+FROM following"""
