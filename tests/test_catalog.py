@@ -29,6 +29,7 @@ CASES = [
     (P.title_genre_locations, P.TITLE_GENRE_LOCATIONS_SQL),
     (P.catalog_build_from_raw, P.CATALOG_BUILD_FROM_RAW_SQL),
     (P.song_master_catalog, P.SONG_MASTER_CATALOG_SQL),
+    (P.catalog_change_feed, P.CATALOG_CHANGE_FEED_SQL),
 ]
 
 

@@ -43,6 +43,7 @@ CASES = [
     (P.artist_reach_by_gender, P.ARTIST_REACH_BY_GENDER_SQL, False),
     (P.listener_genre_affinity, P.LISTENER_GENRE_AFFINITY_SQL, False),
     (events.listening_sessions, events.LISTENING_SESSIONS_SQL, False),
+    (events.frequent_song_sequences, events.FREQUENT_SONG_SEQUENCES_SQL, False),
 ]
 
 

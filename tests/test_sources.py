@@ -48,12 +48,10 @@ def test_csv_with_inferred_types(spark, tmp_path):
     assert sorted(map(tuple, back.collect()), key=str) == [("s1", 3), ("s2", None)]
 
 
-def test_select_fields_and_views(spark):
+def test_select_fields(spark):
     lines = spark.createDataFrame([("S1,Home,1999",), ("S2",)], "value string")
     picked = T.select_fields(lines, ["songid", "songtitle"])
-    T.register_views(picked_titles=picked)
-    got = spark.sql("SELECT songid, songtitle FROM picked_titles ORDER BY songid").collect()
-    assert [tuple(r) for r in got] == [("S1", "Home"), ("S2", None)]
+    assert [tuple(r) for r in picked.orderBy("songid").collect()] == [("S1", "Home"), ("S2", None)]
     assert T.delimited_table(lines, SONG_TITLES).schema == SONG_TITLES
 
 

@@ -239,3 +239,36 @@ def song_master(titles: DataFrame, genres: DataFrame, lines: DataFrame) -> DataF
         chosen.append(best["number" if name == "songgenre" else "text"].alias(name))
         several.append(F.count_if(option) > 1)
     return counted.groupBy("songid").agg(*chosen, reduce(lambda a, b: a | b, several).alias("conflicting"))
+
+
+def usual_artists(rows: DataFrame) -> DataFrame:
+    """``(songid, artistname)``: each song's most frequent artist, ties to the smallest name.
+
+    Nulls and empty texts don't count, and a song without any artist is left out.
+    """
+    counted = rows.where("songid <> '' AND artistname <> ''").groupBy("songid", "artistname").count()
+    usual = F.min(F.struct((-F.col("count")).alias("rank"), "artistname"))
+    return counted.groupBy("songid").agg(usual["artistname"].alias("artistname"))
+
+
+def record_artists(lines: DataFrame) -> DataFrame:
+    """``(songid, artistname)`` of every raw song line that gives a cleaned record, repeats kept."""
+    fields = F.col("fields")
+    readable = song_line_status(lines).where(F.col("status") == KEEP)
+    artist = trim_control(unwrap(field(fields, RECORD_FIELDS["artistname"])))
+    return readable.select(field(fields, 1).alias("songid"), artist.alias("artistname"))
+
+
+def artist_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(songid, change, old_artist, new_artist)`` where two builds of ``(songid, artistname)`` differ.
+
+    ``change`` is 'added', 'removed' or 'changed'; applied to the old build, the rows give the new one.
+    """
+    before, after = (df.withColumnRenamed("artistname", name) for df, name in ((old, "old_artist"), (new, "new_artist")))
+    change = (
+        F.when(F.col("old_artist").isNull(), "added")
+        .when(F.col("new_artist").isNull(), "removed")
+        .when(F.col("old_artist") != F.col("new_artist"), "changed")
+    )
+    both = before.join(after, "songid", "full").withColumn("change", change).where("change is not null")
+    return both.select("songid", "change", "old_artist", "new_artist")

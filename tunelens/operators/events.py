@@ -32,30 +32,39 @@ def _starts(at: str, before: str, by: Window, minutes: int) -> Column:
     return F.when(last.isNull() | (F.col(at) > last + F.expr(f"interval {minutes} minutes")), F.col(at))
 
 
-def day_sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
-    """Songs of the sessions found within each UTC day: ``(msno, part, song_id, n, until)``.
-
-    ``part`` is the session's start on that day, ``n`` counts the song's events and ``until`` is its last.
-    ``events`` are distinct and have a ``played_at``.
-    """
+def _day_parts(events: DataFrame, minutes: int) -> DataFrame:
+    """``events`` with ``part``, the start of their session on their UTC day."""
     day = Window.partitionBy("msno", F.floor(F.unix_micros("played_at") / 86_400_000_000)).orderBy("played_at")
     parts = events.withColumn("begun", _starts("played_at", "played_at", day, minutes))
-    parts = parts.withColumn("part", F.last("begun", ignorenulls=True).over(day))
-    return parts.groupBy("msno", "part", "song_id").agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
+    return parts.withColumn("part", F.last("begun", ignorenulls=True).over(day)).drop("begun")
 
 
-def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
-    """``(msno, session_start, session_end, plays, songs)`` from the rows of ``day_sessions``."""
+def _join_parts(rows: DataFrame, ends: DataFrame, minutes: int) -> DataFrame:
+    """``rows`` with the ``session_start`` of their ``part``; ``ends`` holds ``(msno, part, until)``."""
     whole = Window.partitionBy("msno").orderBy("part")
-    joined = heard.groupBy("msno", "part").agg(F.max("until").alias("until"))
-    joined = joined.withColumn("begun", _starts("part", "until", whole, minutes))
-    joined = joined.select(
+    joined = ends.withColumn("begun", _starts("part", "until", whole, minutes)).select(
         F.col("msno").alias("listener"),
         F.col("part").alias("begin"),
         F.last("begun", ignorenulls=True).over(whole).alias("session_start"),
     )
     same = F.col("msno").eqNullSafe(F.col("listener")) & (F.col("part") == F.col("begin"))
-    songs = heard.join(joined, same).groupBy("msno", "session_start", "song_id")
+    return rows.join(joined, same).drop("listener", "begin")
+
+
+def day_sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
+    """Songs of the sessions found within each UTC day: ``(msno, part, song_id, n, until)``.
+
+    ``part`` is the session's start on that day, ``n`` counts the song's events and ``until`` is its last.
+    ``events`` are distinct and have a ``played_at``.
+    """
+    parts = _day_parts(events, minutes).groupBy("msno", "part", "song_id")
+    return parts.agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
+
+
+def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
+    """``(msno, session_start, session_end, plays, songs)`` from the rows of ``day_sessions``."""
+    ends = heard.groupBy("msno", "part").agg(F.max("until").alias("until"))
+    songs = _join_parts(heard, ends, minutes).groupBy("msno", "session_start", "song_id")
     return (
         songs.agg(F.sum("n").alias("n"), F.max("until").alias("until"))
         .groupBy("msno", "session_start")
@@ -63,6 +72,13 @@ def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
+def session_events(plays: DataFrame, minutes: int = 30) -> DataFrame:
+    """The distinct events that have a ``played_at``, each with the ``session_start`` of its session."""
+    parts = _day_parts(distinct_play_events(plays).where("played_at is not null"), minutes)
+    ends = parts.groupBy("msno", "part").agg(F.max("played_at").alias("until"))
+    return _join_parts(parts, ends, minutes).drop("part")
+
+
 def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
     """Sessions of each listener: ``(msno, session_start, session_end, plays, songs)``.
 

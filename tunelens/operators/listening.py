@@ -352,11 +352,6 @@ def genres_per_listener(plays: DataFrame, members: DataFrame, songs: DataFrame,
     return found.groupBy("cohort", "msno").agg(F.count("genre_ids").alias("n_genres"))
 
 
-def more_genres_than(per_listener: DataFrame, n: int) -> DataFrame:
-    """Listeners with strictly more than ``n`` genres."""
-    return per_listener.where(F.col("n_genres") > n)
-
-
 def diverse_listeners(
     plays: DataFrame,
     members: DataFrame,

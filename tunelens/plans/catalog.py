@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunelens.functions.text import split_fields
 from tunelens.operators import catalog as C
+from tunelens.operators.matching import song_links
 from tunelens.sources import kept
 from tunelens.sources.schemas import SONG_TITLES, TITLE_GENRES
 from tunelens.sources.tables import name_run, publish, read_table, run_folder
@@ -311,6 +312,20 @@ def song_master_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(master, "song_master_catalog")
 
 
+def catalog_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs that would gain, lose or change their artist if cleaned records replaced the genre feed."""
+    old = C.usual_artists(genre_table(spark, tables_dir))
+    new = C.usual_artists(C.record_artists(read_table(spark, tables_dir, "song_lines")))
+    return C.artist_changes(old, new)
+
+
+def audio_song_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The songs each audio summary belongs to, with one typing error allowed in title or artist."""
+    return song_links(
+        title_table(spark, tables_dir), genre_table(spark, tables_dir), audio_table(spark, tables_dir)
+    )
+
+
 def _declared_sql(table: str, fields: list[tuple[str, str]]) -> str:
     cols = []
     for i, (name, kind) in enumerate(fields, start=1):
@@ -364,3 +379,17 @@ SELECT i.songid, max(value) FILTER (name = 'title' AND rank = 1) AS songtitle,
        max(value) FILTER (name = 'place' AND rank = 1) AS location, coalesce(max(rank) > 1, false) AS conflicting
 FROM (SELECT DISTINCT songid FROM facts WHERE songid <> '') i LEFT JOIN ranked r ON i.songid = r.songid
 GROUP BY i.songid"""
+
+CATALOG_CHANGE_FEED_SQL = f"""WITH {_song_status_sql(False)},
+facts AS (
+    SELECT 'old' AS build, songid, artistname FROM ({GENRE_TABLE_SQL})
+    UNION ALL SELECT 'new', songid, artistname
+    FROM (SELECT f[2] AS songid, {_RECORD_SELECT_SQL} FROM st WHERE status = 'ok')
+), usual AS (
+    SELECT build, songid, artistname FROM facts WHERE songid <> '' AND artistname <> '' GROUP BY build, songid, artistname
+    QUALIFY row_number() OVER (PARTITION BY build, songid ORDER BY count(*) DESC, artistname) = 1
+)
+SELECT songid, CASE WHEN o.artistname IS NULL THEN 'added' WHEN n.artistname IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.artistname AS old_artist, n.artistname AS new_artist
+FROM (FROM usual WHERE build = 'old') o FULL JOIN (FROM usual WHERE build = 'new') n USING (songid)
+WHERE o.artistname IS DISTINCT FROM n.artistname"""

@@ -51,12 +51,6 @@ def read_delimited(
     return df
 
 
-def register_views(**frames: DataFrame) -> None:
-    """Names derived tables so that they can be queried with ``spark.sql``."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-
-
 def delimited_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     """Each row as one unquoted line, fields joined by ``sep`` and null written as ``\\N``."""
     return df.select(join_fields(df.columns, sep).alias("value"))
