@@ -1,13 +1,16 @@
 """Songs matched to audio summaries by title and artist, with one typing error allowed.
 
-Two texts are at most one edit apart only if they are equal, or become equal when one character is left
-out of one or of both. So every text is entered under itself and under every text that leaves out one of
-its characters, and an equi-join on these entries finds all candidates without comparing every text with
-every other. Equal spellings are one entry however many songs have them.
+Two texts are one edit apart only if one of them equals the other without one of its characters, or if
+both are equal once they leave out the character at the same place. So every text is entered as a whole,
+under every text that leaves out one of its characters, and under these with the place. An equi-join on the
+entries finds all matches, and nothing else, without comparing every text with every other. Equal
+spellings are one entry however many songs have them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,27 +18,45 @@ from tunelens.functions.text import lower_text
 from tunelens.operators.skew import hot_keys, split_join
 
 
-def _shortened(text: str) -> Column:
-    """Every text that leaves out one character of ``text``."""
-    places = F.sequence(F.lit(1), F.char_length(text))
-    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substr(F.col(text), i + 1)))
+#: What an entry stands for.
+WHOLE, SHORTENED, REPLACED = 0, 1, 3
 
 
 def _entries(spellings: DataFrame) -> DataFrame:
-    """``spellings`` once under each of their entries."""
-    keys = F.concat(
-        F.array(F.xxhash64("t", "a")),
-        F.transform(_shortened("t"), lambda t: F.xxhash64(t, F.col("a"))),
-        F.transform(_shortened("a"), lambda a: F.xxhash64(F.col("t"), a)),
-    )
-    return spellings.select("t", "a", F.explode(F.array_distinct(keys)).alias("entry"))
+    """``spellings`` under each of their entries, with what the entry stands for."""
+
+    def entry(kind: int, *parts: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("x"), F.hash(*parts).alias("y"))
+
+    def without_one(text: str, both: Callable[[Column], tuple[Column, Column]]) -> Column:
+        """Two entries for every place of ``text``, leaving out the character there."""
+
+        def at(i: Column) -> Column:
+            rest = F.concat(F.substring(text, F.lit(1), i - 1), F.substr(F.col(text), i + 1))
+            # The inner transform computes ``rest`` once for both entries.
+            return F.transform(
+                F.array(rest), lambda r: F.array(entry(SHORTENED, *both(r)), entry(REPLACED, *both(r), i, F.lit(text)))
+            )[0]
+
+        return F.flatten(F.transform(F.sequence(F.lit(1), F.char_length(text)), at))
+
+    t, a = F.col("t"), F.col("a")
+    entries = [
+        F.array(entry(WHOLE, t, a)),
+        without_one("t", lambda rest: (rest, a)),
+        without_one("a", lambda rest: (t, rest)),
+    ]
+    return spellings.select("spelling", F.inline(F.concat(*entries)))
 
 
 def _spelled(rows: DataFrame, title: str) -> DataFrame:
-    """``rows`` with title and artist in lower case as ``t`` and ``a``, and both as ``spelling``."""
+    """``rows`` with title and artist in lower case as ``t`` and ``a``, and a mark of both as ``spelling``.
+
+    The mark stands for texts of any length; it has 96 bits, so unequal texts don't share one.
+    """
     named = rows.where((F.col(title) != "") & (F.col("artistname") != ""))
     named = named.withColumns({"t": lower_text(title), "a": lower_text("artistname")})
-    return named.withColumn("spelling", F.concat_ws("\n", "t", "a"))
+    return named.withColumn("spelling", F.concat_ws(":", F.xxhash64("t", "a"), F.hash("t", "a")))
 
 
 def song_links(titles: DataFrame, genres: DataFrame, audio: DataFrame) -> DataFrame:
@@ -45,17 +66,17 @@ def song_links(titles: DataFrame, genres: DataFrame, audio: DataFrame) -> DataFr
     in the title or the artist, after both are put in lower case. Null and empty texts match nothing.
     """
     named = titles.where("songid <> ''").distinct().join(genres.select("songid", "artistname").distinct(), "songid")
-    songs = _spelled(named, "songtitle").select("songid", "spelling", "t", "a").distinct()
+    songs = _spelled(named, "songtitle").select("songid", "spelling", "t", "a")
     summaries = _spelled(audio.select("artistname", "title").distinct(), "title")
-    wanted = _entries(summaries.select("t", "a").distinct())
-    known = _entries(songs.select("t", "a").distinct()).toDF("t2", "a2", "entry")
-    edits = F.levenshtein("t", "t2") + F.levenshtein("a", "a2")
-    near = wanted.join(known, "entry").select("t", "a", "t2", "a2").distinct().withColumn("edits", edits)
-    near = near.where("edits <= 1").select("t", "a", F.concat_ws("\n", "t2", "a2").alias("spelling"), "t2", "edits")
+    wanted = _entries(summaries.dropDuplicates(["spelling"]))
+    known = _entries(songs.dropDuplicates(["spelling"])).toDF("spelling2", "kind2", "x", "y")
+    kinds = F.col("kind") + F.col("kind2")
+    edits = F.when(kinds == WHOLE, 0).when((kinds == SHORTENED) | (kinds == 2 * REPLACED), 1)
+    near = wanted.join(known, ["x", "y"]).withColumn("edits", edits).where("edits is not null")
+    near = near.groupBy("spelling", "spelling2").agg(F.min("edits").alias("edits"))
+    near = near.toDF("wanted", "spelling", "edits")
     # Very common spellings belong to many songs; those are dealt over many tasks.
-    songs = songs.select("songid", "spelling", F.col("t").alias("t3"))
-    linked = split_join(songs, near, "spelling", hot_keys(songs, "spelling"), ["songid"]).where("t2 = t3")
-    least = linked.groupBy("t", "a", "songid").agg(F.min("edits").alias("edits"))
-    return summaries.select("artistname", "title", "t", "a").join(least, ["t", "a"]).select(
-        "artistname", "title", "songid", "edits"
-    )
+    songs = songs.select("songid", "spelling").distinct()
+    linked = split_join(songs, near, "spelling", hot_keys(songs, "spelling"), ["songid"])
+    least = linked.groupBy("wanted", "songid").agg(F.min("edits").alias("edits"))
+    return summaries.join(least, F.col("spelling") == F.col("wanted")).select("artistname", "title", "songid", "edits")
