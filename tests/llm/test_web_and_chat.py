@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import gzip
+import itertools
+import math
 import random
 from hashlib import sha256
 
 import pytest
 
 from tunelens.llm.chat import escape, format_conversations, read_windows, unescape
-from tunelens.llm.page_text import extract_main_text
+from tunelens.llm.page_text import Page, _looks, extract_main_text, main_text, train
 from tunelens.llm.warc import derive_records, digest, parse_response, visible_text, write_warc
 
 from .support import keyed
@@ -38,6 +40,53 @@ def test_main_text_of_unseen_pages(spark):
     assert extract_main_text(pages.where("page_id < 0")).count() == 0
 
 
+REGIONS = {
+    "aside": "<aside>{}</aside>",
+    "footer": "<footer>{}</footer>",
+    "form": "<form>{}</form>",
+    "menu": "<nav>{}</nav>",
+    "comments": "<section id='comments'><div class='comment-body'>{}</div></section>",
+    "notice": "<div class='cookie-notice'>{}</div>",
+    "advert": "<div id='adBanner'><div class='text'>{}</div></div>",
+    "sidebar": "<div class='sidebar'>{}</div>",
+}
+
+
+@pytest.mark.parametrize("region", REGIONS)
+def test_regions_are_left_out_whatever_their_length(region):
+    model = train()
+    article = "<h1>Title</h1><p>{}</p><ul><li><a>one link</a><li><a>another</a></ul><table><tr><td>cell<td><a>linked</a></table><p>{}</p>"
+    article = article.format("short " * 12, "long " * 60)
+    text = ["Title", " ".join(["short"] * 12), "one link", "another", "cell", "linked", " ".join(["long"] * 60)]
+    for words in (10, 30, 60, 200):
+        for times in (1, 3):
+            paragraphs = f"<p>{'filler ' * words}</p>" * times
+            other = REGIONS[region].format(paragraphs)
+            for page in (
+                f"<body>{other}<article>{article}</article></body>",
+                f"<body><div class=post-content>{article}</div>{other}</body>",
+                f"<body><main>{article}{other}</main></body>",
+                f"<body><div class=with-sidebar><main>{article}</main>{other}</div></body>",
+            ):
+                assert main_text(page, model).split("\n\n") == text
+
+
+def test_odds_equal_a_sum_over_all_labelings():
+    model = train()
+    page = Page("<div class=post><h1>a b</h1><p>c d e</p><aside><p>f g</p></aside></div><ul><li><a>x</a></ul>")
+    n = len(page.elements)
+    own = [sum(model.looks.get(look, 0.0) for look in _looks(e)) for e in page.elements]
+    weight = [[0.0, 0.0] for _ in range(n)]
+    for labels in itertools.product((0, 1), repeat=n):
+        chance = 1.0
+        for i, (label, element) in enumerate(zip(labels, page.elements, strict=True)):
+            above = model.below_content if i and labels[element.parent] else model.below_other
+            chance *= (above * math.exp(own[i])) if label else 1 - above
+        for i, label in enumerate(labels):
+            weight[i][label] += chance
+    assert model.log_odds(page.elements) == pytest.approx([math.log(yes / no) for no, yes in weight])
+
+
 def test_pages_without_the_closing_tag_of_their_head(spark):
     open_head = [PAGES[0].replace("</head>", ""), PAGES[0].replace("</head><body>", ""), PAGES[0].replace("</head>", "<noscript>")]
     pages = spark.createDataFrame(list(enumerate(open_head)), "page_id long, html string")

@@ -32,4 +32,15 @@ PAGES = (
     """<body main><div><p>[12]<p>[3]</div><div><p>[19]</div></body>""",
     """<body><div class="nav-bar"><a>[1]</a></div><div class="entry" main><div><p>[8]<p>[14]<div><p>[6]</div></div></div>
     <div class="ads">[14]</div><div class="disclaimer notice"><p>[25]</p></div><div class="footer-links"><a>[3]</a></div></body>""",
+    """<body><header><p>[45]</p></header><nav><p>[60]</p><ul><li><a>[12]</a><li><a>[20]</a></ul></nav><article main><h1>[5]</h1>
+    <p>[12]<p>[30]<ul><li><a>[3]</a><li><a>[5]</a><li><a>[2]</a></ul><p>[8]<table><tr><td><a>[2]</a><td>[1]</table></article>
+    <aside><p>[80]</p><p>[35]</p><p>[150]</p></aside><section class="comments"><div class="comment"><p>[90]</p><p>[40]</p></div>
+    <div class="comment"><p>[200]</p></div></section><form><p>[50]</p><p>[120]</p></form><footer><p>[70]</p><p>[180]</p></footer></body>""",
+    """<body><div class="cookie-consent"><p>[100]</p><p>[40]</p></div><div class="advert"><p>[60]</p><p>[30]</p></div><div class="content" main>
+    <h1>[6]</h1><p>[40]<ol><li><a>[6]</a><li><a>[4]</a></ol><p>[10]<div class="sponsored" other><p>[50]</p><p>[110]</p></div><p>[70]</div>
+    <div class="sidebar"><p>[45]</p><p>[90]</p><p>[200]</p></div><div id="comments"><p>[35]</p><p>[160]</p></div>
+    <div class="newsletter"><p>[55]</p></div><div class="footer"><p>[140]</p><p>[65]</p></div></body>""",
+    """<body><div class="popup notice"><p>[75]</p></div><main main><h1>[3]</h1><p>[20]<p>[9]<dl><dt>[2]<dd><a>[3]</a></dl><aside other><p>[90]</p>
+    <p>[45]</p></aside><p>[50]<footer other><p>[60]</p></footer></main><div class="related"><p>[40]</p><p>[85]</p></div>
+    <div class="banner ad"><p>[130]</p></div><form class="search"><div>[45]</div></form><footer><div>[95]</div></footer></body>""",
 )

@@ -1,9 +1,9 @@
 """The main text of web pages, told from menus and notices by a model of the page's element tree.
 
 Every block element is content or not. What an element looks like (its tag, the words of its class
-and id, how long its text is and how much of it is links) speaks for one or the other, and so does
-its parent: the parts of an article are mostly article, the parts of a menu are not. The model's
-numbers are counted on labelled pages. Messages passed up the tree and down again (sum-product) then
+and id, how long its text is and how much of it is links) speaks for one or the other. So does the region
+it lies in, such as an article, a sidebar or the readers' comments, and so does its parent: the parts of
+an article are mostly article, the parts of a menu are not. The model's numbers are counted on labelled pages. Messages passed up the tree and down again (sum-product) then
 give each element the exact probability that it is content, all evidence on the page considered.
 """
 
@@ -46,6 +46,10 @@ PARTS = {
     "share social related recommended promo widget breadcrumb breadcrumbs pagination copyright toolbar",
 }
 PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
+#: Elements that begin a region of a page by themselves.
+REGIONS = {"article": "content", "main": "content", "header": "header"} | dict.fromkeys(("nav", "aside", "footer", "form"), "other")
+#: Words for the head of a page or of an article.
+HEADERS = frozenset(("header", "masthead"))
 
 
 @dataclass
@@ -57,6 +61,8 @@ class Element:
     chars: int = 0
     linked: int = 0
     below: int = 0
+    titled: bool = False
+    region: str = "none"
     attrs: dict = field(default_factory=dict)
 
 
@@ -72,7 +78,11 @@ class Page(HTMLParser):
         self.close()
         self._end_line()
         for element in reversed(self.elements[1:]):
-            self.elements[element.parent].below += element.below + element.chars
+            above = self.elements[element.parent]
+            above.below += element.below + element.chars
+            above.titled |= element.titled or element.tag == "h1"
+        for element in self.elements[1:]:
+            element.region = _region(element, self.elements[element.parent].region)
 
     def _end_line(self) -> None:
         line = " ".join("".join(self._text).split())
@@ -147,6 +157,27 @@ class Page(HTMLParser):
             element.linked += len(data) * (self._links > 0)
 
 
+def _region(element: Element, outer: str) -> str:
+    """The kind of region an element lies in: content, header, other or none.
+
+    The head of an article is part of it. What holds the page's title is no sidebar or form, but wraps the
+    page. Within a menu, sidebar or comment, only an article of its own begins content again.
+    """
+    if element.tag == "body":
+        return outer
+    parts = {"header" if word in HEADERS else PART_OF[word] for word in element.words if word in PART_OF}
+    own = next((part for part in ("other", "header", "content") if part in parts), None)
+    if own != "other":
+        own = REGIONS.get(element.tag, own)
+    if own == "header":
+        return outer if outer in ("content", "other") else own
+    if own == "other":
+        return outer if element.titled else own
+    if own == "content" and outer == "other" and element.tag not in REGIONS:
+        return outer
+    return own or outer
+
+
 def _looks(element: Element) -> tuple:
     """What the model sees of an element, one value per feature."""
     part = next((PART_OF[w] for w in element.words if PART_OF.get(w) == "other"), None)
@@ -154,7 +185,7 @@ def _looks(element: Element) -> tuple:
     length = min(int(math.log2(1 + element.chars / 40)), 3) if element.chars else "none"
     below = min(int(math.log2(1 + element.below / 100)), 3) if element.below else "none"
     links = round(2 * element.linked / element.chars) if element.chars else 0
-    return ("tag", element.tag), ("part", part), ("length", length), ("below", below), ("links", links)
+    return ("region", element.region), ("tag", element.tag), ("part", part), ("length", length), ("below", below), ("links", links)
 
 
 @dataclass(frozen=True)
@@ -223,7 +254,7 @@ def extract_main_text(
     """``pages`` with a column ``into`` that holds the main text, empty if there is none.
 
     Blocks of text are joined by empty lines; white space within a block is one blank. A null or empty
-    page has an empty text. An input column named ``into`` is replaced. ``columns`` names the input
+    page has an empty text, repeated rows are treated alike, and an empty table gives an empty result. An input column named ``into`` is replaced. ``columns`` names the input
     columns to return, all by default.
     """
     model = train()

@@ -163,36 +163,76 @@ KINDS = (
 )
 #: Kinds whose spans count whatever stands around them.
 BASE_KINDS = ("email", "ip", "card", "phone")
-_SPANS = "array<struct<start:int,end:int,value:string>>"
+_SPANS = "array<struct<start:int,end:int,value:string,around:string>>"
+#: Matches whose places are added up together. Lists grow by copying, so long ones are made of short ones.
+BLOCK = 256
+#: Neighbouring matches that can lie within ``NEARBY`` characters of one; the shortest has 7.
+NEIGHBOURS = NEARBY // 7 + 1
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches with their places, from the pieces between them."""
+    """Leftmost non-overlapping matches with their places and the text around them.
+
+    All is taken from the pieces between matches, so the work grows with the text, however many it holds.
+    """
+
+    def located(sizes: Column, heads: Column, tails: Column, values: Column) -> Column:
+        last = F.size(values) - 1
+
+        def joined(first: Column, until: Column, part: Callable[[Column], Column]) -> Column:
+            return F.when(first <= until, F.array_join(F.transform(F.sequence(first, until), part), "")).otherwise("")
+
+        def around(i: Column) -> Column:
+            before = joined(F.greatest(i - NEIGHBOURS, F.lit(0)), i - 1, lambda j: F.concat(F.get(tails, j), F.get(values, j)))
+            after = joined(i + 1, F.least(i + NEIGHBOURS, last), lambda j: F.concat(F.get(heads, j), F.get(values, j)))
+            end = F.when(i + NEIGHBOURS >= last, F.get(heads, last + 1)).otherwise("")
+            before, after = F.concat(before, F.get(tails, i)), F.concat(after, end)
+            return F.concat(F.right(before, F.lit(NEARBY)), F.get(values, i), F.left(after, F.lit(NEARBY)))
 
-    def located(pieces: Column, values: Column) -> Column:
         def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(F.get(pieces, i))
+            start = done["at"] + F.get(sizes, i)
             end = start + F.length(F.get(values, i))
-            span = F.struct(start.alias("start"), end.alias("end"), F.get(values, i).alias("value"))
+            span = F.struct(start.alias("start"), end.alias("end"), F.get(values, i).alias("value"), around(i).alias("around"))
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-        empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-        places = F.when(F.size(values) > 0, F.sequence(F.lit(0), F.size(values) - 1)).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(places, empty, step, lambda done: done["spans"])
+        def block(first: Column) -> Column:
+            empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+            return F.aggregate(F.sequence(first, F.least(first + BLOCK - 1, last)), empty, step)
+
+        def move(done: Column, block: Column) -> Column:
+            moved = F.transform(
+                block["spans"],
+                lambda s: F.struct(
+                    (s["start"] + done["at"]).alias("start"), (s["end"] + done["at"]).alias("end"), s["value"], s["around"]
+                ),
+            )
+            return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], F.array(moved)).alias("spans"))
+
+        empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+        blocks = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), block)
+        found = F.aggregate(blocks, empty, move, lambda done: F.flatten(done["spans"]))
+        return F.when(last >= 0, found).otherwise(F.array().cast(_SPANS))
+
+    def pieced(pieces: Column, values: Column) -> Column:
+        ends = F.struct(
+            F.transform(pieces, lambda p: F.length(p)).alias("sizes"),
+            F.transform(pieces, lambda p: F.left(p, F.lit(NEARBY))).alias("heads"),
+            F.transform(pieces, lambda p: F.right(p, F.lit(NEARBY))).alias("tails"),
+        )
+        return let(ends, lambda e: located(e["sizes"], e["heads"], e["tails"], values))
 
     both = F.struct(
         F.split(text, pattern, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values")
     )
-    return let(both, lambda b: located(b["pieces"], b["values"]))
+    return let(both, lambda b: pieced(b["pieces"], b["values"]))
 
 
 def _scored(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind as ``(kind, start, end, score)``."""
 
     def score(span: Column) -> Column:
-        first = F.greatest(span["start"] - NEARBY, F.lit(0))
-        around = F.lower(F.substr(text, first + 1, span["end"] - first + NEARBY))
-        return F.lit(kind.score) + F.when(around.rlike(f"\\b({kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+        near = F.lower(span["around"]).rlike(f"\\b({kind.context})")
+        return F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
 
     confirmed = F.filter(_matches(text, kind.pattern), lambda s: kind.valid(s["value"]))
     spans = F.transform(
@@ -209,7 +249,7 @@ def find_personal_data(
     """``docs`` with an array column ``into`` of ``(kind, start, end, score)``, by kind, then start.
 
     Spans of different kinds can overlap. Null and empty texts have none; repeated rows get the same
-    spans. An input column named ``into`` is replaced. ``columns`` names the input columns to return,
+    spans, and an empty table gives an empty result. An input column named ``into`` is replaced. ``columns`` names the input columns to return,
     all by default.
     """
     plain = F.coalesce(F.col(text), F.lit(""))
