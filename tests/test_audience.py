@@ -16,14 +16,26 @@ TABLES = pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
 @TABLES
 @pytest.mark.parametrize(
     "report,sql",
-    [(P.peak_artist_audience, P.PEAK_ARTIST_AUDIENCE_SQL), (P.listening_cube, P.LISTENING_CUBE_SQL)],
-    ids=["peaks", "cube"],
+    [
+        (P.peak_artist_audience, P.PEAK_ARTIST_AUDIENCE_SQL),
+        (P.listening_cube, P.LISTENING_CUBE_SQL),
+        (P.genre_gap_by_gender, P.GENRE_GAP_BY_GENDER_SQL),
+        (P.listens_join_audit, P.LISTENS_JOIN_AUDIT_SQL),
+    ],
+    ids=["peaks", "cube", "gap", "audit"],
 )
 def test_report_matches_sql(spark, request, tables, report, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_same_rows(spark_rows(report(spark, tables_dir)), duck_rows(duck_for(tables_dir), sql))
 
 
+def test_lost_plays_are_kept_with_the_reason(spark, sf_dir):
+    audit = P.listens_join_audit(spark, sf_dir).where("listens = 0").groupBy().sum("plays").first()[0]
+    lost = spark.table("unmatched_plays")
+    assert lost.count() == audit > 0
+    assert lost.where("song_id is null and song_match <> 'no key'").isEmpty()
+
+
 def test_overlapping_plays_of_one_listener_count_once(spark):
     from datetime import datetime
 

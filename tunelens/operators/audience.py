@@ -116,6 +116,76 @@ def session_length_percentiles(sessions: DataFrame, history: DataFrame) -> DataF
     return found.select("cohort", "age_band", "sessions", *[F.col("p")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+def _listener_plays(
+    plays: DataFrame,
+    members: DataFrame,
+    songs: DataFrame,
+    cohorts: dict[str, Column],
+    song_columns: Sequence[str],
+    hot_songs: Sequence[str],
+) -> DataFrame:
+    """``(msno, *song_columns, *cohorts, plays)``: listens rows of each listener."""
+    profiles = members.select("msno", *[c.alias(name) for name, c in cohorts.items()])
+    profiles = profiles.groupBy("msno", *cohorts).agg(F.count(F.lit(1)).alias("profiles"))
+    heard = split_join(play_counts(plays), songs.select("song_id", *song_columns), "song_id", hot_songs, ["msno"])
+    heard = heard.groupBy("msno", *song_columns).agg(F.sum("plays").alias("plays"))
+    return heard.join(profiles, "msno").withColumn("plays", F.col("plays") * F.col("profiles")).drop("profiles")
+
+
+def genre_gap(plays: DataFrame, members: DataFrame, songs: DataFrame, hot_songs: Sequence[str] = ()) -> DataFrame:
+    """``(genre_ids, male_share, female_share, standard_error, z)``.
+
+    The error takes listeners as the sampled units, so a gap that a few heavy listeners cause is told from
+    one that many share. The squares it needs are sums over listeners, so no listener is paired with the
+    genres they never play.
+    """
+    base = _listener_plays(plays, members, songs, {"cohort": gender_prefix().expr}, ["genre_ids"], hot_songs)
+    x = F.col("plays").cast("double")
+    own = base.where("cohort is not null").withColumn("n", F.sum(x).over(Window.partitionBy("cohort", "msno")))
+    totals = own.groupBy("cohort", "msno").agg(F.first("n").alias("n")).groupBy("cohort")
+    totals = totals.agg(F.count(F.lit(1)).alias("m"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("nn"))
+    known = {r["cohort"]: r for r in totals.collect()}  # two rows at most
+    sums, shares, variances = [], {}, []
+    for cohort in ("male", "female"):
+        mine, total = F.col("cohort") == cohort, known.get(cohort)
+        for name, value in (("x", x), ("xx", x * x), ("xn", x * F.col("n"))):
+            sums.append(F.coalesce(F.sum(F.when(mine, value)), F.lit(0.0)).alias(f"{cohort}_{name}"))
+        share = F.col(f"{cohort}_x") / F.lit(total["n"]) if total else F.lit(None).cast("double")
+        shares[f"{cohort}_share"] = share
+        if total and total["m"] > 1:
+            squares = F.col(f"{cohort}_xx") - 2 * share * F.col(f"{cohort}_xn") + share * share * total["nn"]
+            variances.append(F.greatest(squares, F.lit(0.0)) * (total["m"] / (total["m"] - 1) / total["n"] ** 2))
+    error = F.sqrt(variances[0] + variances[1]) if len(variances) == 2 else F.lit(None).cast("double")
+    gaps = own.groupBy("genre_ids").agg(*sums).withColumns({**shares, "standard_error": error})
+    z = F.when(F.col("standard_error") > 0, (F.col("female_share") - F.col("male_share")) / F.col("standard_error"))
+    return gaps.select("genre_ids", *shares, "standard_error", z.alias("z"))
+
+
+def _matched(key: str, rows: str) -> Column:
+    """How many rows of a table a key meets, in words."""
+    n = F.col(rows)
+    return F.when(F.col(key).isNull(), "no key").when(n.isNull(), "none").when(n == 1, "one").otherwise("several")
+
+
+def join_matches(plays: DataFrame, members: DataFrame, songs: DataFrame) -> DataFrame:
+    """``(msno, song_id, plays, member_match, song_match, listens)`` for each listener and song of ``plays``.
+
+    ``listens`` is the number of rows that these plays give when joined to both tables.
+    """
+    pairs = plays.groupBy("msno", "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    m = members.groupBy("msno").agg(F.count(F.lit(1)).alias("profiles"))
+    s = songs.groupBy("song_id").agg(F.count(F.lit(1)).alias("entries"))
+    listens = F.coalesce(F.col("plays") * F.col("profiles") * F.col("entries"), F.lit(0))
+    return pairs.join(m, "msno", "left").join(s, "song_id", "left").select(
+        "msno",
+        "song_id",
+        "plays",
+        _matched("msno", "profiles").alias("member_match"),
+        _matched("song_id", "entries").alias("song_match"),
+        listens.alias("listens"),
+    )
+
+
 def _level() -> Column:
     """Names of the dimensions kept apart in a row of the cube."""
     return F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
@@ -129,12 +199,8 @@ def audience_cube(
     The plays are joined once and counted per listener and combination of values. Each level then
     counts every listener once, whatever combinations they appear in.
     """
-    cohorts = members.select("msno", gender_prefix().expr.alias("gender"), age_band().expr.alias("age_band"))
-    cohorts = cohorts.groupBy("msno", "gender", "age_band").agg(F.count(F.lit(1)).alias("profiles"))
-    genres = songs.select("song_id", "genre_ids", "language")
-    heard = split_join(play_counts(plays), genres, "song_id", hot_songs, ["msno"])
-    heard = heard.groupBy("msno", "genre_ids", "language").agg(F.sum("plays").alias("plays"))
-    base = heard.join(cohorts, "msno").withColumn("plays", F.col("plays") * F.col("profiles"))
+    cohorts = {"gender": gender_prefix().expr, "age_band": age_band().expr}
+    base = _listener_plays(plays, members, songs, cohorts, ["genre_ids", "language"], hot_songs)
     levels = [list(kept) for n in range(len(CUBE_DIMENSIONS) + 1) for kept in combinations(CUBE_DIMENSIONS, n)]
     columns = [*CUBE_DIMENSIONS, "msno"]
     sets = [[F.col(c) for c in (*kept, "msno")] for kept in levels]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelens.operators import audience as A
 from tunelens.operators.events import listening_sessions
@@ -10,7 +11,7 @@ from tunelens.operators.skew import hot_keys
 from tunelens.plans.events import LISTENING_SESSIONS_SQL
 from tunelens.plans.listening import AGE_BAND_SQL, GENDER_PREFIX_SQL, LISTENS_CTE
 from tunelens.sources.kept import batch_path
-from tunelens.sources.tables import publish, read_tables, run_folder
+from tunelens.sources.tables import publish, read_tables, run_folder, stored
 
 
 def peak_artist_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +95,53 @@ SELECT concat_ws('+', CASE WHEN grouping(genre_ids) = 0 THEN 'genre_ids' END,
                  CASE WHEN grouping(band) = 0 THEN 'age_band' END) AS level,
        genre_ids, language, cohort AS gender, band AS age_band, count(*) AS plays, count(DISTINCT msno) AS listeners
 FROM rows GROUP BY CUBE (genre_ids, language, cohort, band)"""
+
+
+def genre_gap_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For which genres male and female tastes truly differ, with the uncertainty of each gap."""
+    plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
+    return A.genre_gap(plays, members, songs, hot_songs=hot_keys(plays, "song_id"))
+
+
+GENRE_GAP_BY_GENDER_SQL = f"""WITH {LISTENS_CTE},
+x AS (SELECT {GENDER_PREFIX_SQL} AS cohort, msno, genre_ids, count(*) AS x FROM listens GROUP BY ALL),
+n AS (SELECT cohort, msno, sum(x) AS n FROM x WHERE cohort IS NOT NULL GROUP BY cohort, msno),
+g AS (SELECT DISTINCT genre_ids FROM x WHERE cohort IS NOT NULL),
+p AS (
+    SELECT g.genre_ids, n.cohort, n.msno, n.n, coalesce(x.x, 0) AS x,
+           sum(coalesce(x.x, 0)) OVER (PARTITION BY g.genre_ids, n.cohort) / sum(n.n) OVER (PARTITION BY g.genre_ids, n.cohort) AS p
+    FROM g CROSS JOIN n
+    LEFT JOIN x ON x.cohort = n.cohort AND x.msno = n.msno AND x.genre_ids IS NOT DISTINCT FROM g.genre_ids
+), v AS (
+    SELECT genre_ids, cohort, any_value(p) AS p,
+           CASE WHEN count(*) > 1 THEN count(*) / (count(*) - 1) * sum((x - p * n) ** 2) / sum(n) ** 2 END AS v
+    FROM p GROUP BY genre_ids, cohort
+), s AS (
+    SELECT genre_ids, max(p) FILTER (cohort = 'male') AS male_share, max(p) FILTER (cohort = 'female') AS female_share,
+           sqrt(max(v) FILTER (cohort = 'male') + max(v) FILTER (cohort = 'female')) AS standard_error
+    FROM v GROUP BY genre_ids
+)
+SELECT *, CASE WHEN standard_error > 0 THEN (female_share - male_share) / standard_error END AS z FROM s"""
+
+
+def listens_join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many plays the listens join drops or multiplies, by what their keys meet.
+
+    The table ``unmatched_plays`` holds the plays that give no listens row, with the reason.
+    """
+    plays, members, songs = read_tables(spark, tables_dir, "plays", "members", "songs")
+    matches = stored(A.join_matches(plays, members, songs), "join_matches")
+    lost = matches.where("listens = 0").select(
+        F.col("msno").alias("m"), F.col("song_id").alias("s"), "member_match", "song_match"
+    )
+    same = F.col("msno").eqNullSafe(F.col("m")) & F.col("song_id").eqNullSafe(F.col("s"))
+    publish(plays.join(lost, same).drop("m", "s"), "unmatched_plays")
+    return matches.groupBy("member_match", "song_match").agg(F.sum("plays").alias("plays"), F.sum("listens").alias("listens"))
+
+
+LISTENS_JOIN_AUDIT_SQL = """WITH m AS (SELECT msno, count(*) AS n FROM members GROUP BY msno),
+s AS (SELECT song_id, count(*) AS n FROM songs GROUP BY song_id)
+SELECT CASE WHEN p.msno IS NULL THEN 'no key' WHEN m.n IS NULL THEN 'none' WHEN m.n = 1 THEN 'one' ELSE 'several' END AS member_match,
+       CASE WHEN p.song_id IS NULL THEN 'no key' WHEN s.n IS NULL THEN 'none' WHEN s.n = 1 THEN 'one' ELSE 'several' END AS song_match,
+       count(*) AS plays, coalesce(sum(m.n * s.n), 0)::BIGINT AS listens
+FROM plays p LEFT JOIN m ON p.msno = m.msno LEFT JOIN s ON p.song_id = s.song_id GROUP BY 1, 2"""
