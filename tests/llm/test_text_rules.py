@@ -151,6 +151,24 @@ def test_license_notice_with_a_missing_word(spark):
     assert found[0].licenses.labels == ["bsd"] and found[1].licenses.labels == []
 
 
+def test_license_names_versions_and_identifiers(spark):
+    expected = {
+        "the GNU General Public License, version 2 of it": ["gpl", "gpl-2"],
+        "GNU General Public License version 3": ["gpl", "gpl-3"],
+        "The lesser evil is the GNU General Public License": ["gpl"],
+        "the GNU Lesser General Public License": ["lgpl"],
+        "cc by pictures. We sa hello. nc": ["cc-by"],
+        "CC-BY-SA 4.0": ["cc-by", "cc-by-sa"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "SPDX-License-Identifier: GPL-3.0-only": ["gpl-3"],
+        "Licensed under the Apache License, Version 2.0": ["apache", "apache-2"],
+        "(c) Someone. All rights reserved.": ["all-rights-reserved"],
+        "reserved rights": [],
+    }
+    found = keyed(find_licenses(documents(spark, list(expected))))
+    assert [found[i].licenses.labels for i in range(len(expected))] == list(expected.values())
+
+
 @pytest.mark.parametrize("operator", [rate_quality, find_personal_data, find_licenses])
 def test_empty_tables_and_clashing_columns(spark, operator):
     docs = documents(spark, ["one two", None])

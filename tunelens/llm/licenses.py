@@ -28,30 +28,40 @@ REACH = 64
 
 @dataclass(frozen=True)
 class Template:
-    """``words`` of a license notice. ``phrase``: they stand side by side, in this order."""
+    """``words`` of a license notice. ``phrase``: they stand side by side, in this order.
+
+    ``counted``: the places of the phrase are counted and reported.
+    """
 
     label: str
     words: str
     threshold: float = 0.8
     phrase: bool = False
+    counted: bool = False
 
 
 PHRASES = (
-    Template("gpl", "gnu general public license", 1.0, True),
-    Template("apache", "apache license", 1.0, True),
-    Template("cc-by", "cc by", 1.0, True),
-    Template("mit", "mit license", 1.0, True),
+    Template("gpl", "gnu general public license", 1.0, True, True),
+    Template("apache", "apache license", 1.0, True, True),
+    Template("cc-by", "cc by", 1.0, True, True),
+    Template("mit", "mit license", 1.0, True, True),
 )
+#: Names, versions and identifiers as notices write them.
+NAMES = {
+    "gpl-3": ("gnu general public license version 3", "gnu general public license v3", "license identifier gpl 3"),
+    "gpl-2": ("gnu general public license version 2", "gnu general public license v2", "license identifier gpl 2"),
+    "lgpl": ("gnu lesser general public license", "license identifier lgpl"),
+    "apache-2": ("apache license version 2", "license identifier apache 2"),
+    "cc-by-nc": ("cc by nc",),
+    "cc-by-sa": ("cc by sa",),
+    "mit": ("license identifier mit",),
+    "mpl": ("mozilla public license", "license identifier mpl"),
+}
 NOTICES = (
-    Template("gpl-3", "gnu general public license version 3"),
-    Template("lgpl", "gnu lesser general public license", 1.0),
-    Template("apache-2", "licensed apache license version 2", 1.0),
-    Template("cc-by-nc", "cc by nc", 1.0),
-    Template("cc-by-sa", "cc by sa", 1.0),
-    Template("mpl", "mozilla public license", 1.0),
+    *(Template(label, words, 1.0, True) for label, names in NAMES.items() for words in names),
     Template("mit-text", "permission granted charge person obtaining copy software associated documentation restriction"),
     Template("bsd", "redistribution source binary forms modification permitted provided conditions met"),
-    Template("all-rights-reserved", "copyright rights reserved", 1.0),
+    Template("all-rights-reserved", "rights reserved", 1.0, True),
 )
 
 
@@ -68,9 +78,9 @@ def _ranked_templates(spark: SparkSession, templates: Sequence[Template], counts
     for i, t in enumerate(templates):
         words = t.words.split()
         need = math.ceil(t.threshold * len(set(words)) - 1e-9)
-        rows += [(i, t.label, w, words, need, t.phrase) for w in dict.fromkeys(words)]
+        rows += [(i, t.label, w, words, need, t.phrase, t.counted) for w in dict.fromkeys(words)]
     listed = spark.createDataFrame(
-        rows, "template int, label string, word string, words array<string>, need int, phrase boolean"
+        rows, "template int, label string, word string, words array<string>, need int, phrase boolean, counted boolean"
     )
     order = Window.partitionBy("template").orderBy(F.coalesce("n", F.lit(0)), "word")
     return listed.join(counts, "word", "left").withColumn("place", F.row_number().over(order) - 1)
@@ -103,7 +113,7 @@ def _places(items: Column, words: Column, block: Column) -> Column:
 def template_matches(known: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
     """Every block of ``known`` (``mark``, ``known`` words with places) that matches a template.
 
-    Returns ``mark``, ``label``, ``phrase``, ``containment`` and ``places`` (of phrases; else null).
+    Returns ``mark``, ``label``, ``phrase``, ``counted``, ``containment`` and ``places`` (of phrases; else null).
     """
     counts = known.select(F.explode("known.word").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     ranked = _ranked_templates(known.sparkSession, templates, counts)
@@ -121,7 +131,7 @@ def template_matches(known: DataFrame, templates: Sequence[Template] = PHRASES +
     shared = F.size(F.array_intersect("set", "words"))
     places = F.when(F.col("phrase"), _places(F.col("items"), F.col("words"), F.col("block")))
     return candidates.where(shared >= F.col("need")).select(
-        "mark", "label", "phrase", (shared / F.col("size")).alias("containment"), places.alias("places")
+        "mark", "label", "phrase", "counted", (shared / F.col("size")).alias("containment"), places.alias("places")
     )
 
 
@@ -135,7 +145,7 @@ def find_licenses(
     """``docs`` with a struct column ``into``.
 
     Its fields: ``n_words``; ``n_places``, ``first_word`` and ``last_word`` of all phrase places (null
-    if there are none); ``phrases`` and ``labels``, sorted arrays of the labels found as phrases and of
+    if there are none); ``phrases`` and ``labels``, sorted arrays of the labels of counted phrases and of
     all labels; ``score``, the largest containment. Null and empty texts have no words and no labels;
     repeated rows get the same result. An input column named ``into`` is replaced. An empty table
     gives an empty result. ``columns`` names the input columns to return, all by default.
@@ -153,12 +163,13 @@ def find_licenses(
     known = read.where(F.size("t.known") > 0).groupBy("mark").agg(F.first("t.known").alias("known"))
     found = template_matches(saved(known, "licenses"), templates)
     real = found.where(~F.col("phrase") | (F.size("places") > 0))
-    place = real.select("mark", "label", "phrase", "containment", F.explode_outer("places").alias("place"))
+    places = F.explode_outer(F.when(F.col("counted"), F.col("places"))).alias("place")
+    place = real.select("mark", "label", "counted", "containment", places)
     per_text = place.groupBy("mark").agg(
         F.count("place").alias("n_places"),
         F.min("place").cast("long").alias("first_word"),
         F.max("place").cast("long").alias("last_word"),
-        F.sort_array(F.collect_set(F.when(F.col("phrase"), F.col("label")))).alias("phrases"),
+        F.sort_array(F.collect_set(F.when(F.col("counted"), F.col("label")))).alias("phrases"),
         F.sort_array(F.collect_set("label")).alias("labels"),
         F.max("containment").alias("score"),
     )
