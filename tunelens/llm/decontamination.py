@@ -5,7 +5,8 @@ still matches when a word there was replaced. Seeds of all benchmark items are j
 of all documents. Each hit names an alignment of an item with a document; along it the item's words
 are compared with the document's one by one. The overlap counts if enough of them agree, over the whole
 item or within any window of it, so parts of an item and copies with words put in or left out count too.
-Words are compared in lower case and without punctuation.
+Items too short for two such windows may have one word put in or left out. Items too short for a seed
+must stand in the document as they are. Words are compared in lower case and without punctuation.
 """
 
 from __future__ import annotations
@@ -41,8 +42,11 @@ def _seeds(texts: DataFrame) -> DataFrame:
     n = F.size("words")
     starts = F.when(n >= SHORTEST, F.sequence(F.lit(0), n - SHORTEST))
     placed = texts.withColumn("at", F.explode(starts))
-    seeds = [F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i in mask]) for m, mask in enumerate(MASKS)]
-    return placed.withColumn("seed", F.explode(F.array(*seeds)))
+    seeds = [
+        F.when(F.col("at") + mask[-1] < n, F.xxhash64(F.lit(m), *[F.get("words", F.col("at") + i) for i in mask]))
+        for m, mask in enumerate(MASKS)
+    ]
+    return placed.withColumn("seed", F.explode(F.array(*seeds))).where("seed is not null")
 
 
 def _agreeing(document: Column, item: Column, shift: Column) -> Column:
@@ -58,6 +62,34 @@ def _dense(places: Column, enough: int) -> Column:
     return F.exists(spans, lambda span: span < WINDOW)
 
 
+def _continued(first: Column, second: Column) -> Column:
+    """The most words that agree if ``second`` takes over somewhere behind the places of ``first``."""
+    return F.array_max(F.transform(first, lambda p, i: i + 1 + F.size(F.filter(second, lambda q: q > p))))
+
+
+def _mended(places: Column, document: Column, item: Column, shift: Column) -> Column:
+    """How many words agree if the document may have one word more or less within the item."""
+
+    def either_order(other: Column) -> Column:
+        return F.greatest(_continued(places, other), _continued(other, places))
+
+    return F.greatest(*[let(_agreeing(document, item, shift + step), either_order) for step in (1, -1)])
+
+
+def _short_items(texts: DataFrame, items: DataFrame, lengths: list[int], key: str) -> DataFrame:
+    """Where the items of the given ``lengths`` stand word by word in the texts: ``key``, ``item``, ``at``."""
+
+    def runs(n: int) -> DataFrame:
+        last = F.size("words") - n
+        starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at")
+        run = F.slice("words", F.col("at") + 1, F.lit(n)).alias("passage")
+        return texts.select(key, "words", starts).select(key, run, "at")
+
+    placed = reduce(DataFrame.union, [runs(n) for n in lengths])
+    wanted = F.broadcast(items.select("item", "passage"))
+    return placed.join(wanted, "passage").select(key, "item", "at")
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -66,20 +98,25 @@ def find_overlaps(
     item_key: str = "item_id",
     item_text: str = "text",
     min_overlap: float = MIN_OVERLAP,
+    min_words: int = 1,
 ) -> DataFrame:
     """Documents that hold a benchmark item: ``key``, ``item_id``, ``start_word``, ``overlap``.
 
     An item is held if ``min_overlap`` of its words stand in the document, each at its place, or that
     share of any ``WINDOW`` words in a row. One row for each pair of document key and item, with the best
     alignment: ``overlap`` is the share of all the item's words that agree there, and ``start_word`` is
-    where the item's first word belongs, below 0 if the document begins later. Items with fewer than
-    five words have no seed and are never found. Null and empty texts hold nothing; rows with a null
+    where the item's first word belongs, below 0 if the document begins later. Items under twice
+    ``WINDOW`` words may have one word put in or left out; their ``overlap`` counts both sides of it. Items of one to four words must
+    stand in the document unchanged. Items under ``min_words`` words are left out. Null and empty texts hold nothing; rows with a null
     key are searched like others and reported under that key. Repeated rows are reported once. Other
     columns are ignored. Either table may be empty.
     """
     read = benchmark.select(F.col(item_key).alias("item"), tokens(F.col(item_text)).alias("passage")).distinct()
+    read = read.where(F.size("passage") >= max(min_words, 1))
     items = saved(read.withColumn("id", F.xxhash64("item", "passage")), "benchmark")
-    blocks = -(-(items.agg(F.sum(F.size("passage"))).first()[0] or 0) // BLOCK_WORDS) or 1
+    length = F.size("passage")
+    n_words, lengths = items.agg(F.sum(length), F.collect_set(F.when(length < SHORTEST, length))).first()
+    blocks = -(-(n_words or 0) // BLOCK_WORDS) or 1
     texts = docs.select(F.col(key).alias(key), tokens(F.col(text)).alias("words"))
     shift = F.col("at") - F.col("item_at")
     enough = math.ceil(min_overlap * WINDOW)
@@ -90,15 +127,22 @@ def find_overlaps(
         wanted = wanted.select("seed", F.col("at").alias("item_at"), "id")
         hits = _seeds(texts).join(F.broadcast(wanted), "seed").join(F.broadcast(part), "id")
         places = _agreeing(F.col("words"), F.col("passage"), shift)
-        measured = let(
-            places,
-            lambda p: F.struct(
-                ((F.size(p) / F.size("passage") >= min_overlap) | _dense(p, enough)).alias("held"),
-                (F.size(p) / F.size("passage")).alias("overlap"),
-                (-shift).alias("back"),
-            ),
-        )
-        found.append(hits.select(key, "item", measured.alias("measured")))
+
+        def measure(p: Column) -> Column:
+            mended = F.when(length < 2 * WINDOW, _mended(p, F.col("words"), F.col("passage"), shift))
+            return let(
+                F.greatest(F.size(p), mended) / length,
+                lambda overlap: F.struct(
+                    ((overlap >= min_overlap) | _dense(p, enough)).alias("held"),
+                    overlap.alias("overlap"),
+                    (-shift).alias("back"),
+                ),
+            )
+
+        found.append(hits.select(key, "item", let(places, measure).alias("measured")))
+        if lengths:
+            whole = F.struct(F.lit(True).alias("held"), F.lit(1.0).alias("overlap"), (-F.col("at")).alias("back"))
+            found.append(_short_items(texts, part, lengths, key).select(key, "item", whole.alias("measured")))
     best = F.max("measured").alias("best")
     # Filtering after the aggregation keeps the comparison out of the join, which then runs as generated code.
     overlaps = reduce(DataFrame.union, found).groupBy(key, "item").agg(best).where("best.held")
