@@ -12,7 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tunelens.llm import simhash
+from tunelens.llm import components as star_components
+from tunelens.llm import sharding, simhash
 from tunelens.llm.components import component_centres
 from tunelens.llm.mixing import mix_sources
 from tunelens.llm.sharding import assign_shards
@@ -81,7 +82,9 @@ def test_links_connect_all_close_fingerprints(spark, monkeypatch, part_size):
     assert components(signed, links) == components(signed, close)
 
 
-def test_component_centres_of_chains_and_stars(spark):
+@pytest.mark.parametrize("large", [star_components.LARGE, 3])
+def test_component_centres_of_chains_and_stars(spark, monkeypatch, large):
+    monkeypatch.setattr(star_components, "LARGE", large)
     rng = random.Random(10)
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 540)] + [(7, 7)]
     edges += [(rng.randint(1000, 1200), rng.randint(1000, 1200)) for _ in range(120)]
@@ -91,8 +94,10 @@ def test_component_centres_of_chains_and_stars(spark):
     assert found == {n: c for n, c in expected.items() if n != c}
 
 
+@pytest.mark.parametrize("part_rows", [sharding.PART_ROWS, 20])
 @pytest.mark.parametrize("shards", [1, 5, 16])
-def test_shards_are_equal_and_slots_gapless(spark, shards):
+def test_shards_are_equal_and_slots_gapless(spark, monkeypatch, shards, part_rows):
+    monkeypatch.setattr(sharding, "PART_ROWS", part_rows)  # with 20, repeated keys are numbered in parts
     docs = documents(spark, [str(i) for i in range(400)])
     hot = docs.withColumn("doc_id", F.when(F.col("doc_id") < 150, 7).when(F.col("doc_id") < 170, None).otherwise(F.col("doc_id")))
     slots = defaultdict(list)

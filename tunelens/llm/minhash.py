@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.components import component_centres
+from tunelens.llm.components import component_centres, join_groups
 from tunelens.llm.corpus import ROW, corpus_table, row_of, saved, unpack
 from tunelens.operators.skew import split_join
 
@@ -274,8 +274,10 @@ def group_near_copies(
     placed = classes.join(centres, "node", "left").select(
         "digest", "least", "copies", F.coalesce("centre", "node").alias("centre")
     )
-    groups = placed.groupBy("centre").agg(F.min("least").alias("component_id"))
-    placed = saved(placed.join(groups, "centre").select("digest", "copies", "component_id"), "minhash-groups")
+    placed = saved(placed, "minhash-centres")
+    groups = placed.groupBy("centre").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    placed = join_groups(placed, groups, "centre", placed.count()).select("digest", "copies", "component_id")
+    placed = saved(placed, "minhash-groups")
     total = placed.agg(F.sum("copies")).first()[0] or 0
     hot = placed.where(F.col("copies") >= max(2, HOT_SHARE * total)).select("digest").collect()  # 50 at most
     rows = marked.select(ROW, "n", "digest", "node")

@@ -7,6 +7,7 @@ the shards' row counts differ by one at most, and only overflowing rows leave th
 
 Rows are counted per cell, a small stretch of the ring. The ring is filled from these counts alone,
 whose number is a parameter, and gives each cell the shards and slots for its first, second, ... row.
+A crowded cell, such as that of a key with very many rows, is counted and numbered in parts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ SHARDS = 16
 POINTS_PER_SHARD = 64
 #: The ring is cut into 2**CELL_BITS cells.
 CELL_BITS = 16
+#: Cells with more rows are cut into parts of about this many, or of a 2**MORE_PARTS_BITS-th of all rows.
+PART_ROWS = 10_000
+MORE_PARTS_BITS = 17
 
 
 def ring_owners(shards: int, points: int = POINTS_PER_SHARD) -> np.ndarray:
@@ -77,27 +81,46 @@ def assign_shards(
     """``docs`` with a struct column ``into``: ``shard`` from 0 and ``slot``, gapless within a shard.
 
     Rows with equal keys, null keys included, lie together on the ring but are rows like any other:
-    each gets a slot of its own and they can overflow into several shards. An input column named
+    each gets a slot of its own and they can overflow into several shards. Only rows that are equal in all
+    plain columns are numbered together. An input column named
     ``into`` is replaced. An empty table gives an empty result. ``columns`` names the input columns to
     return, all by default.
     """
     place = F.xxhash64(F.lit("ring"), F.col(key))
     cell = F.shiftrightunsigned(place, 64 - CELL_BITS).cast("int")
-    counts = np.zeros(1 << CELL_BITS, np.int64)
+    in_cell = np.zeros(1 << CELL_BITS, np.int64)
     for row in docs.groupBy(cell.alias("cell")).count().collect():  # one row per cell at most
-        counts[row["cell"]] = row["count"]
+        in_cell[row["cell"]] = row["count"]
+    parts = 1 + in_cell // max(PART_ROWS, int(in_cell.sum()) >> MORE_PARTS_BITS)
+    first_part = np.cumsum(parts) - parts
+    crowded = np.flatnonzero(parts > 1)
+
+    # Rows of one key are told apart by their other columns.
+    plain = [F.col(f"`{name}`") for name, kind in docs.dtypes if not kind.startswith(("array", "map", "struct", "variant"))]
+    located = docs.select(row_of(docs, columns), place.alias("place"), cell.alias("cell"), F.xxhash64(*plain).alias("mark"))
+    counts = np.repeat(in_cell, parts)
+    if len(crowded):
+        # One row per cell at most.
+        cut = docs.sparkSession.createDataFrame([(int(c), int(parts[c])) for c in crowded], "cell int, parts int")
+        located = located.join(F.broadcast(cut), "cell", "left")
+        located = located.withColumn("part", F.coalesce(F.pmod("mark", "parts"), F.lit(0)).cast("int"))
+        for c in crowded:
+            counts[first_part[c] : first_part[c] + parts[c]] = 0
+        for row in located.where("parts is not null").groupBy("cell", "part").count().collect():
+            counts[first_part[row["cell"]] + row["part"]] = row["count"]
+    else:
+        located = located.withColumn("part", F.lit(0))
     starts = np.cumsum(counts) - counts
-    first, shard, slot = fill_ring(counts, ring_owners(shards), shards)
+    first, shard, slot = fill_ring(counts, np.repeat(ring_owners(shards), parts), shards)
 
     @F.pandas_udf("shard int, slot long")
-    def placed(cells: pd.Series, numbers: pd.Series) -> pd.DataFrame:
-        at = starts[cells.to_numpy()] + numbers.to_numpy() - 1
+    def placed(cells: pd.Series, part: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        at = starts[first_part[cells.to_numpy()] + part.to_numpy()] + numbers.to_numpy() - 1
         run = np.searchsorted(first, at, side="right") - 1
         return pd.DataFrame({"shard": shard[run].astype("int32"), "slot": slot[run] + at - first[run]})
 
-    located = docs.select(row_of(docs, columns), place.alias("place"), cell.alias("cell"))
-    number = F.row_number().over(Window.partitionBy("cell").orderBy("place"))
-    return unpack(located.select(ROW, placed("cell", number).alias("placed")), into, F.col("placed"))
+    number = F.row_number().over(Window.partitionBy("cell", "part").orderBy("place"))
+    return unpack(located.select(ROW, placed("cell", "part", number).alias("placed")), into, F.col("placed"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

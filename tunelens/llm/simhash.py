@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelens.llm.components import component_centres
+from tunelens.llm.components import component_centres, join_groups
 from tunelens.llm.corpus import ROW, corpus_table, row_of, saved, unpack
 
 SHINGLE_WORDS = 4
@@ -263,8 +263,9 @@ def group_near_duplicates(
     placed = least.join(centres, F.col("fp") == F.col("node"), "left").select(
         "fp", "least", F.coalesce("centre", "fp").alias("centre")
     )
-    groups = placed.groupBy("centre").agg(F.min("least").alias("component_id"))
-    found = placed.select("fp", "centre").join(groups, "centre")
+    placed = saved(placed, "simhash-groups")
+    groups = placed.groupBy("centre").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("size"))
+    found = join_groups(placed.select("fp", "centre"), groups, "centre", placed.count())
     name = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
     return unpack(marked.join(found, "fp"), into, F.struct(name, "component_id", "centre"))
 
