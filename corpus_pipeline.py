@@ -26,6 +26,8 @@ DOCUMENT = "document"
 RESULT = "result"
 #: Column that tells documents apart by id and text.
 MARK = "mark"
+#: Benchmark items with fewer words may stand in any text, so they don't show that it was copied.
+TELLING_WORDS = 5
 
 
 def _packed(docs: DataFrame, *columns: str) -> DataFrame:
@@ -66,7 +68,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark, but no others with the same or no id."""
     marked = _packed(docs, "text", MARK)
-    found = find_overlaps(marked, corpus_table(spark, sf_dir, "benchmark"), key=MARK)
+    found = find_overlaps(marked, corpus_table(spark, sf_dir, "benchmark"), key=MARK, min_words=TELLING_WORDS)
     found = saved(found.select(MARK).distinct(), "contaminated")
     return marked.join(found, MARK, "left_anti").select(f"{DOCUMENT}.*")
 
@@ -83,7 +85,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Where the documents have columns of these names, the new ones get an underscore behind theirs.
     """
-    placed = assign_shards(_packed(docs, "doc_id"), into=RESULT, columns=[DOCUMENT])
+    placed = assign_shards(_packed(docs, "doc_id", "text", MARK), into=RESULT, columns=[DOCUMENT])
     added = [F.col(f"{RESULT}.{name}").alias(_free(name, docs)) for name in ("shard", "slot")]
     return placed.select(f"{DOCUMENT}.*", *added)
 
