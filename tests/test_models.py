@@ -10,9 +10,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from support import duck_for
 
-from tunelens.operators.clustering import AUDIO_FEATURES
+from tunelens.operators.clustering import AUDIO_FEATURES, fit_clusters
 from tunelens.operators.regression import linear_fit
 from tunelens.plans import listening
 from tunelens.plans import models as P
@@ -80,6 +81,14 @@ def test_recommendations_are_new_to_the_listener(spark, request, tables):
     assert by_listener
 
 
+@pytest.mark.parametrize("scale", [1e-6, 1.0, 1e6])
+def test_centres_rest_when_only_rounding_moves_them(spark, scale):
+    points = [(Vectors.dense(scale * (i % 10), scale * (i % 7)),) for i in range(1000)]
+    model = fit_clusters(spark.createDataFrame(points, ["features"]), k=2).model
+    # Sums in another order differ by about 1e-16 of a value; one row among 1000 moves a centre by about 1e-3.
+    assert 1e-13 * scale < model.getTol() < 1e-6 * scale
+
+
 def test_repeat_predictions_beat_the_mean(spark, sf_dir):
     from pyspark.ml import PipelineModel
 

@@ -9,10 +9,12 @@ Only the k centroids of a fitted model live on the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ AUDIO_FEATURES = (
     "TimeSignatureConfidence",
 )
 CENTRE_COLUMNS = tuple(name.lower() for name in AUDIO_FEATURES)
+#: Centres rest once they move by less than this part of a typical row's length.
+ROUNDING = 1e-11
 
 
 def index_label(df: DataFrame, col: str = LABEL_SOURCE) -> DataFrame:
@@ -88,13 +92,25 @@ class Clustering:
         return F.element_at(ids, F.col(prediction) + 1).cast("int")
 
 
+def _resting(vectors: DataFrame) -> float:
+    """The move of a centre that is rounding alone.
+
+    Sums over many tasks are added up in any order, so a centre's last digits differ from pass to pass even
+    when no row changes its cluster. A row that does change moves a centre by far more.
+    """
+    count, norms = vectors.select(Summarizer.metrics("count", "normL2").summary(vectors.features).alias("s")).first()[0]
+    move = ROUNDING * float(norms.norm(2)) / math.sqrt(count) if count else 0.0
+    return move if math.isfinite(move) else 0.0
+
+
 def _fit_filled(vectors: DataFrame, k: int, seed: int, max_iter: int, tries: int = 10) -> KMeansModel:
     """A converged model without empty clusters, from the first seed that gives one.
 
     Fewer distinct rows than ``k`` give as many clusters as distinct rows.
     """
+    resting = _resting(vectors)
     for attempt in range(tries):
-        kmeans = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0)
+        kmeans = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=resting)
         model = kmeans.fit(vectors)
         if model.summary.numIter >= max_iter:
             raise RuntimeError(f"k-means did not converge within {max_iter} passes")
@@ -105,7 +121,7 @@ def _fit_filled(vectors: DataFrame, k: int, seed: int, max_iter: int, tries: int
 
 
 def fit_clusters(vectors: DataFrame, k: int = 4, seed: int = 42, max_iter: int = 1000) -> Clustering:
-    """Euclidean k-means run to a fixed point (tolerance 0), clusters numbered by sorted centres.
+    """Euclidean k-means run until only rounding moves the centres, clusters numbered by sorted centres.
 
     A seed alone does not fix the numbering (it changes with partitioning), so ids 0..k-1 are given
     to the centres in ascending lexicographic order of their coordinates. A fit that is still moving
