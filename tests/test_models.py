@@ -15,6 +15,7 @@ from support import duck_for
 
 from tunelens.operators.clustering import AUDIO_FEATURES, fit_clusters
 from tunelens.operators.regression import linear_fit
+from tunelens.operators.taste import taste_vectors
 from tunelens.plans import listening
 from tunelens.plans import models as P
 
@@ -89,6 +90,16 @@ def test_centres_rest_when_only_rounding_moves_them(spark, scale):
     assert 1e-13 * scale < model.getTol() < 1e-6 * scale
 
 
+def test_taste_vectors_hold_only_a_listeners_own_genres(spark):
+    rows = [("a", "1", 0.25), ("a", None, 0.75), ("b", "2", 1.0)]
+    vectors = taste_vectors(spark.createDataFrame(rows, "msno string, genre_ids string, share double"))
+    found = {r.msno: r.features for r in vectors.collect()}
+    assert {m: sorted(v.values) for m, v in found.items()} == {"a": [0.25, 0.75], "b": [1.0]}
+    assert found["a"].dot(found["b"]) == 0 and found["a"].size == 3
+    # No listener is laid out over the genres of all others.
+    assert "sequence(" not in vectors._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeat_predictions_beat_the_mean(spark, sf_dir):
     from pyspark.ml import PipelineModel
 

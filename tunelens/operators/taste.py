@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +13,18 @@ from tunelens.operators.clustering import fit_clusters
 def taste_vectors(affinity: DataFrame) -> DataFrame:
     """``(msno, features)``: a listener's share of plays per genre, as a sparse vector.
 
-    Genres, null among them, are the coordinates; their list is part of the model and small.
+    Genres, null among them, are the coordinates; their list is part of the model and small. A vector is
+    made from the listener's own genres alone, however many there are in all.
     """
     indexer = StringIndexer(inputCol="genre_ids", outputCol="at", handleInvalid="keep").fit(affinity)
-    places = F.sequence(F.lit(0), F.lit(len(indexer.labels)))
-    shares = F.map_from_entries(F.collect_list(F.struct(F.col("at").cast("int"), "share")))
-    tastes = indexer.transform(affinity).groupBy("msno").agg(shares.alias("shares"))
-    full = F.transform(places, lambda i: F.coalesce(F.try_element_at("shares", i), F.lit(0.0)))
-    # The assembler keeps only the shares above 0.
-    sparse = VectorAssembler(inputCols=["all"], outputCol="features")
-    return sparse.transform(tastes.select("msno", array_to_vector(full).alias("all"))).select("msno", "features")
+    size = len(indexer.labels) + 1
+
+    @F.udf(VectorUDT())
+    def sparse(shares):
+        return Vectors.sparse(size, [(s["at"], s["share"]) for s in shares])
+
+    shares = F.collect_list(F.struct(F.col("at").cast("int").alias("at"), "share"))
+    return indexer.transform(affinity).groupBy("msno").agg(shares.alias("shares")).select("msno", sparse("shares").alias("features"))
 
 
 def taste_segments(affinity: DataFrame, k: int, seed: int = 42) -> DataFrame:
