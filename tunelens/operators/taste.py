@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelens.operators.clustering import fit_clusters
+from tunelens.sources.tables import stored
 
 
 def taste_vectors(affinity: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def taste_segments(affinity: DataFrame, k: int, seed: int = 42) -> DataFrame:
     """
     if affinity.isEmpty():
         return affinity.select("msno", F.lit(0).alias("segment"))
-    vectors = taste_vectors(affinity)
+    vectors = stored(taste_vectors(affinity), "taste_vectors")
     clustering = fit_clusters(vectors, k=k, seed=seed)
     placed = clustering.model.transform(vectors).select("msno", "prediction")
     sizes = placed.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), F.min("msno").alias("first"))
