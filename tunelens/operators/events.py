@@ -32,51 +32,74 @@ def _starts(at: str, before: str, by: Window, minutes: int) -> Column:
     return F.when(last.isNull() | (F.col(at) > last + F.expr(f"interval {minutes} minutes")), F.col(at))
 
 
+def _by_day(events: DataFrame) -> DataFrame:
+    """``events`` with the start of their UTC ``day``; a listener's day lies in one partition.
+
+    What follows groups by listener and day, so events are moved only here.
+    """
+    day = F.timestamp_seconds(F.floor(F.unix_seconds("played_at") / 86_400) * 86_400)
+    return events.where("played_at is not null").withColumn("day", day).repartition("msno", "day")
+
+
 def _day_parts(events: DataFrame, minutes: int) -> DataFrame:
     """``events`` with ``part``, the start of their session on their UTC day."""
-    day = Window.partitionBy("msno", F.floor(F.unix_micros("played_at") / 86_400_000_000)).orderBy("played_at")
+    day = Window.partitionBy("msno", "day").orderBy("played_at")
     parts = events.withColumn("begun", _starts("played_at", "played_at", day, minutes))
     return parts.withColumn("part", F.last("begun", ignorenulls=True).over(day)).drop("begun")
 
 
-def _join_parts(rows: DataFrame, ends: DataFrame, minutes: int) -> DataFrame:
-    """``rows`` with the ``session_start`` of their ``part``; ``ends`` holds ``(msno, part, until)``."""
+def _join_parts(parts: DataFrame, minutes: int) -> DataFrame:
+    """``parts``, one row each with its end ``until``, with the ``session_start`` of their whole session."""
     whole = Window.partitionBy("msno").orderBy("part")
-    joined = ends.withColumn("begun", _starts("part", "until", whole, minutes)).select(
-        F.col("msno").alias("listener"),
-        F.col("part").alias("begin"),
-        F.last("begun", ignorenulls=True).over(whole).alias("session_start"),
-    )
-    same = F.col("msno").eqNullSafe(F.col("listener")) & (F.col("part") == F.col("begin"))
-    return rows.join(joined, same).drop("listener", "begin")
+    begun = parts.withColumn("begun", _starts("part", "until", whole, minutes))
+    return begun.withColumn("session_start", F.last("begun", ignorenulls=True).over(whole)).drop("begun")
 
 
 def day_sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
-    """Songs of the sessions found within each UTC day: ``(msno, part, song_id, n, until)``.
+    """Songs of the sessions found within each UTC day: ``(msno, day, part, song_id, n, until)``.
 
     ``part`` is the session's start on that day, ``n`` counts the song's events and ``until`` is its last.
-    ``events`` are distinct and have a ``played_at``.
+    Repeated events count once.
     """
-    parts = _day_parts(events, minutes).groupBy("msno", "part", "song_id")
+    distinct = _by_day(events.select(*EVENT_KEY)).distinct()
+    parts = _day_parts(distinct, minutes).groupBy("msno", "day", "part", "song_id")
     return parts.agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
 
 
 def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
-    """``(msno, session_start, session_end, plays, songs)`` from the rows of ``day_sessions``."""
-    ends = heard.groupBy("msno", "part").agg(F.max("until").alias("until"))
-    songs = _join_parts(heard, ends, minutes).groupBy("msno", "session_start", "song_id")
+    """``(msno, session_start, session_end, plays, songs)`` from the rows of ``day_sessions``.
+
+    Only sessions close to midnight can go on in another day's, so only these keep the list of their songs.
+    """
+    parts = heard.groupBy("msno", "day", "part").agg(
+        F.max("until").alias("until"),
+        F.sum("n").alias("plays"),
+        F.count("song_id").alias("songs"),
+        F.collect_list("song_id").alias("heard"),
+    )
+    gap = F.expr(f"interval {minutes} minutes")
+    near = (F.col("part") <= F.col("day") + gap) | (F.col("until") >= F.col("day") + F.expr("interval 24 hours") - gap)
+    parts = parts.withColumn("heard", F.when(near, F.col("heard"))).drop("day")
+    joined = F.size(F.array_distinct(F.flatten(F.collect_list("heard"))))
     return (
-        songs.agg(F.sum("n").alias("n"), F.max("until").alias("until"))
+        _join_parts(parts, minutes)
         .groupBy("msno", "session_start")
-        .agg(F.max("until").alias("session_end"), F.sum("n").alias("plays"), F.count("song_id").alias("songs"))
+        .agg(
+            F.max("until").alias("session_end"),
+            F.sum("plays").alias("plays"),
+            F.greatest(F.max("songs"), joined.cast("long")).alias("songs"),
+        )
     )
 
 
 def session_events(plays: DataFrame, minutes: int = 30) -> DataFrame:
     """The distinct events that have a ``played_at``, each with the ``session_start`` of its session."""
-    parts = _day_parts(distinct_play_events(plays).where("played_at is not null"), minutes)
-    ends = parts.groupBy("msno", "part").agg(F.max("played_at").alias("until"))
-    return _join_parts(parts, ends, minutes).drop("part")
+    events = _by_day(plays).groupBy("day", *EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
+    parts = _day_parts(events, minutes).drop("day")
+    ends = _join_parts(parts.groupBy("msno", "part").agg(F.max("played_at").alias("until")), minutes)
+    ends = ends.select(F.col("msno").alias("listener"), F.col("part").alias("begin"), "session_start")
+    same = F.col("msno").eqNullSafe(F.col("listener")) & (F.col("part") == F.col("begin"))
+    return parts.join(ends, same).drop("listener", "begin", "part")
 
 
 def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
@@ -85,5 +108,4 @@ def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
     A gap of more than ``minutes`` ends a session. Sessions are first found within each day, so no task
     has to order all events of a busy listener; the days' sessions, few per listener, are then joined up.
     """
-    events = distinct_play_events(plays).where("played_at is not null")
-    return whole_sessions(day_sessions(events, minutes), minutes)
+    return whole_sessions(day_sessions(plays, minutes), minutes)

@@ -83,7 +83,7 @@ def keep_sessions(
     def sessions(changed: DataFrame) -> DataFrame:
         events = changed.select("msno", F.inline("rows"))
         heard = F.collect_list(F.struct("part", "song_id", "n", "until")).alias("heard")
-        return day_sessions(events).groupBy("msno", F.window("part", "1 day").start.alias("day")).agg(heard)
+        return day_sessions(events).groupBy("msno", "day").agg(heard)
 
     return _keep_groups(timed, ["msno", F.window("played_at", "1 day")], history, sessions, SESSION_DAYS, paths, trigger)
 
@@ -91,7 +91,7 @@ def keep_sessions(
 def read_sessions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The rows of ``listening_sessions`` over all plays read so far; sessions of two days are joined."""
     days = _newest(spark, paths, SESSION_DAYS, ["msno", "day"], "heard")
-    return whole_sessions(days.select("msno", F.inline("heard")))
+    return whole_sessions(days.select("msno", "day", F.inline("heard")))
 
 
 def keep_repeat_labels(plays: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
