@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 
 from support import assert_same_rows, spark_rows
 
+from tunelens.operators import matching
 from tunelens.operators.matching import song_links
 from tunelens.operators.sequences import frequent_sequences
 from tunelens.plans import catalog
@@ -59,6 +60,17 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert_same_rows(spark_rows(song_links(*frames(spark, titles, genres, audio))), plain_links(titles, genres, audio))
 
 
+def test_only_texts_that_may_be_near_another_get_an_entry_for_every_character(spark, monkeypatch):
+    entered, entries = [], matching._entries
+    monkeypatch.setattr(matching, "_entries", lambda texts: entered.extend(r.t for r in texts.collect()) or entries(texts))
+    same = [f"{i} song {i * i}" for i in range(100, 130)]
+    titles = [(t, t) for t in [*same, "morning", "evening"]]
+    audio = [("a", t) for t in [*same, "mornin", "midday"]]
+    links = song_links(*frames(spark, titles, [(t, "a") for t, _ in titles], audio))
+    assert_same_rows(spark_rows(links), [("a", t, t, 0) for t in same] + [("a", "mornin", "morning", 1)])
+    assert sorted(entered) == ["mornin", "morning"]
+
+
 def test_links_of_the_catalog(spark, odd_dir):
     titles, genres, audio = (read(spark, odd_dir) for read in (catalog.title_table, catalog.genre_table, catalog.audio_table))
     rows = [
