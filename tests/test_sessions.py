@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tunelens.operators.events import listening_sessions
+from pyspark.sql import functions as F
+
+from tunelens.operators.events import event_marks, listening_sessions
 from tunelens.sources.schemas import TABLES
 
 MIDNIGHT = dt.datetime(2026, 1, 6, tzinfo=dt.timezone.utc)
@@ -31,3 +33,13 @@ def test_sessions_move_the_plays_once(spark):
     plan = sessions._jdf.queryExecution().executedPlan().toString()
     # One exchange for the plays, one for the short rows of each day's sessions.
     assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
+def test_sessions_need_only_short_marks_of_the_events(spark):
+    plays = _plays(spark, [("a", "x", 0), ("a", None, 0)])
+    other = plays.replace(0, 1, ["target"])
+    tabs = [F.lit(t).cast("string") for t in ("home", None)]
+    sources = [plays.withColumns({"source_system_tab": t, "source_type": u}) for t, u in (tabs, tabs[::-1])]
+    every = plays.union(plays).union(other).union(sources[0]).union(sources[1])
+    assert [(r.plays, r.songs) for r in listening_sessions(every).collect()] == [(8, 1)]
+    assert [name for name, kind in event_marks(plays).dtypes if kind == "string"] == ["msno"]

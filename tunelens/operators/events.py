@@ -15,6 +15,8 @@ EVENT_KEY = (
     "target",
     "played_at",
 )
+#: Those that tell apart the events of one listener, song and moment.
+SOURCE = EVENT_KEY[2:6]
 
 
 def distinct_play_events(plays: DataFrame) -> DataFrame:
@@ -32,7 +34,22 @@ def _starts(at: str, before: str, by: Window, minutes: int) -> Column:
     return F.when(last.isNull() | (F.col(at) > last + F.expr(f"interval {minutes} minutes")), F.col(at))
 
 
-def _by_day(events: DataFrame) -> DataFrame:
+def _mark(*columns: str) -> Column:
+    """64 bits that stand for the values of ``columns``, nulls included."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def event_marks(plays: DataFrame) -> DataFrame:
+    """``(msno, played_at, song, source)``: short marks in place of an event's song and its other columns.
+
+    Marks are only compared within one session, or one moment of one listener, where unequal values do not
+    share one in practice. ``song`` is null where the song is unknown.
+    """
+    song = F.when(F.col("song_id").isNotNull(), F.xxhash64("song_id"))
+    return plays.select("msno", "played_at", song.alias("song"), _mark(*SOURCE).alias("source"))
+
+
+def by_day(events: DataFrame) -> DataFrame:
     """``events`` with the start of their UTC ``day``; a listener's day lies in one partition.
 
     What follows groups by listener and day, so events are moved only here.
@@ -41,6 +58,12 @@ def _by_day(events: DataFrame) -> DataFrame:
     return events.where("played_at is not null").withColumn("day", day).repartition("msno", "day")
 
 
+def _near_midnight(minutes: int) -> Column:
+    """Whether a session found within a day may go on in another day's."""
+    gap = F.expr(f"interval {minutes} minutes")
+    return (F.col("part") <= F.col("day") + gap) | (F.col("until") >= F.col("day") + F.expr("interval 24 hours") - gap)
+
+
 def _day_parts(events: DataFrame, minutes: int) -> DataFrame:
     """``events`` with ``part``, the start of their session on their UTC day."""
     day = Window.partitionBy("msno", "day").orderBy("played_at")
@@ -55,14 +78,13 @@ def _join_parts(parts: DataFrame, minutes: int) -> DataFrame:
     return begun.withColumn("session_start", F.last("begun", ignorenulls=True).over(whole)).drop("begun")
 
 
-def day_sessions(events: DataFrame, minutes: int = 30) -> DataFrame:
-    """Songs of the sessions found within each UTC day: ``(msno, day, part, song_id, n, until)``.
+def day_sessions(days: DataFrame, minutes: int = 30) -> DataFrame:
+    """Songs of the sessions found within each UTC day: ``(msno, day, part, song, n, until)``.
 
-    ``part`` is the session's start on that day, ``n`` counts the song's events and ``until`` is its last.
-    Repeated events count once.
+    ``days`` are ``event_marks`` placed ``by_day``. ``part`` is the session's start on that day, ``n`` counts
+    the song's events and ``until`` is its last. Repeated events count once.
     """
-    distinct = _by_day(events.select(*EVENT_KEY)).distinct()
-    parts = _day_parts(distinct, minutes).groupBy("msno", "day", "part", "song_id")
+    parts = _day_parts(days.distinct(), minutes).groupBy("msno", "day", "part", "song")
     return parts.agg(F.count(F.lit(1)).alias("n"), F.max("played_at").alias("until"))
 
 
@@ -74,12 +96,10 @@ def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
     parts = heard.groupBy("msno", "day", "part").agg(
         F.max("until").alias("until"),
         F.sum("n").alias("plays"),
-        F.count("song_id").alias("songs"),
-        F.collect_list("song_id").alias("heard"),
+        F.count("song").alias("songs"),
+        F.collect_list("song").alias("heard"),
     )
-    gap = F.expr(f"interval {minutes} minutes")
-    near = (F.col("part") <= F.col("day") + gap) | (F.col("until") >= F.col("day") + F.expr("interval 24 hours") - gap)
-    parts = parts.withColumn("heard", F.when(near, F.col("heard"))).drop("day")
+    parts = parts.withColumn("heard", F.when(_near_midnight(minutes), F.col("heard"))).drop("day")
     joined = F.size(F.array_distinct(F.flatten(F.collect_list("heard"))))
     return (
         _join_parts(parts, minutes)
@@ -94,7 +114,7 @@ def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
 
 def session_events(plays: DataFrame, minutes: int = 30) -> DataFrame:
     """The distinct events that have a ``played_at``, each with the ``session_start`` of its session."""
-    events = _by_day(plays).groupBy("day", *EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
+    events = by_day(plays).groupBy("day", *EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
     parts = _day_parts(events, minutes).drop("day")
     ends = _join_parts(parts.groupBy("msno", "part").agg(F.max("played_at").alias("until")), minutes)
     ends = ends.select(F.col("msno").alias("listener"), F.col("part").alias("begin"), "session_start")
@@ -108,4 +128,4 @@ def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:
     A gap of more than ``minutes`` ends a session. Sessions are first found within each day, so no task
     has to order all events of a busy listener; the days' sessions, few per listener, are then joined up.
     """
-    return whole_sessions(day_sessions(plays, minutes), minutes)
+    return whole_sessions(day_sessions(by_day(event_marks(plays)), minutes), minutes)

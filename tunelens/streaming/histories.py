@@ -7,7 +7,7 @@ written as the batch's folder ``<result>/batch=<id>``; readers take the newest r
 So a late play replaces what it changes and nothing else. Progress and state lie in the checkpoint; a
 batch that runs again after a stop rewrites its own folder with the same rows.
 
-The state holds as much as the plays themselves do in these columns. For long histories, let the session
+The state holds every distinct row of a group, sessions only short marks of their songs. For long histories, let the session
 keep it on disk (``spark.sql.streaming.stateStore.providerClass``), or bound it with ``late``.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.operators.events import EVENT_KEY, day_sessions, whole_sessions
+from tunelens.operators.events import by_day, day_sessions, event_marks, whole_sessions
 from tunelens.sources.kept import batch_path
 from tunelens.streaming.running import StreamPaths
 
@@ -28,7 +28,7 @@ REPEAT_HOURS = 720
 
 SESSION_DAYS = (
     "msno string, day timestamp, "
-    "heard array<struct<part: timestamp, song_id: string, n: bigint, until: timestamp>>"
+    "heard array<struct<part: timestamp, song: bigint, n: bigint, until: timestamp>>"
 )
 SONG_LISTENS = (
     "msno string, song_id string, listens array<struct<played_at: timestamp, next_played_at: timestamp>>"
@@ -76,14 +76,13 @@ def keep_sessions(
     ``late``, such as ``"10 days"``, a day's history is dropped from the state once the newest play is that
     much younger; plays that arrive even later are then left out.
     """
-    timed = plays.where("played_at is not null")
+    timed = event_marks(plays.where("played_at is not null"))
     timed = timed.withWatermark("played_at", late) if late else timed
-    history = F.struct(*[c for c in EVENT_KEY if c != "msno"])
+    history = F.struct("played_at", "song", "source")
 
     def sessions(changed: DataFrame) -> DataFrame:
-        events = changed.select("msno", F.inline("rows"))
-        heard = F.collect_list(F.struct("part", "song_id", "n", "until")).alias("heard")
-        return day_sessions(events).groupBy("msno", "day").agg(heard)
+        heard = F.collect_list(F.struct("part", "song", "n", "until")).alias("heard")
+        return day_sessions(by_day(changed.select("msno", F.inline("rows")))).groupBy("msno", "day").agg(heard)
 
     return _keep_groups(timed, ["msno", F.window("played_at", "1 day")], history, sessions, SESSION_DAYS, paths, trigger)
 
