@@ -224,3 +224,16 @@ def test_sessions_of_plays_in_time_need_only_recent_state(spark, sf_dir):
     state = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
     assert state[-1] < max(state)
     assert_same_rows(spark_rows(histories.read_sessions(spark, paths)), duck_rows(duck_for(sf_dir), E.LISTENING_SESSIONS_SQL))
+
+
+def test_days_of_streamed_sessions_are_moved_before_their_events_are_taken_apart(spark, sf_dir, tmp_path, monkeypatch):
+    plans, day_sessions = [], histories.day_sessions
+
+    def planned(days):
+        plans.append(days._jdf.queryExecution().executedPlan().toString())
+        return day_sessions(days)
+
+    monkeypatch.setattr(histories, "day_sessions", planned)
+    paths = running.StreamPaths(checkpoint=f"{tmp_path}/checkpoint", result=f"{tmp_path}/result")
+    histories.keep_sessions(stream_table(spark, table_stream_path(sf_dir, "plays"), "plays"), paths).awaitTermination()
+    assert plans and all(0 < p.index("Generate") < p.index("Exchange hashpartitioning(msno") for p in plans)

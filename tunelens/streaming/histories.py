@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tunelens.operators.events import by_day, day_sessions, event_marks, whole_sessions
+from tunelens.operators.events import day_sessions, event_marks, whole_sessions
 from tunelens.sources.kept import batch_path
 from tunelens.streaming.running import StreamPaths
 
@@ -81,8 +81,10 @@ def keep_sessions(
     history = F.struct("played_at", "song", "source")
 
     def sessions(changed: DataFrame) -> DataFrame:
+        # Days are moved as one row each, before their events are taken apart.
+        days = changed.select("msno", F.col("window.start").alias("day"), "rows").repartition("msno", "day")
         heard = F.collect_list(F.struct("part", "song", "n", "until")).alias("heard")
-        return day_sessions(by_day(changed.select("msno", F.inline("rows")))).groupBy("msno", "day").agg(heard)
+        return day_sessions(days.select("msno", "day", F.inline("rows"))).groupBy("msno", "day").agg(heard)
 
     return _keep_groups(timed, ["msno", F.window("played_at", "1 day")], history, sessions, SESSION_DAYS, paths, trigger)
 
