@@ -87,3 +87,16 @@ def test_hot_keys_leave_one_scan_of_plays_and_spread_their_rows(spark, sf_dir):
         assert scans == 1
     song = plays.where(F.col("song_id") == hot["song_id"][0]).select("*", *L._spread(plays, ["any"]))
     assert song.select(F.pmod(L.SPREAD, F.lit(skew.SALT_BUCKETS))).distinct().count() > skew.SALT_BUCKETS // 2
+
+
+def test_titled_listens_move_short_ids_and_no_titles_with_the_plays(spark):
+    from tunelens.operators.listening import titled_listens
+
+    plays = spark.createDataFrame([("u", "s"), ("u", "s"), ("u", "t"), (None, "s"), ("v", None)], "msno string, song_id string")
+    members = spark.createDataFrame([("u", 20, "male"), ("u", 21, None), (None, 1, "x")], "msno string, bd int, gender string")
+    songs = spark.createDataFrame([("s",), ("s",), (None,)], "song_id string")
+    info = spark.createDataFrame([("s", "Song"), ("t", "No song"), (None, "None")], "song_id string, name string")
+    for hot in ([], ["s"]):
+        rows = titled_listens(plays, members, songs, info, hot_songs=hot, hot_listeners=["u"] if hot else [])
+        assert_same_rows(spark_rows(rows), [("Song", 20, "male"), ("Song", 21, None)] * 4)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("unhex(md5(") >= 4

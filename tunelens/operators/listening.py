@@ -24,6 +24,7 @@ row per cohort label (cohort totals and label lists).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,11 @@ def _spread(plays: DataFrame, *hot: Sequence[str]) -> list[Column]:
     return [F.xxhash64("msno", "song_id", *times).alias(SPREAD)] if any(hot) else []
 
 
+def _short(name: str) -> Column:
+    """The id column ``name`` as a digest of 16 bytes, for joins and counts that do not return the id."""
+    return F.unhex(F.md5(name)).alias(name)
+
+
 def listens(
     plays: DataFrame,
     members: DataFrame,
@@ -112,14 +118,15 @@ def titled_listens(
     """``(name, bd, gender)`` per (play, song_info row, songs row, members row) combination.
 
     ``songs`` adds no column but still filters and multiplies: a play of a song that has a title
-    but no songs row drops out, and a song listed twice doubles its plays.
+    but no songs row drops out, and a song listed twice doubles its plays. Titles meet ``songs`` before
+    the plays, so each play is moved once for its listener and once for its song, under short ids.
     """
-    p = plays.select("msno", "song_id", *_spread(plays, hot_listeners, hot_songs))
-    titled = split_join(p, song_info.select("song_id", "name"), "song_id", hot_songs, [SPREAD])
-    titled = split_join(titled, songs.select("song_id"), "song_id", hot_songs, [SPREAD])
-    return split_join(titled, members.select("msno", "bd", "gender"), "msno", hot_listeners, [SPREAD]).select(
-        "name", "bd", "gender"
-    )
+    hot_listeners, hot_songs = ([md5(i.encode()).digest() for i in hot] for hot in (hot_listeners, hot_songs))
+    p = plays.select(_short("msno"), _short("song_id"), *_spread(plays, hot_listeners, hot_songs))
+    heard = split_join(p, members.select(_short("msno"), "bd", "gender"), "msno", hot_listeners, [SPREAD])
+    titles = song_info.select("song_id", "name").join(songs.select("song_id"), "song_id")
+    titles = titles.select(_short("song_id"), "name")
+    return split_join(heard, titles, "song_id", hot_songs, [SPREAD]).select("name", "bd", "gender")
 
 
 def _aliased(keys: Keys) -> list[Column]:
