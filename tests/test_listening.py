@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import pytest
 from support import assert_same_rows, duck_for, duck_rows, spark_rows
 
@@ -53,3 +55,16 @@ def test_report_matches_sql(spark, request, tables, report, sql, ordered):
     tables_dir = request.getfixturevalue(tables)
     con = duck_for(tables_dir)
     assert_same_rows(spark_rows(report(spark, tables_dir)), duck_rows(con, sql), ordered=ordered)
+
+
+def test_listeners_of_a_day_are_moved_once_per_join(spark):
+    from tunelens.functions.cohorts import gender_prefix
+    from tunelens.operators.listening import daily_listeners
+
+    plays = spark.sql("select 'u' msno, 's' song_id, timestamp'2026-01-06 12:00:00' played_at union all select 'u', 's', null")
+    members = spark.sql("select 'u' msno, 20 bd, 'male' gender union all select 'u', 20, 'female'")
+    songs = spark.sql("select 's' song_id union all select 's'")
+    rows = daily_listeners(plays, members, songs, gender_prefix(), F.to_date("played_at"))
+    assert sorted((r.cohort, r.listeners) for r in rows.collect()) == [("female", 1), ("male", 1)]
+    # The plays are not made distinct before they are joined: only members and listeners are.
+    assert rows._jdf.queryExecution().analyzed().toString().count("Deduplicate") == 2

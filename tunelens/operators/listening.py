@@ -201,23 +201,19 @@ def listener_keys(
 ) -> DataFrame:
     """Distinct ``(msno, *play_keys, *song_keys, *member_keys)`` over listens rows.
 
-    Plays shrink to distinct ``(msno, song_id)`` pairs first; songs then either attach their keys
-    or, when none are asked for, only filter through a semi-join.
+    Plays of listeners whom ``member_filter`` leaves out go first; songs then either attach their keys
+    or, when none are asked for, only filter through a semi-join. Rows become distinct once the song is
+    gone: with it they hardly repeat, and would only be moved once more.
     """
-    pairs = (
-        plays.where(F.col("msno").isNotNull() & F.col("song_id").isNotNull())
-        .select("msno", "song_id", *_aliased(play_keys))
-        .distinct()
-    )
-    if song_keys:
-        s = songs.select("song_id", *_aliased(song_keys)).distinct()
-        heard = pairs.join(s, "song_id")
-    else:
-        heard = pairs.join(songs.select("song_id"), "song_id", "left_semi")
-    heard = heard.select("msno", *_names(play_keys), *_names(song_keys)).distinct()
     m = members.where(member_filter) if member_filter is not None else members
     m = m.select("msno", *_aliased(member_keys)).distinct()
-    return heard.join(m, "msno")
+    heard = plays.where(F.col("msno").isNotNull() & F.col("song_id").isNotNull())
+    heard = heard.select("msno", _short("song_id"), *_aliased(play_keys)).join(m, "msno")
+    if song_keys:
+        heard = heard.join(songs.select(_short("song_id"), *_aliased(song_keys)).distinct(), "song_id")
+    else:
+        heard = heard.join(songs.select(_short("song_id")), "song_id", "left_semi")
+    return heard.select("msno", *_names(play_keys), *_names(song_keys), *_names(member_keys)).distinct()
 
 
 def cohort_keys(cohort: Cohort, name: str = "cohort") -> tuple[dict[str, Column], Column]:
@@ -342,6 +338,7 @@ def cohort_listeners(plays: DataFrame, members: DataFrame, songs: DataFrame, coh
     A listener whose repeated member rows fall in two cohorts counts in both.
     """
     keys, keep = cohort_keys(cohort)
+    plays, members = (df.withColumn("msno", _short("msno")) for df in (plays, members))
     found = listener_keys(plays, members, songs, member_keys=keys, member_filter=keep)
     counts = found.groupBy("cohort").agg(F.count(F.lit(1)).alias("listeners"))
     return complete_labels(counts, cohort, ["listeners"])
@@ -382,6 +379,7 @@ def diverse_listeners(
 def daily_listeners(plays: DataFrame, members: DataFrame, songs: DataFrame, cohort: Cohort, day: Column) -> DataFrame:
     """``(day, cohort, listeners)``: distinct listeners per day and cohort, for days with rows."""
     keys, keep = cohort_keys(cohort)
+    plays, members = (df.withColumn("msno", _short("msno")) for df in (plays, members))
     found = listener_keys(
         plays.where(F.col("played_at").isNotNull()),
         members,
