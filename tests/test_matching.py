@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from support import assert_same_rows, spark_rows
 
 from tunelens.operators import matching
+from tunelens.operators.events import session_songs
 from tunelens.operators.matching import song_links
 from tunelens.operators.sequences import frequent_sequences
 from tunelens.plans import catalog
@@ -101,3 +102,15 @@ def test_long_sequences_are_found_in_few_passes(spark):
     found = {tuple(r["songs"]): (r["listeners"], r["sessions"]) for r in frequent_sequences(spark.createDataFrame(rows, schema)).collect()}
     assert found == {p: (n, n) for p, n in expected.items() if n >= 3}
     assert max(map(len, found)) == 9
+
+
+def test_songs_of_sessions_are_put_in_order_without_a_join(spark):
+    # Made-up plays: minutes from midnight.
+    heard = [("a", "x", -10), ("a", "y", 5), ("a", "w", 5), ("a", None, 5), ("b", "x", 600), ("b", "y", 700), ("b", "z", 720)]
+    at = datetime(2026, 1, 6)
+    rows = [(m, s, None, None, None, 0, at + timedelta(minutes=n)) for m, s, n in heard]
+    columns = "msno string, song_id string, source_system_tab string, source_screen_name string, source_type string"
+    sessions = session_songs(spark.createDataFrame(rows * 2, f"{columns}, target int, played_at timestamp"))
+    assert sorted((r.msno, r.songs) for r in sessions.collect()) == [("a", ["x", "w", "y", None]), ("b", ["y", "z"])]
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan

@@ -112,14 +112,20 @@ def whole_sessions(heard: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
-def session_events(plays: DataFrame, minutes: int = 30) -> DataFrame:
-    """The distinct events that have a ``played_at``, each with the ``session_start`` of its session."""
-    events = by_day(plays).groupBy("day", *EVENT_KEY).agg(F.min("logged_at").alias("logged_at"))
-    parts = _day_parts(events, minutes).drop("day")
-    ends = _join_parts(parts.groupBy("msno", "part").agg(F.max("played_at").alias("until")), minutes)
-    ends = ends.select(F.col("msno").alias("listener"), F.col("part").alias("begin"), "session_start")
-    same = F.col("msno").eqNullSafe(F.col("listener")) & (F.col("part") == F.col("begin"))
-    return parts.join(ends, same).drop("listener", "begin", "part")
+def session_songs(plays: DataFrame, minutes: int = 30) -> DataFrame:
+    """``(msno, session_start, songs)``: the songs of sessions of two events or more, by time, then song.
+
+    Songs are put in order within each day, and the days' lists joined up. A single event that no other
+    day's session can reach is a whole session, so it is left out before the lists are moved.
+    """
+    events = by_day(plays.select("msno", "song_id", "played_at", _mark(*SOURCE).alias("source"))).distinct()
+    event = F.struct("played_at", F.col("song_id").isNull().alias("unknown"), "song_id")
+    parts = _day_parts(events, minutes).groupBy("msno", "day", "part")
+    parts = parts.agg(F.max("played_at").alias("until"), F.array_sort(F.collect_list(event))["song_id"].alias("songs"))
+    parts = parts.where((F.size("songs") > 1) | _near_midnight(minutes)).drop("day")
+    lists = F.array_sort(F.collect_list(F.struct("part", "songs")))["songs"]
+    sessions = _join_parts(parts, minutes).groupBy("msno", "session_start").agg(F.flatten(lists).alias("songs"))
+    return sessions.where(F.size("songs") > 1)
 
 
 def listening_sessions(plays: DataFrame, minutes: int = 30) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelens.operators.events import session_events
+from tunelens.operators.events import session_songs
 from tunelens.sources.tables import stored
 
 MIN_LISTENERS = 3
@@ -38,17 +38,15 @@ def frequent_sequences(plays: DataFrame, min_listeners: int = MIN_LISTENERS) ->
 
     A session's events are ordered by time, then song. An event without a song separates its neighbours.
     """
-    event = F.struct("played_at", F.col("song_id").isNull().alias("unknown"), "song_id")
-    ordered = session_events(plays).groupBy("msno", "session_start").agg(F.array_sort(F.collect_list(event)).alias("events"))
-    sessions = ordered.where(F.size("events") > 1).select("msno", "session_start", F.col("events.song_id").alias("songs"))
-    sessions = stored(sessions.withColumn("good", F.transform("songs", lambda s: s.isNotNull())), "sequences")
+    sessions = stored(session_songs(plays).withColumn("good", F.transform("songs", lambda s: s.isNotNull())), "sequences")
     found, length = [], 1
     while True:
         reach = sessions.select("msno", "session_start", "songs", F.posexplode(_reach(length)).alias("at", "most"))
         sizes = F.explode(F.sequence(F.lit(length + 1), F.col("most")))
         heard = reach.where(F.col("most") > length).select("msno", "session_start", "songs", "at", sizes.alias("size"))
         heard = heard.select("msno", "session_start", "at", F.slice("songs", F.col("at") + 1, F.col("size")).alias("sequence"))
-        counted = heard.groupBy("sequence", "msno", "session_start").agg(F.lit(1).alias("n"))
+        # Both counts per listener are made where the sequences are moved to here.
+        counted = heard.repartition("sequence", "msno").groupBy("sequence", "msno", "session_start").agg(F.lit(1).alias("n"))
         counted = counted.groupBy("sequence", "msno").agg(F.sum("n").alias("n"))
         counted = counted.groupBy("sequence").agg(F.count(F.lit(1)).alias("listeners"), F.sum("n").alias("sessions"))
         frequent = stored(counted.where(F.col("listeners") >= min_listeners), "sequences")
