@@ -14,7 +14,7 @@ from tunelens.plans import events as E
 from tunelens.plans import listening as P
 from tunelens.plans import streams as S
 from tunelens.plans import titles as T
-from tunelens.sources.tables import read_table, read_tables, stream_table
+from tunelens.sources.tables import read_table, read_tables, stream_table, table_stream_path
 from tunelens.streaming import histories, hourly, running
 from tunelens.streaming.listens import create_event_table, keep_distinct_events, read_events
 
